@@ -1,0 +1,28 @@
+"""Cutting a long history into runs of whole days, to merge it one run at a time."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waferline.operators.joins import stack
+
+
+def day_range(first: date, last: date) -> list[date]:
+    """All dates from `first` to `last`, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def distinct_days(*tables: DataFrame, day: str = "dt") -> list[date]:
+    """The dates that occur in a column, in order. The calendar bounds their number."""
+    days = stack(*[rows.select(day) for rows in tables]).dropna().distinct()
+    return sorted(row[0] for row in days.collect())
+
+
+def day_batches(*tables: DataFrame, batches: int, day: str = "dt") -> list[Column]:
+    """Conditions that divide the tables' days into at most `batches` consecutive runs."""
+    days = distinct_days(*tables, day=day)
+    size = max(1, math.ceil(len(days) / batches))
+    runs = (days[start : start + size] for start in range(0, len(days), size))
+    return [F.col(day).between(run[0], run[-1]) for run in runs]
