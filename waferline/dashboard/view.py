@@ -8,6 +8,8 @@ from waferline.operators.joins import attach
 from waferline.operators.measurements import STEP_KEY, process_measurements
 from waferline.operators.results import REASON, YIELD
 from waferline.operators.steps import flatten_steps
+from waferline.plans.loading import Target
+from waferline.schemas import PROCESS_FACT, YIELD_FACT
 
 VIEW_NAME = "etch_yield_view"
 MEAN_PRESSURE = f"avg_{PRESSURE}_avg"
@@ -48,6 +50,12 @@ def publish(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     return view.sparkSession.table(name)
 
 
+def warehouse_view(warehouse: Target, step_name: str | None = ETCH_STEP) -> DataFrame:
+    """The published view over a loaded warehouse."""
+    star = map(warehouse.table, (YIELD_FACT, PROCESS_FACT, "dim_equipment"))
+    return publish(yield_view(*star, step_name))
+
+
 def pressure_measurements(
     readings: DataFrame, logs: DataFrame, step_name: str | None = ETCH_STEP
 ) -> DataFrame:

@@ -135,7 +135,8 @@ moves AS (
     SELECT place, lead(place) OVER (PARTITION BY equipment_id ORDER BY place), 1 FROM placed
 ),
 exposed AS (
-    SELECT place, 0 AS paid FROM placed JOIN steps USING ({PASS}) JOIN yield_results USING (wafer_id)
+    SELECT place, 0 AS paid
+    FROM placed JOIN steps USING ({PASS}) JOIN yield_results USING (wafer_id)
     WHERE step_name = 'Etch' AND failure_reason_code = 'Etch_Anomaly'
     UNION
     SELECT target, paid + price FROM exposed JOIN moves USING (place) WHERE paid + price <= 3

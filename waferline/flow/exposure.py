@@ -62,7 +62,9 @@ def contamination_spread(
     """
     place = F.struct(*PASS_ORDER)
     runs = materialize(
-        timed_steps(logs).groupBy(*PASS).agg(F.max(F.col("step_name") == step_name).alias("at_step"))
+        timed_steps(logs)
+        .groupBy(*PASS)
+        .agg(F.bool_or(F.col("step_name") == step_name).alias("at_step"))
     )
     in_tool_order = running(
         runs, ["equipment_id"], PASS_ORDER, time_bin("start_time", HOUR), previous={"giver": place}
@@ -75,7 +77,7 @@ def contamination_spread(
 
     failed = wafers_failing_with(results, step_name + ANOMALY_SUFFIX)
     sources = attach(runs.where("at_step"), failed, ["wafer_id"], "left_semi")
-    exposed = _earliest(sources.select("wafer_id", place.alias("since"), F.lit(0).alias("handovers")))
+    exposed = _earliest(sources.withColumns({"since": place, "handovers": F.lit(0)}))
     for cost in range(1, max_handovers + 1):
         reached = (
             attach(handovers, exposed, ["wafer_id"], "inner")

@@ -40,7 +40,7 @@ def _blamed_steps(logs: DataFrame, results: DataFrame) -> DataFrame:
         REASON, F.concat("step_name", F.lit(ANOMALY_SUFFIX))
     )
     blamed = attach(steps, verdicts.select(*verdict).distinct(), verdict, "left_semi")
-    return blamed.select("wafer_id", "batch_id", "step_name", "equipment_id", "start_time").distinct()
+    return blamed.drop("step_id", "end_time", "duration_sec", REASON).distinct()
 
 
 def _batch_links(blamed: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from waferline.scratch import materialize
 
 def tool_utilization(logs: DataFrame) -> DataFrame:
     """Busy time and peak load per tool and calendar day; overlapping passes count once."""
+    days_touched = days_between(date_of("start_time"), date_of("end_time"))
     day_start = midnight("work_date")
     stays = (
         passes(logs)
-        .withColumn("work_date", F.explode(days_between(date_of("start_time"), date_of("end_time"))))
+        .withColumn("work_date", F.explode(days_touched))
         .select(
             "equipment_id",
             "work_date",
@@ -32,7 +33,7 @@ def tool_utilization(logs: DataFrame) -> DataFrame:
         changes, day, ["second"], F.floor(F.col("second") / HOUR), totals={"load": change}
     )
 
-    # Busy time is the sum of the moments at which the tool falls idle, less those at which it wakes.
+    # Busy time is the sum of the moments when the tool falls idle, less those when it wakes.
     edge = F.when(load == 0, F.col("second")).when(load == change, -F.col("second"))
     busy = F.sum(edge.cast("decimal(12,6)")).cast("double")
     return loads.groupBy(*day).agg(

@@ -51,7 +51,8 @@ def queue_times(logs: DataFrame) -> DataFrame:
             F.when(wait >= 0, wait).alias("wait"),
         )
 
-    flows = distinct_logs(logs).select(in_time_order(F.filter("process_flow", is_timed)).alias("flow"))
+    ordered = in_time_order(F.filter("process_flow", is_timed))
+    flows = distinct_logs(logs).select(ordered.alias("flow"))
     moves = complete(flows.select(F.inline(F.transform("flow", move_to))), "from_step_id")
     keys = ["from_step_id", "to_step_id", "equipment_id"]
     return aggregate_with_quantiles(
@@ -88,7 +89,12 @@ def cycle_times(logs: DataFrame) -> DataFrame:
         F.avg("processing").alias("avg_processing_sec"),
         F.try_divide(F.sum("cycle"), F.sum("processing")).alias("flow_factor"),
     ).select(
-        "finish_date", "log_count", "avg_cycle_sec", "p90_cycle_sec", "avg_processing_sec", "flow_factor"
+        "finish_date",
+        "log_count",
+        "avg_cycle_sec",
+        "p90_cycle_sec",
+        "avg_processing_sec",
+        "flow_factor",
     )
 
 

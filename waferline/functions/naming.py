@@ -1,4 +1,4 @@
-"""Identifiers of batches and wafers."""
+"""Identifiers of batches and wafers, and of columns and tables."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ FIRST_BATCH = 1000
 FIRST_SLOT = 100
 
 
+def quoted(name: str) -> str:
+    """A column or table name that Spark takes literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def batch_id(batch_no: ColumnOrName = "batch_no") -> Column:
     return F.concat(F.lit("B-"), _numbered(batch_no, FIRST_BATCH))
 

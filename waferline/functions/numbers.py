@@ -1,6 +1,8 @@
 """Guards and small arithmetic for measured values."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,19 @@ def or_false(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_of(*conditions: Column) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def all_of(*conditions: Column) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value moved into a range. Null stays null, and a null bound does not apply."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Exact whole-number division of two integers or two intervals."""
     return F.call_function("div", column(dividend), F.lit(divisor))

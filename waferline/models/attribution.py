@@ -42,7 +42,7 @@ def explain_losses(
     min_shortfall: float = 3.0,
     penalty: float = 5.0,
 ) -> DataFrame:
-    """Rank the likely causes of loss of every wafer more than `min_shortfall` points below the mean.
+    """Rank the likely causes for every wafer more than `min_shortfall` points below the mean.
 
     An additive model of yield is fitted to all wafers. A cause's `lost_points` are its effect,
     discounted by how many wafers share it, since what happens to everyone explains no shortfall.
@@ -69,7 +69,7 @@ def explain_losses(
         .join(costs, "factor")
         .groupBy("wafer_id", "kind", "step_id", "cause")
         .agg(
-            F.max(F.struct(F.round("cost", 6), "equipment_id"))["equipment_id"].alias("equipment_id"),
+            F.min("equipment_id").alias("equipment_id"),
             F.round(F.sum("cost"), 6).alias("lost_points"),
         )
         .where(F.col("lost_points") > 0)

@@ -20,7 +20,9 @@ fits AS (
     FROM fits JOIN series
         ON series.equipment_id = fits.equipment_id AND series.day_no = fits.day_no + 1
 ),
-finished AS (FROM fits WHERE day_no >= 3 QUALIFY day_no = max(day_no) OVER (PARTITION BY equipment_id)),
+finished AS (
+    FROM fits WHERE day_no >= 3 QUALIFY day_no = max(day_no) OVER (PARTITION BY equipment_id)
+),
 best AS (FROM finished QUALIFY squares <= min(squares) OVER (PARTITION BY equipment_id) + 1e-9)
 SELECT equipment_id, day_no AS day_count, dt AS last_dt, alpha,
     sqrt(squares / (day_no - 1)) AS rmse, level AS next_yield

@@ -10,11 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.fab import NOMINAL, TOLERANCE
-from waferline.functions.numbers import per_sensor
 from waferline.operators.joins import attach, complete, stack
 from waferline.operators.measurements import STEP_KEY
-from waferline.operators.readings import usable, within_passes
+from waferline.operators.readings import band_offset, usable, within_passes
 from waferline.operators.steps import in_time_order, passes
 
 # All in units of the sensor's tolerance, the half width of its normal band.
@@ -30,13 +28,12 @@ def symptoms(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Negative values are a sensor's error codes, not measurements, and are ignored.
     """
-    offset = (F.col("sensor_value") - per_sensor(NOMINAL)) / per_sensor(TOLERANCE)
     is_outside = F.abs(F.col("offset")) > EXCURSION_BEYOND
     excursion = F.when(is_outside, F.col("offset"))
     behaviour = (
         usable(readings)
         .where(F.col("sensor_value") >= 0)
-        .withColumn("offset", offset)
+        .withColumn("offset", band_offset())
         .groupBy(*keys, "sensor_name")
         .agg(
             F.avg(is_outside.cast("int")).alias("share"),

@@ -82,14 +82,19 @@ def fit_ridge(training: DataFrame, target: str, penalty: float) -> AdditiveModel
 def class_probabilities(
     training: DataFrame, rows: DataFrame, classes: int, penalty: float
 ) -> DataFrame:
-    """Learn the `label` 0, 1, ... of `training`; add the array `probabilities` to `rows`."""
-    count = training.count()
-    if not count:
-        return rows.withColumn("probabilities", F.array_repeat(F.lit(1 / classes), classes))
+    """Learn the `label` 0, 1, ... of `training`; add the array `probabilities` to `rows`.
+
+    With fewer than two labels to tell apart, every row gets the labels' smoothed shares.
+    """
+    seen = dict(training.groupBy("label").count().take(classes))
+    count = sum(seen.values())
+    if len(seen) < 2:
+        shares = [(seen.get(label, 0) + 1) / (count + classes) for label in range(classes)]
+        return rows.withColumn("probabilities", F.lit(shares).cast("array<double>"))
+
     encoder = _encoder(training)
     classifier = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=50)
-    known = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    model = classifier.fit(encoder.transform(training.withMetadata("label", known)))
+    model = classifier.fit(encoder.transform(training))
     # A freshly fitted binary model refers to its session, which Spark cannot send to tasks once a
     # query has been observed in it. A stored copy has no such tie.
     path = f"{new_folder(rows.sparkSession, 'model')}/classifier"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waferline.fab import ANOMALY_SUFFIX, NO_FAILURE
 from waferline.functions import naming
+from waferline.functions.numbers import clamp
 from waferline.models.factors import symptoms, wafer_factors, with_factor_sets
 from waferline.models.linear import class_probabilities, fit_ridge
 from waferline.operators.joins import complete
@@ -33,11 +34,8 @@ def predict_yield(
     )
     described = materialize(with_factor_sets(wafers, wafer_factors(readings, logs), ["wafer_id"]))
     model = fit_ridge(described.where(~F.col("is_test")), "actual_yield", penalty)
-    estimate = F.col("estimate")
-    in_range = F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
-    return model.predict(described, "estimate").select(
-        *wafers.columns, F.round(in_range, _DIGITS).alias("predicted_yield")
-    )
+    predicted = F.round(clamp(F.col("estimate"), 0.0, 100.0), _DIGITS).alias("predicted_yield")
+    return model.predict(described, "estimate").select(*wafers.columns, predicted)
 
 
 def classify_failures(
@@ -60,7 +58,7 @@ def classify_failures(
     names = [row.actual_reason for row in frequent.take(MAX_REASONS)]
     reasons = F.lit(names).cast("array<string>")
     labelled = training.withColumn("label", F.array_position(reasons, F.col("actual_reason")) - 1)
-    scored = class_probabilities(labelled.where("label >= 0"), described, max(len(names), 2), penalty)
+    scored = class_probabilities(labelled.where("label >= 0"), described, len(names), penalty)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return scored.select(
         *wafers.columns, F.try_element_at(reasons, likeliest).alias("predicted_reason")
@@ -74,9 +72,7 @@ def score_steps(records: DataFrame, samples: DataFrame, penalty: float = 1.0) ->
         .when(F.col("slot_no") % 5 == 0, "test")
         .otherwise("train")
     )
-    steps = records.select(
-        "record_id", role.alias("role"), "is_anomaly", naming.wafer_id().alias("wafer_id"), "equipment_id"
-    )
+    steps = records.withColumns({"role": role, "wafer_id": naming.wafer_id()})
     factors = symptoms(unpivot_samples(samples), WAFER_ON_TOOL).withColumn(
         "factor", F.concat_ws("|", "cause", "grade")
     )

@@ -23,7 +23,10 @@ _POINTS_PER_TASK = 250_000
 def scaled_signatures(readings: DataFrame, logs: DataFrame) -> DataFrame:
     """Signatures with `AXES` in units of each sensor's tolerance, which makes them comparable."""
     return step_signatures(readings, logs).withColumns(
-        {f"{name}_scaled": F.col(name) / TOLERANCE[sensor] for sensor, name in SENSOR_COLUMNS.items()}
+        {
+            f"{name}_scaled": F.col(name) / TOLERANCE[sensor]
+            for sensor, name in SENSOR_COLUMNS.items()
+        }
     )
 
 

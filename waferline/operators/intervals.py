@@ -19,8 +19,9 @@ RING_SLOTS = 4096
 
 
 def slotted_readings(readings: DataFrame) -> DataFrame:
-    """Add the `slot` of `reading_time`."""
-    return readings.withColumn("slot", F.pmod(time_bin("reading_time", BIN_SEC), RING_SLOTS))
+    """Add the `slot` of `reading_time`. Were it nullable, a join would compute it twice."""
+    slot = F.pmod(time_bin("reading_time", BIN_SEC), RING_SLOTS)
+    return readings.withColumn("slot", F.zeroifnull(slot))
 
 
 def slotted_intervals(intervals: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waferline.functions.naming import quoted
+from waferline.functions.numbers import all_of
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -29,12 +32,12 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
-    return rows.where(reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in columns]))
+    return rows.where(all_of(*[F.col(name).isNotNull() for name in columns]))
 
 
 def align_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a schema by name, ignoring case: extras are dropped, missing columns are null."""
-    present = {name.lower(): rows[index] for index, name in enumerate(rows.columns)}
+    present = {name.lower(): F.col(quoted(name)) for name in rows.columns}
     return rows.select(
         *[
             present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waferline.fab import MAIN_SENSORS
 from waferline.functions import moments
+from waferline.functions.naming import quoted
 from waferline.functions.numbers import finite, is_finite
 from waferline.operators.intervals import join_intervals
 from waferline.operators.joins import attach, complete
@@ -104,8 +105,8 @@ def process_measurements(
 def profile_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How well each numeric column besides `keys` is filled, and its mean."""
     cells = [
-        F.struct(F.lit(name).alias("column_name"), wide[index].alias("value"))
-        for index, name in enumerate(wide.columns)
+        F.struct(F.lit(name).alias("column_name"), F.col(quoted(name)).alias("value"))
+        for name in wide.columns
         if name not in keys
     ]
     typed = F.array(*cells).cast("array<struct<column_name: string, value: double>>")

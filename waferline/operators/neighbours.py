@@ -53,7 +53,7 @@ def _distance(a: Column, b: Column) -> Column:
 
 
 def _curve_position(points: DataFrame, axes: Sequence[str]) -> Column:
-    """Interleave the coordinates' bits, after squeezing outliers so they take no resolution away."""
+    """Interleave the coordinates' bits, after squeezing outliers so they cost no resolution."""
     bits = _CURVE_BITS // len(axes)
     terms = []
     for axis, quartiles in enumerate(points.approxQuantile(list(axes), [0.25, 0.5, 0.75], 0.01)):

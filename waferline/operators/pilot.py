@@ -25,7 +25,7 @@ def _along_route(records: DataFrame, totals: Named, latest: Named = None) -> Dat
 
 
 def step_timeline(records: DataFrame) -> DataFrame:
-    """Add identifiers and the times at which the records run back to back from the wafer's start."""
+    """Add identifiers, and times for which the records run back to back from the wafer's start."""
     starts = records.groupBy(*WAFER).agg(F.min("wafer_start").alias("wafer_start"))
     timed = _along_route(records.drop("wafer_start"), {"elapsed": F.col("duration_sec")})
     end = F.col("wafer_start") + seconds(F.col("elapsed"))

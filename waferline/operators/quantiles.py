@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.numbers import clamp
 from waferline.operators.joins import attach
 from waferline.scratch import materialize
 
@@ -49,8 +50,7 @@ def aggregate_with_quantiles(
             for _ in range(math.ceil(math.log(largest / group_limit, _SHRINK))):
                 brackets = materialize(_narrow(rows, keys, value, fraction, brackets))
             bracketed = attach(bracketed, brackets.withColumnRenamed("_bracket", f"_{name}"), keys)
-            low, high = F.col(f"_{name}.low"), F.col(f"_{name}.high")
-            value = F.when(value < low, low).when(value > high, high).otherwise(value)
+            value = clamp(value, F.col(f"_{name}.low"), F.col(f"_{name}.high"))
         exact.append(F.percentile(value, fraction).alias(name))
     return bracketed.groupBy(*keys).agg(*aggregates, *exact)
 

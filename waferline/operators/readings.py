@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.fab import ETCH_STEP, MAIN_SENSORS, SENSOR_COLUMNS
-from waferline.functions.numbers import is_finite
+from waferline.fab import ETCH_STEP, MAIN_SENSORS, NOMINAL, SENSOR_COLUMNS, TOLERANCE
+from waferline.functions.numbers import is_finite, per_sensor
 from waferline.operators.intervals import join_intervals
 from waferline.operators.joins import complete
 from waferline.operators.measurements import WAFER_ON_TOOL
@@ -27,6 +27,11 @@ def value_of(sensor: str) -> Column:
     return F.when(F.col("sensor_name") == sensor, F.col("sensor_value"))
 
 
+def band_offset() -> Column:
+    """A main sensor's distance from its nominal value; -1 and 1 are the edges of its band."""
+    return (F.col("sensor_value") - per_sensor(NOMINAL)) / per_sensor(TOLERANCE)
+
+
 def side_by_side(
     aggregate: Callable[[Column], Column], sensors: Sequence[str] = MAIN_SENSORS
 ) -> list[Column]:

@@ -28,7 +28,7 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 
 
 def timed_steps(logs: DataFrame, *log_columns: str) -> DataFrame:
-    """The flow elements that describe a pass: fully identified, and not ending before they start."""
+    """The flow elements that describe a pass: fully identified, with their times in order."""
     steps = complete(flatten_steps(logs, *log_columns), *PASS)
     return steps.where(F.col("start_time") <= F.col("end_time"))
 

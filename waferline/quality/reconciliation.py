@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.numbers import any_of
 from waferline.operators import intervals
 from waferline.operators.joins import attach, complete, stack
 from waferline.operators.measurements import WAFER_ON_TOOL
@@ -14,7 +15,8 @@ def match_outcomes(readings: DataFrame, logs: DataFrame) -> DataFrame:
     steps = complete(flatten_steps(logs, "dt"), *WAFER_ON_TOOL)
     visits = steps.select(*WAFER_ON_TOOL, F.lit(True).alias("was_on_tool")).distinct()
     logged = logs.select("wafer_id", F.lit(True).alias("has_log")).distinct()
-    coverage = attach(attach(_coverage(readings, steps), visits, WAFER_ON_TOOL), logged, ["wafer_id"])
+    coverage = attach(_coverage(readings, steps), visits, WAFER_ON_TOOL)
+    coverage = attach(coverage, logged, ["wafer_id"])
     outcome = (
         F.when(F.col("lacks_key"), "missing_key")
         .when(F.col("same_day"), "matched")
@@ -40,7 +42,7 @@ def _coverage(readings: DataFrame, steps: DataFrame) -> DataFrame:
     instants = intervals.slotted_readings(
         readings.groupBy("dt", *WAFER_ON_TOOL, "reading_time").agg(F.count("*").alias("readings"))
     )
-    lacks_key = F.greatest(*[F.col(name).isNull() for name in (*WAFER_ON_TOOL, "reading_time")])
+    lacks_key = any_of(*[F.col(name).isNull() for name in (*WAFER_ON_TOOL, "reading_time")])
     return (
         intervals.join_slotted(instants, spans, WAFER_ON_TOOL, "left")
         .groupBy(*instants.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waferline.fab import MAIN_SENSORS
 from waferline.functions.clock import seconds
-from waferline.functions.numbers import finite
+from waferline.functions.numbers import any_of, finite
 from waferline.schemas import PROCESS_STEP
 
 
@@ -53,7 +53,7 @@ def log_issues(logs: DataFrame, equipment: DataFrame, route: DataFrame) -> DataF
     )
 
     start, end = F.col("start_time"), F.col("end_time")
-    lacks_field = F.greatest(*[F.col(name).isNull() for name in PROCESS_STEP.names])
+    lacks_field = any_of(*[F.col(name).isNull() for name in PROCESS_STEP.names])
     checks = {
         "no_wafer": F.col("wafer_id").isNull() & (F.zeroifnull("position") == 0),
         "no_flow": F.col("position").isNull(),

@@ -81,7 +81,9 @@ def _clip_in_jobs(histograms: DataFrame, max_rounds: int) -> DataFrame:
     value, centre = F.col("sensor_value"), F.col("centre")
     reach = SIGMAS * F.col("spread") + EPSILON
     ranges = histograms.groupBy(*TOOL_SENSOR).agg(
-        F.sum("copies").alias("reading_count"), F.min(value).alias("low"), F.max(value).alias("high")
+        F.sum("copies").alias("reading_count"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
     )
     settled = []
     for rounds in range(max_rounds + 1):

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.fab import NOMINAL, TOLERANCE
-from waferline.functions.clock import HOUR, floor_time
 from waferline.functions.numbers import EPSILON, per_sensor
-from waferline.operators.joins import complete
 from waferline.operators.quantiles import aggregate_with_quantiles
 from waferline.operators.readings import TOOL_SENSOR, usable
 from waferline.schemas import BIGINT, DOUBLE, TEXT, TIME, struct
@@ -31,9 +29,8 @@ _SEGMENTS = struct(
 
 def hourly_levels(readings: DataFrame) -> DataFrame:
     """The exact median of each tool's main sensors in each clock hour that has readings."""
-    timed = complete(usable(readings), "reading_time")
     return aggregate_with_quantiles(
-        timed.withColumn("hour_start", floor_time("reading_time", HOUR)),
+        usable(readings).withColumn("hour_start", F.window("reading_time", "1 hour")["start"]),
         [*TOOL_SENSOR, "hour_start"],
         {"median_value": ("sensor_value", 0.5)},
         F.count("*").alias("reading_count"),

@@ -1,107 +1,118 @@
 """Comparing each tool's sensor distributions with those of the other tools of its type.
 
-Readings are never copied to each peer. Cumulative counts are built for every tool and for every
-type's pool; the peers' curve is the pool's less the tool's.
+Sorting all readings is not needed for an exact answer. A first pass counts them in bins of value,
+which gives both cumulative curves at the bins' edges. That rules most bins out: they hold neither
+a median, nor can the curves part further inside them than they do at some edge. A second pass looks
+at the single values in the bins that remain.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.functions.numbers import quotient
+from waferline.functions.numbers import any_of, clamp, quotient
 from waferline.operators.joins import complete
-from waferline.operators.readings import TOOL_SENSOR, usable
+from waferline.operators.readings import TOOL_SENSOR, band_offset, usable
 from waferline.operators.running import running
 from waferline.scratch import materialize
 
 POOL = ["tool_type", "sensor_name"]
 TOOL = [*TOOL_SENSOR, "tool_type"]
+SIDES = ("own", "peer")
 
-_RANK_BIN_BITS = 12
+# Bins widen with their offset from the nominal value. These two limits keep a sensor below 300,000
+# bins; the outermost ones take everything beyond.
+_FURTHEST_OFFSET = 5000
+_MAX_RESOLUTION = 16_384
 
 
 def tool_matching(readings: DataFrame, equipment: DataFrame) -> DataFrame:
     """Exact medians and the Kolmogorov-Smirnov distance between each tool and its peers."""
-    curves = materialize(_cumulative_counts(readings, equipment))
-    pools = curves.where("is_pool").select(
-        *POOL, "sensor_value", F.col("below").alias("pool_below"), F.col("upto").alias("pool_upto")
-    )
-    compared = _compare(curves.where(~F.col("is_pool")), pools)
-    figures = ["reading_count", "peer_count", "median_value"]
+    types = complete(equipment, "tool_type").select("equipment_id", "tool_type")
+    values = usable(readings).join(types, "equipment_id").withColumn("bin", _bin(readings.count()))
+    open_bins = materialize(_open_bins(_curves(materialize(values.groupBy(*TOOL, "bin").count()))))
+    own, peer = (F.col(f"{side}_below") + F.col(f"{side}_in_bin") for side in SIDES)
     return (
-        _with_value_at_rank(compared.withColumn("rank", F.explode("peer_ranks")), pools)
-        .groupBy(*TOOL, *figures, "ks_distance")
-        .agg(F.avg("sensor_value").alias("peer_median"))
-        .select(*TOOL, *figures, "peer_median", "ks_distance")
+        _counts_within_bins(values, open_bins)
+        .join(open_bins, [*TOOL, "bin"])
+        .groupBy(*TOOL)
+        .agg(
+            F.max("own_total").alias("reading_count"),
+            F.max("peer_total").alias("peer_count"),
+            _median(own, "own").alias("median_value"),
+            _median(peer, "peer").alias("peer_median"),
+            F.max(F.greatest(F.abs(_lead(own, peer)), "edge_distance")).alias("ks_distance"),
+        )
     )
 
 
-def _cumulative_counts(readings: DataFrame, equipment: DataFrame) -> DataFrame:
-    """For each distinct value of a tool or a pool, the readings `below` it and `upto` it."""
-    types = complete(equipment, "tool_type").select("equipment_id", "tool_type")
-    counts = (
-        usable(readings)
-        .groupBy(*TOOL_SENSOR, "sensor_value")
-        .count()
-        .join(types, "equipment_id")
-        .withColumn("is_pool", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("equipment_id", F.when(F.col("is_pool"), "").otherwise(F.col("equipment_id")))
-        .groupBy(*TOOL, "is_pool", "sensor_value")
-        .agg(F.sum("count").alias("count"))
+def _bin(reading_count: int) -> Column:
+    """Matched tools differ by about 1 / sqrt(n); only bins finer than that can be ruled out."""
+    resolution = min(math.isqrt(reading_count) // 4 + 1, _MAX_RESOLUTION)
+    offset = clamp(band_offset(), -_FURTHEST_OFFSET, _FURTHEST_OFFSET)
+    return F.floor(F.signum(offset) * F.log1p(F.abs(offset)) * resolution)
+
+
+def _curves(counts: DataFrame) -> DataFrame:
+    """Per tool and bin of its type: each side's readings below it, up to its end and in all."""
+    pooled = counts.groupBy(*POOL, "bin").agg(F.sum("count").alias("pooled"))
+    grid = pooled.join(counts.select(*TOOL).distinct(), POOL).join(counts, [*TOOL, "bin"], "left")
+    own = F.zeroifnull("count")
+    tool = Window.partitionBy(*TOOL)
+    columns = {}
+    for side, count in zip(SIDES, (own, F.col("pooled") - own), strict=True):
+        columns[f"{side}_upto"] = F.sum(count).over(tool.orderBy("bin"))
+        columns[f"{side}_below"] = columns[f"{side}_upto"] - count
+        columns[f"{side}_total"] = F.sum(count).over(tool)
+    return grid.withColumns(columns).drop("pooled", "count")
+
+
+def _open_bins(curves: DataFrame) -> DataFrame:
+    own_below, peer_below = (F.col(f"{side}_below") for side in SIDES)
+    own_upto, peer_upto = (F.col(f"{side}_upto") for side in SIDES)
+    at_edges = F.max(F.abs(_lead(own_upto, peer_upto))).over(Window.partitionBy(*TOOL))
+    at_most = F.greatest(_lead(own_upto, peer_below), -_lead(own_below, peer_upto))
+    holds_median = [
+        rank.between(F.col(f"{side}_below") + 1, F.col(f"{side}_upto"))
+        for side in SIDES
+        for rank in _middle_ranks(side)
+    ]
+    return curves.withColumn("edge_distance", at_edges).where(
+        any_of(at_most > F.col("edge_distance"), *holds_median)
     )
-    curves = running(counts, [*TOOL, "is_pool"], ["sensor_value"], totals={"upto": F.col("count")})
-    return curves.withColumn("below", F.col("upto") - F.col("count"))
-
-
-def _middle_ranks(count: Column) -> list[Column]:
-    return [quotient(count + 1, 2), quotient(count + 2, 2)]
-
 
-def _compare(tools: DataFrame, pools: DataFrame) -> DataFrame:
-    """The curves are furthest apart at, or just below, one of the tool's own values.
 
-    The peers' k-th value is the pool's (k + j)-th, where j of the tool's readings precede it.
-    """
-    own, peers = F.col("reading_count"), F.col("peer_count")
-    sizes = (
-        tools.groupBy(*TOOL)
-        .agg(F.max("upto").alias("reading_count"))
-        .join(pools.groupBy(*POOL).agg(F.max("pool_upto").alias("pool_count")), POOL)
-        .withColumn("peer_count", F.col("pool_count") - own)
-    )
-    peers_upto = F.col("pool_upto") - F.col("upto")
-    peers_below = F.col("pool_below") - F.col("below")
-    gap = F.greatest(
-        F.abs(F.col("upto") / own - F.try_divide(peers_upto, peers)),
-        F.abs(F.col("below") / own - F.try_divide(peers_below, peers)),
-    )
-    lower, upper = (
-        F.min(F.when(F.col("upto") >= rank, F.col("sensor_value"))) for rank in _middle_ranks(own)
+def _counts_within_bins(values: DataFrame, open_bins: DataFrame) -> DataFrame:
+    """For each distinct value in a tool's open bins, each side's readings in the bin up to it."""
+    distinct = (
+        values.join(open_bins, [*POOL, "bin"], "left_semi")
+        .groupBy(*POOL, "bin", "sensor_value", F.col("equipment_id").alias("source"))
+        .count()
     )
-    peer_ranks = [
-        F.when(peers > 0, rank + F.sum(F.when(peers_upto < rank, F.col("count")).otherwise(0)))
-        for rank in _middle_ranks(peers)
-    ]
-    return (
-        tools.join(pools, [*POOL, "sensor_value"])
-        .join(sizes, TOOL)
-        .groupBy(*TOOL, "reading_count", "peer_count")
+    is_own = F.col("source") == F.col("equipment_id")
+    sided = (
+        distinct.join(open_bins, [*POOL, "bin"])
+        .groupBy(*TOOL, "bin", "sensor_value")
         .agg(
-            ((lower + upper) / 2).alias("median_value"),
-            F.max(gap).alias("ks_distance"),
-            F.array(*peer_ranks).alias("peer_ranks"),
+            F.sum(F.when(is_own, F.col("count"))).alias("own"),
+            F.sum(F.when(~is_own, F.col("count"))).alias("peer"),
         )
     )
+    totals = {f"{side}_in_bin": F.col(side) for side in SIDES}
+    return running(sided, [*TOOL, "bin"], ["sensor_value"], totals=totals)
 
 
-def _with_value_at_rank(wanted: DataFrame, pools: DataFrame) -> DataFrame:
-    """Look up the pool's value at `rank`. Ranks are binned to make this an equi-join."""
-    bins = F.sequence(*[F.shiftright(name, _RANK_BIN_BITS) for name in ("pool_below", "pool_upto")])
-    places = pools.withColumn("bin", F.explode(bins)).withColumnsRenamed(
-        {name: f"pool_{name}" for name in POOL}
-    )
-    holds_rank = [
-        *[F.col(name) == F.col(f"pool_{name}") for name in POOL],
-        F.shiftright("rank", _RANK_BIN_BITS) == F.col("bin"),
-        F.col("rank").between(F.col("pool_below") + 1, F.col("pool_upto")),
-    ]
-    return wanted.join(places, holds_rank, "left")
+def _lead(own: Column, peer: Column) -> Column:
+    """By how much the tool's share of readings exceeds its peers'; null without peers."""
+    return own / F.col("own_total") - F.try_divide(peer, "peer_total")
+
+
+def _middle_ranks(side: str) -> list[Column]:
+    return [quotient(F.col(f"{side}_total") + offset, 2) for offset in (1, 2)]
+
+
+def _median(upto: Column, side: str) -> Column:
+    value = F.col("sensor_value")
+    lower, upper = (F.min(F.when(upto >= rank, value)) for rank in _middle_ranks(side))
+    return (lower + upper) / 2

@@ -117,12 +117,16 @@ def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame
     runs = passes(logs)
     sensors = list(SENSOR_COLUMNS.values())
     samples = usable(readings).groupBy(*WAFER_ON_TOOL, "reading_time").agg(*side_by_side(F.max))
-    # A sample has no offset, so it sorts before a grid point of the same instant.
+    covered = within_passes(samples, runs).select(
+        *PASS, seconds_between("start_time", "reading_time").alias("second"), *sensors
+    )
+    # Half a microsecond puts a grid point behind a sample of the same instant, but before the next.
+    grid = _grid(runs, step_sec).withColumn("second", F.col("offset_sec") + 5e-7)
     filled = running(
-        stack(within_passes(samples, runs), _grid(runs, step_sec)),
+        stack(covered, grid),
         PASS,
-        ["reading_time", "offset_sec"],
-        time_bin("reading_time", HOUR),
+        ["second"],
+        F.floor(F.col("second") / HOUR),
         latest={f"held_{name}": F.col(name) for name in sensors},
     )
     return filled.where(F.col("offset_sec").isNotNull()).select(
@@ -134,22 +138,18 @@ def _grid(runs: DataFrame, step_sec: int, chunk: int = 4096) -> DataFrame:
     """Generated in chunks, so a pass that was left open does not need one enormous array."""
     last_tick = quotient(F.col("end_time") - F.col("start_time"), seconds(step_sec))
     ticks = F.sequence("first_tick", F.least(F.col("first_tick") + (chunk - 1), last_tick))
-    offset = F.col("tick") * step_sec
     return (
         runs.withColumn("first_tick", F.explode(F.sequence(F.lit(0), last_tick, F.lit(chunk))))
         .withColumn("tick", F.explode(ticks))
-        .select(
-            *PASS,
-            offset.alias("offset_sec"),
-            (F.col("start_time") + seconds(offset)).alias("reading_time"),
-        )
+        .select(*PASS, (F.col("tick") * step_sec).alias("offset_sec"))
     )
 
 
 def golden_deviation(readings: DataFrame, logs: DataFrame, phases: int = 10) -> DataFrame:
     """How far each trace strays from its step's golden trace, the median value in each phase."""
     start, end = F.col("start_time"), F.col("end_time")
-    phase = F.least(quotient((F.col("reading_time") - start) * phases, end - start), F.lit(phases - 1))
+    phases_done = quotient((F.col("reading_time") - start) * phases, end - start)
+    phase = F.least(phases_done, F.lit(phases - 1))
     values = materialize(
         within_passes(usable(readings), passes(logs).where(start < end)).select(
             *TRACE, phase.alias("phase"), "sensor_value"

@@ -4,13 +4,11 @@ Spark's CSV reader checks only the fields that a query uses and cannot follow a
 from file to file, so these files are split with column expressions instead.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waferline.functions.numbers import or_false
+from waferline.functions.numbers import all_of, or_false
 from waferline.functions.text import parse, split_csv, split_lines
 from waferline.operators.joins import attach
 from waferline.schemas import TEXT
@@ -63,7 +61,7 @@ def _records(
         values.append(value.alias(field.name))
         if field.dataType != TEXT:
             checks.append(text.isNull() | value.isNotNull())
-    is_bad = ~or_false(reduce(lambda a, b: a & b, checks))
+    is_bad = ~or_false(all_of(*checks))
     line_no = (F.col("_at") + 1).alias("line_no")
     return split.select(*file_columns, line_no, "line", *values, is_bad.alias("is_bad"))
 

@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -39,15 +39,16 @@ def first_data_file(spark: SparkSession, uri: str) -> str | None:
     return None
 
 
-def first_visible_character(spark: SparkSession, uri: str) -> str:
-    """The file's first printable ASCII character, or nothing."""
+def head(spark: SparkSession, uri: str, size: int = 4096) -> str:
+    """The start of a text file, enough to tell its form or read its header."""
     system, path = _locate(spark, uri)
-    stream = system.open(path)
-    try:
-        characters = (chr(byte) for byte in iter(stream.read, -1))
-        return next((character for character in characters if "!" <= character <= "~"), "")
-    finally:
-        stream.close()
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
+
+
+def make_folder(spark: SparkSession, uri: str) -> None:
+    system, path = _locate(spark, uri)
+    system.mkdirs(path)
 
 
 def publish(spark: SparkSession, source: str, target: str) -> None:

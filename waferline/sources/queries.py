@@ -40,7 +40,7 @@ def scan_wafer_json(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def scan_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every delivered dimension file, typed, and flagged if it is bad."""
-    deliveries = table(spark, data_dir, "feed_files").select("delivery_id", "file_name", "file_text")
+    deliveries = table(spark, data_dir, "feed_files").drop("site_id", "dt", "delivered_at")
     scans = [
         delivered_csv.records_by_position(
             deliveries.where(F.col("file_name") == f"{name}.csv"), schema
@@ -73,10 +73,12 @@ def export_sensor_csv(spark: SparkSession, data_dir: str, output: str | None = N
     """Write the readings as daily CSV feeds, and return the newly written feeds' content."""
     zone = RawZone(output or new_folder(spark, "export"), Layout.FLAT)
     days = feeds.write_feed(table(spark, data_dir, "sensor_readings"), zone, SENSOR)
-    as_written = struct(*struct(time_text=TEXT), *SENSOR.schema[1:])
+    as_written = struct(*struct(reading_time=TEXT), *SENSOR.schema[1:])
     feed_name = F.concat(F.lit(f"{SENSOR.name}_"), text.compact_date("dt")).alias("feed_name")
     exported = feeds.read_feed(spark, zone, SENSOR, days, as_written)
-    return exported.select(feed_name, *as_written.names)
+    return exported.select(feed_name, *as_written.names).withColumnRenamed(
+        "reading_time", "time_text"
+    )
 
 
 def nest_wafer_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

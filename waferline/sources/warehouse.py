@@ -3,20 +3,19 @@
 import uuid
 from collections.abc import Collection
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waferline.functions.naming import quoted
 from waferline.operators.joins import align_columns
 from waferline.sources import files
 from waferline.sources.facts import overwrite_days
 from waferline.sources.tables import empty_table
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 class Warehouse:
     """A catalog database whose loads replace rather than append, so any load can be repeated.
 
@@ -26,34 +25,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        self.location = location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION ?", [location])
+        self.location = unquote(files.qualified(spark, location))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [self.location])
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Warehouse":
         """The warehouse in a folder, under a database name derived from that folder."""
         return cls(spark, f"fab_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}", location)
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.table(self._full_name(name))
+    def table(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+        """Read a table, or only the given days of a fact."""
+        self._find(name)
+        rows = self.spark.table(self._full_name(name))
+        return rows if days is None else rows.where(F.col("dt").isin(*days))
 
     def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
-        """Register the table unless it exists, adopting files left by an earlier application."""
-        full_name, folder = self._full_name(name), f"{self.location}/{name}"
-        if self.spark.catalog.tableExists(full_name):
-            return
-        has_files = files.exists(self.spark, folder)
-        self.spark.sql(
-            f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{f'PARTITIONED BY ({partition})' if partition else ''} LOCATION ?",
-            [folder],
-        )
-        if partition and has_files:
-            self.spark.catalog.recoverPartitions(full_name)
+        """Create the table unless it exists."""
+        if not self._find(name):
+            files.make_folder(self.spark, f"{self.location}/{name}")
+            self._register(name, schema, partition)
 
     def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
-        """Replace the whole table or, in a partitioned one, the partitions that `rows` fall into."""
+        """Replace the whole table or, in a partitioned one, the partitions that get rows."""
         self.create(name, rows.schema, partition)
         fitted = align_columns(rows, self.table(name).schema)
         fitted.write.insertInto(self._full_name(name), overwrite=True)
@@ -69,5 +62,27 @@ class Warehouse:
                 nothing=empty_table(self.spark, self.table(name).drop("dt").schema),
             )
 
+    def _find(self, name: str) -> bool:
+        """Whether the table exists. One that only an earlier, lost catalog knew is adopted."""
+        if self.spark.catalog.tableExists(self._full_name(name)):
+            return True
+        folder = f"{self.location}/{name}"
+        partitions = files.matching(self.spark, f"{folder}/*=*")
+        if not partitions and not files.first_data_file(self.spark, folder):
+            return False
+        schema = self.spark.read.parquet(folder).schema
+        self._register(name, schema, schema.names[-1] if partitions else None)
+        if partitions:
+            self.spark.catalog.recoverPartitions(self._full_name(name))
+        return True
+
+    def _register(self, name: str, schema: StructType, partition: str | None) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self._full_name(name)} ({schema.toNullable().toDDL()}) USING parquet "
+            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{f'PARTITIONED BY ({partition})' if partition else ''} LOCATION ?",
+            [f"{self.location}/{name}"],
+        )
+
     def _full_name(self, name: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(name)}"

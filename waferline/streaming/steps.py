@@ -52,7 +52,8 @@ class StepMeasurements(StreamJob):
         )
         all_passes = self._passes_during(new_readings, "reading_date", batch_no + 1)
         first, last = new_passes.agg(F.min("start_date"), F.max("end_date")).first()
-        old_readings = self.readings.read(batch_no).where(F.col("reading_date").between(first, last))
+        on_their_days = F.col("reading_date").between(first, last)
+        old_readings = self.readings.read(before=batch_no).where(on_their_days)
         pairs = stack(
             within_passes(new_readings, all_passes), within_passes(old_readings, new_passes)
         )

@@ -56,24 +56,30 @@ class SensorWindows(StreamJob):
 class ToolStatus(StreamJob):
     """The latest value of every sensor on every tool, held in Spark's state store."""
 
-    def __init__(self, spark: SparkSession, root: str, equipment: DataFrame):
+    dimensions = ("dim_equipment",)
+
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.types = equipment.select("equipment_id", "tool_type")
         self.table = UpsertTable(spark, f"{root}/status", STATUS, TOOL_SENSOR)
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
+    def prepare(self, readings: DataFrame, equipment: DataFrame) -> DataFrame:
         latest = best_row(
             ["reading_time", "sensor_value", "wafer_id"],
             latest_first("reading_time"),
             -F.col("sensor_value"),
             nulls_last("wafer_id"),
         )
-        timed = complete(usable(readings, None), "reading_time")
-        return timed.groupBy(*TOOL_SENSOR).agg(latest.alias("latest"))
+        return (
+            complete(usable(readings, None), "reading_time")
+            .groupBy(*TOOL_SENSOR)
+            .agg(latest.alias("latest"))
+            .select(*TOOL_SENSOR, "latest.*")
+            .join(equipment.select("equipment_id", "tool_type"), "equipment_id", "left")
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with materialized(self.spark, batch.select(*TOOL_SENSOR, "latest.*")) as changed:
-            self.table.upsert(changed.join(self.types, "equipment_id", "left"), batch_no)
+        with materialized(self.spark, batch) as changed:
+            self.table.upsert(changed, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -110,7 +110,7 @@ class SpikeAlerts(StreamJob):
         self.table.upsert(self._alerts(complete(instants, "pressure", "power")), batch_no)
 
     def _alerts(self, faults: DataFrame) -> DataFrame:
-        """The rank filter is applied before the shuffle too, so no day's moments gather anywhere."""
+        """Spark applies the rank filter before the shuffle too, so no day's moments pile up."""
         key = ALERT_KEY.names
         moment_no = F.row_number().over(Window.partitionBy(*key).orderBy("reading_time"))
         raised = (

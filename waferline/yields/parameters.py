@@ -58,7 +58,7 @@ def process_window(
     """Yield on a grid of a step's mean pressure and duration."""
     run = ["wafer_id", "equipment_id", "start_time", "end_time"]
     runs = flatten_steps(logs).where(F.col("step_name") == step_name).select(*run).distinct()
-    # Rounding first keeps a mean that lies on a cell's edge from depending on the order of addition.
+    # Rounding first keeps a mean on a cell's edge from depending on the order of addition.
     pressure_from = floor_to(F.round(F.avg("sensor_value"), 6), cell_torr)
     duration_from = quotient(F.col("end_time") - F.col("start_time"), seconds(cell_sec)) * cell_sec
     wafer_cells = (
@@ -93,7 +93,8 @@ def scatter_sample(
     Wafers are drawn in the order of a hash of their id, so reruns agree. Spark keeps each task's
     first draws before it shuffles, so a band that holds most wafers costs no more than another.
     """
-    pressures = step_signatures(readings, logs, sensors=[PRESSURE]).toDF("wafer_id", "etch_pressure")
+    signatures = step_signatures(readings, logs, sensors=[PRESSURE])
+    pressures = signatures.withColumnRenamed("pressure", "etch_pressure")
     stratum = floor_to("wafer_yield", stratum_width).cast("int")
     points = materialize(with_wafer_yield(pressures, results).withColumn("yield_from", stratum))
     weights = points.groupBy("yield_from").agg(
