@@ -90,6 +90,10 @@ def test_feeds_survive_a_round_trip_and_are_never_overwritten(spark, odd_dir, tm
     assert_rows(feeds.read_feed(spark, zone, feed, days), rows_of(expected))
 
 
+def test_a_csv_schema_can_be_inferred(spark, raw):
+    assert_rows(feeds.read_csv(spark, raw.feed_path(YIELD, day())), [("W1", "B1", 90, "None")])
+
+
 @pytest.mark.parametrize("layout", Layout)
 def test_a_backfill_keeps_its_days_apart(spark, tmp_path, processed, layout):
     daily_etl.run(spark, DAYS, fill(RawZone(str(tmp_path / "raw"), layout)), processed)

@@ -89,11 +89,10 @@ def test_bad_records_and_bad_files_are_reported(spark, tmp_path):
         delivery(2, "wafer_logs_x.json", "export not finished"),
     ]
     data_dir = write_tables(tmp_path, feed_files=rows)
-    quarantine, report = str(tmp_path / "quarantine"), str(tmp_path / "report")
-    assert queries.scan_sensor_csv(spark, data_dir, quarantine).count() == 1
-    assert queries.scan_wafer_json(spark, data_dir, report).count() == 0
-    assert_rows(spark.read.parquet(quarantine), [(1, day(), 4, ",T1,W1,x,ERR")])
-    assert_rows(spark.read.parquet(report), [(2, day())])
+    assert queries.scan_sensor_csv(spark, data_dir, output=data_dir).count() == 1
+    assert queries.scan_wafer_json(spark, data_dir, output=data_dir).count() == 0
+    assert_rows(spark.read.parquet(f"{data_dir}/quarantine"), [(1, day(), 4, ",T1,W1,x,ERR")])
+    assert_rows(spark.read.parquet(f"{data_dir}/bad_files"), [(2, day())])
 
 
 def test_any_flaw_makes_a_log_file_bad(spark):

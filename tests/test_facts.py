@@ -8,6 +8,7 @@ from waferline.dashboard import panels, view
 from waferline.fab import GAS_FLOW, PRESSURE
 from waferline.operators import measurements, pilot
 from waferline.operators.joins import align_columns
+from waferline.operators.results import final_results
 from waferline.operators.steps import flatten_steps
 from waferline.plans.daily_etl import process_fact
 from waferline.schemas import FACTS, PROCESS_FACT, YIELD_FEED
@@ -81,6 +82,13 @@ def test_yield_falls_with_each_loss_and_blames_the_latest_anomaly(spark):
     ]
 
 
+@pytest.mark.parametrize(("order", "final"), [(None, (89.0, day(1))), ("dt", (93.0, day(2)))])
+def test_snapshots_reduce_to_the_lowest_or_the_last(spark, order, final):
+    snapshots = result(NAN), result(89.0), result(89.0, on=1), result(93.0, on=2)
+    reduced = final_results(frame(spark, "yield_results", *snapshots), order)
+    assert_rows(reduced.select("final_yield_percentage", "dt", "snapshot_count"), [(*final, 4)])
+
+
 def test_flattening_undoes_nesting(spark, odd_dir):
     records = spark.read.parquet(f"{odd_dir}/pilot_steps.parquet")
     flattened = flatten_steps(pilot.nest_logs(records))

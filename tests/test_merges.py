@@ -13,6 +13,7 @@ from waferline.plans.current_yield import CurrentYield
 from waferline.plans.equipment_history import EquipmentHistory
 from waferline.plans.late_readings import RepairedStatistics
 from waferline.schemas import INT, TEXT, struct
+from waferline.sources import batched
 from waferline.sources.batched import UpsertTable
 from waferline.sources.tables import small_table, table, tables
 
@@ -40,20 +41,23 @@ def test_the_newest_change_wins_and_a_stored_batch_is_final(stored, pairs):
 def test_an_unfinished_batch_is_invisible_and_is_written_again(stored, pairs, tmp_path):
     unfinished = pairs(("half", 0)).withColumn("is_removed", F.lit(False)).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "batches/batch_no=0"))
+    unfinished.parquet(str(tmp_path / "batches/0/batch_no=0"))
     assert stored.read().count() == 0
     stored.upsert(pairs(("whole", 1)))
     assert_rows(stored.read(), [("whole", 1)])
 
 
-def test_after_compaction_earlier_batches_are_no_longer_read(stored, pairs):
-    stored.upsert(pairs(("a", 1), ("b", 1), ("c", 1)))
-    stored.upsert(pairs(("a", 2)), replacing=pairs(("c", 1)))
-    stored.compact()
-    stored.upsert(pairs(("b", 3)))
-    assert_rows(stored.read(), [("a", 2), ("b", 3)])
-    folders = {"/".join(Path(file).parts[-3:-1]) for file in stored.read().inputFiles()}
-    assert folders == {"snapshots/batch_no=1", "batches/batch_no=2"}
+def test_finished_groups_of_batches_are_read_from_their_fold(stored, pairs, monkeypatch):
+    monkeypatch.setattr(batched, "GROUP_SIZE", 2)
+    stored.upsert(pairs(("a", 0), ("b", 0), ("c", 0)))
+    stored.upsert(pairs(("a", 1)))
+    stored.upsert(pairs(("b", 2)), replacing=pairs(("c", 0)))
+    stored.upsert(pairs())
+    stored.upsert(pairs(("b", 4)))
+    assert_rows(stored.read(), [("a", 1), ("b", 4)])
+    assert_rows(stored.read(before=4), [("a", 1), ("b", 2)])
+    folders = {Path(file).parent.name for file in stored.read().inputFiles()}
+    assert folders == {"group=0", "group=1", "batch_no=4"}
 
 
 def shuffled_days():
@@ -69,7 +73,8 @@ def test_current_yield_ignores_the_order_and_replay_of_days(spark, odd_dir, tmp_
     assert_matches_sql(current.result(), odd_dir, duckdb_sql.MERGE_WAFER_YIELD)
 
 
-def test_repaired_statistics_ignore_the_order_and_replay_of_days(spark, odd_dir, tmp_path):
+def test_repaired_statistics_ignore_order_replays_and_folds(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "GROUP_SIZE", 1)
     readings, logs = tables(spark, odd_dir, "sensor_readings", "wafer_logs")
     statistics = RepairedStatistics(spark, str(tmp_path))
     for batch in shuffled_days():

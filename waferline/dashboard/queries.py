@@ -8,7 +8,7 @@ from waferline.functions import text
 from waferline.operators.results import YIELD
 from waferline.operators.steps import flatten_steps
 from waferline.plans.daily_etl import process_fact
-from waferline.scratch import new_folder
+from waferline.scratch import output_folder
 from waferline.sources.tables import table, tables
 
 
@@ -24,8 +24,8 @@ def etch_yield_view(
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dashboard's four data sets from one state of the etch view, and summarise them."""
-    output = output or new_folder(spark, "dashboard")
-    return panels.refresh(etch_yield_view(spark, data_dir), output)
+    path = output_folder(spark, output, "dashboard")
+    return panels.refresh(etch_yield_view(spark, data_dir), path)
 
 
 def average_yield(spark: SparkSession, data_dir: str) -> DataFrame:

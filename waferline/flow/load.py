@@ -54,9 +54,12 @@ def work_in_progress(logs: DataFrame) -> DataFrame:
     )
     active = materialize(_count_ends(trips, [], "start_time", "end_time", "hour_start"))
     span = active.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
-    offsets = F.sequence(F.lit(0), clock.time_bin("last", HOUR) - clock.time_bin("first", HOUR))
-    hours = span.select("first", F.explode(offsets).alias("offset")).select(
-        (F.col("first") + seconds(F.col("offset") * HOUR)).alias("hour_start")
+    hours = (
+        span.withColumn("day", F.explode(days_between(date_of("first"), date_of("last"))))
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(DAY - HOUR), F.lit(HOUR))))
+        .withColumn("hour_start", midnight("day") + seconds(F.col("second")))
+        .where(F.col("hour_start").between(F.col("first"), F.col("last")))
+        .select("hour_start")
     )
     return running(
         hours.join(active, "hour_start", "left").fillna(0),

@@ -92,5 +92,6 @@ def _tool_sequences(logs: DataFrame) -> DataFrame:
 
 def with_factor_sets(subjects: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the array `factors`. Steps, tools and sensors bound its size, not the number of rows."""
-    sets = complete(factors, *keys).groupBy(*keys).agg(F.collect_set("factor").alias("factors"))
+    factor_set = F.sort_array(F.collect_set("factor")).alias("factors")
+    sets = complete(factors, *keys).groupBy(*keys).agg(factor_set)
     return attach(subjects, sets, keys).withColumn("factors", F.coalesce("factors", F.array()))

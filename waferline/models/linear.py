@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waferline.operators.joins import stack
 from waferline.schemas import DOUBLE, TEXT, struct
-from waferline.scratch import new_folder
+from waferline.scratch import materialize, new_folder
 from waferline.sources.tables import small_table
 
 # A model's weights are sent to every task, so their number is checked.
@@ -86,15 +86,19 @@ def class_probabilities(
 
     With fewer than two labels to tell apart, every row gets the labels' smoothed shares.
     """
-    seen = dict(training.groupBy("label").count().take(classes))
+    # Most subjects look alike, so the iterations run over weighted distinct examples.
+    examples = materialize(training.groupBy("factors", "label").count())
+    seen = dict(examples.groupBy("label").sum("count").take(classes))
     count = sum(seen.values())
     if len(seen) < 2:
         shares = [(seen.get(label, 0) + 1) / (count + classes) for label in range(classes)]
         return rows.withColumn("probabilities", F.lit(shares).cast("array<double>"))
 
-    encoder = _encoder(training)
-    classifier = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=50)
-    model = classifier.fit(encoder.transform(training))
+    encoder = _encoder(examples)
+    classifier = LogisticRegression(
+        weightCol="count", regParam=penalty / count, standardization=False, maxIter=50
+    )
+    model = classifier.fit(encoder.transform(examples))
     # A freshly fitted binary model refers to its session, which Spark cannot send to tasks once a
     # query has been observed in it. A stored copy has no such tie.
     path = f"{new_folder(rows.sparkSession, 'model')}/classifier"

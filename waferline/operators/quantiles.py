@@ -39,7 +39,7 @@ def aggregate_with_quantiles(
     The group sizes are counted at once, so materialize `rows` first if it is costly to compute.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > group_limit)
+    large = materialize(sizes.where(F.col("_size") > group_limit))
     largest = large.agg(F.max("_size")).first()[0]
 
     bracketed, exact = rows, []

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waferline.functions import naming, text
 from waferline.operators import measurements, pilot, results, steps
-from waferline.scratch import new_folder
+from waferline.scratch import output_folder
 from waferline.sources.tables import table
 
 
@@ -38,10 +38,10 @@ def fact_process_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_sensor_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the wide table of all sensors found in the data, and profile its columns."""
-    output = output or new_folder(spark, "wide")
+    path = output_folder(spark, output, "wide")
     wide = measurements.pivot_all_sensors(*_readings_and_steps(spark, data_dir))
-    wide.write.parquet(output, mode="overwrite")
-    written = spark.read.schema(wide.schema).parquet(output)
+    wide.write.parquet(path, mode="overwrite")
+    written = spark.read.schema(wide.schema).parquet(path)
     return measurements.profile_columns(written, ["dt", *measurements.STEP_KEY])
 
 

@@ -36,11 +36,16 @@ def wafers_failing_with(results: DataFrame, reason: str) -> DataFrame:
     return failed.select("wafer_id").distinct()
 
 
-def final_results(snapshots: DataFrame) -> DataFrame:
-    """The lowest finite snapshot per wafer and batch; ties go to the latest day, then by reason."""
-    final = best_row(
-        [YIELD, REASON, "dt"], nulls_last(YIELD), latest_first("dt"), nulls_last(REASON)
-    )
+def final_results(snapshots: DataFrame, order: str | None = None) -> DataFrame:
+    """The lowest finite snapshot per wafer and batch; ties go to the latest day, then by reason.
+
+    If a column gives the snapshots' `order`, such as a step number, the last one is taken instead.
+    """
+    kept = [YIELD, REASON, "dt"]
+    if order:
+        final = F.max_by(F.struct(*kept), order)
+    else:
+        final = best_row(kept, nulls_last(YIELD), latest_first("dt"), nulls_last(REASON))
     return (
         complete(snapshots, "wafer_id")
         .withColumn(YIELD, finite(YIELD))

@@ -38,10 +38,11 @@ def land(deliveries: DataFrame, lake_root: str, layout: Layout = Layout.LAKE) ->
     spark = deliveries.sparkSession
     routed = deliveries.withColumn("lake_key", lake_key(layout))
     ledger = UpsertTable(spark, f"{lake_root}/ledger", LEDGER, KEY)
-    decided = attach(routed, _claim_keys(routed, ledger), KEY)
+    claims = _claim_keys(routed, ledger)
 
-    owner = F.when(is_dimension_file(), F.col("last.delivery_id")).otherwise(F.col("first_id"))
-    accepted = decided.where(F.col("delivery_id") == owner).select(
+    owner = F.when(is_dimension_file("lake_key"), F.col("last.delivery_id"))
+    owners = claims.select(owner.otherwise(F.col("first_id")).alias("delivery_id"))
+    accepted = routed.join(owners, "delivery_id", "left_semi").select(
         "delivery_id", *KEY, "file_text", is_dimension_file().alias("may_replace")
     )
     store = partial(_store_files, files.qualified(spark, lake_root))
@@ -50,12 +51,13 @@ def land(deliveries: DataFrame, lake_root: str, layout: Layout = Layout.LAKE) ->
     # A receipt is false where a file that no ledger knows was in the way.
     is_first = (F.col("delivery_id") == F.col("first_id")) & ~F.col("is_stored").eqNullSafe(False)
     outcome = F.when(is_first, "landed").when(is_dimension_file(), "replaced").otherwise("refused")
-    return decided.join(receipts, "delivery_id", "left").select(
+    sized = routed.withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
+    return attach(sized.join(receipts, "delivery_id", "left"), claims, KEY).select(
         "delivery_id",
         *KEY,
         outcome.alias("outcome"),
         F.col("is_stored").eqNullSafe(True).alias("is_stored"),
-        F.octet_length("file_text").cast("bigint").alias("size_bytes"),
+        "size_bytes",
     )
 
 

@@ -1,6 +1,6 @@
 """Landing, loading and merging jobs over a folder of history tables.
 
-A job that writes takes an `output` folder. Without one it uses the shared working folder.
+A job that writes makes its own subfolder in `output`, or else in the shared working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from waferline.plans.current_yield import CurrentYield
 from waferline.plans.equipment_history import EquipmentHistory
 from waferline.plans.late_readings import RepairedStatistics
 from waferline.schemas import DIMENSIONS
-from waferline.scratch import new_folder
-from waferline.sources.tables import table, tables
+from waferline.scratch import output_folder
+from waferline.sources.tables import spread, table, tables
 from waferline.sources.warehouse import Warehouse
 
 BACKFILL_BATCHES = 3
@@ -22,18 +22,20 @@ BACKFILL_BATCHES = 3
 
 def land_raw_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all deliveries in their sites' lakes, and report what became of each."""
-    return landing.land(table(spark, data_dir, "feed_files"), output or new_folder(spark, "lake"))
+    lake_root = output_folder(spark, output, "lake")
+    return landing.land(table(spark, data_dir, "feed_files"), lake_root)
 
 
 def scan_skip_bad_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered sensor files all or nothing, and report on each."""
-    output = output or new_folder(spark, "readings")
-    return deliveries.load_sensor_files(table(spark, data_dir, "feed_files"), output)
+    path = output_folder(spark, output, "readings")
+    files = spread(table(spark, data_dir, "feed_files"), "delivery_id")
+    return deliveries.load_sensor_files(files, path)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each site's latest flawless dimension files, and return both tables."""
-    warehouse = Warehouse.at(spark, output or new_folder(spark, "warehouse"))
+    warehouse = Warehouse.at(spark, output_folder(spark, output, "warehouse"))
     deliveries.load_site_dimensions(table(spark, data_dir, "feed_files"), warehouse)
     columns = [name for schema in DIMENSIONS.values() for name in schema.names]
     loaded = stack(*map(warehouse.table, DIMENSIONS))
@@ -44,7 +46,7 @@ def deliveries_to_warehouse(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Validate, transform and load every site's deliveries, and report each site's day."""
-    warehouse = Warehouse.at(spark, output or new_folder(spark, "warehouse"))
+    warehouse = Warehouse.at(spark, output_folder(spark, output, "warehouse"))
     statuses = deliveries.load_site_facts(table(spark, data_dir, "feed_files"), warehouse)
     return deliveries.audit_site_days(statuses, warehouse)
 
@@ -53,14 +55,14 @@ def compact_sensor_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rewrite the sensor history as a deduplicated archive, partitioned by reading date."""
-    output = output or new_folder(spark, "archive")
-    return archive.compact_readings(table(spark, data_dir, "sensor_readings"), output)
+    path = output_folder(spark, output, "archive")
+    return archive.compact_readings(table(spark, data_dir, "sensor_readings"), path)
 
 
 def merge_wafer_yield(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the table of each wafer's current result, a run of days at a time."""
     results = table(spark, data_dir, "yield_results")
-    current = CurrentYield(spark, output or new_folder(spark, "current-yield"))
+    current = CurrentYield(spark, output_folder(spark, output, "current_yield"))
     for batch in day_batches(results, batches=BACKFILL_BATCHES):
         current.merge(results.where(batch))
     return current.result()
@@ -72,7 +74,7 @@ def merge_equipment_history(
     """Backfill the history of the equipment dimension from the tool updates."""
     equipment, updates = tables(spark, data_dir, "dim_equipment", "equipment_updates")
     updates = updates.withColumn("dt", date_of("changed_at"))
-    history = EquipmentHistory(spark, output or new_folder(spark, "equipment"))
+    history = EquipmentHistory(spark, output_folder(spark, output, "equipment"))
     batches = [updates.where(batch) for batch in day_batches(updates, batches=BACKFILL_BATCHES)]
     for batch in batches or [updates]:
         history.merge(equipment, batch)
@@ -82,7 +84,7 @@ def merge_equipment_history(
 def merge_late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill step statistics that match readings with logs across run dates."""
     readings, logs = tables(spark, data_dir, "sensor_readings", "wafer_logs")
-    statistics = RepairedStatistics(spark, output or new_folder(spark, "repaired"))
+    statistics = RepairedStatistics(spark, output_folder(spark, output, "repaired"))
     for batch in day_batches(readings, logs, batches=BACKFILL_BATCHES):
         statistics.merge(readings.where(batch), logs.where(batch))
     return statistics.result()

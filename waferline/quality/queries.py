@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.quality import arrivals, reconciliation, validation
-from waferline.scratch import new_folder
+from waferline.scratch import output_folder
 from waferline.sources.tables import FEED_TABLES, table, tables
 
 
@@ -17,7 +17,8 @@ def validate_sensor_readings(
 ) -> DataFrame:
     """Split the readings into accepted rows and a quarantine with reasons, which is returned."""
     readings, equipment = tables(spark, data_dir, "sensor_readings", "dim_equipment")
-    return validation.split_readings(readings, equipment, output or new_folder(spark, "validated"))
+    path = output_folder(spark, output, "validated")
+    return validation.split_readings(readings, equipment, path)
 
 
 def validate_wafer_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def _coverage(readings: DataFrame, steps: DataFrame) -> DataFrame:
 
     Overlapping steps are fused first, so an instant meets at most one interval per logging day.
     """
+    logged = steps.select(*WAFER_ON_TOOL, "start_time", "end_time", F.col("dt").alias("logged"))
     spans = intervals.merge_intervals(
-        intervals.slotted_intervals(steps.withColumnRenamed("dt", "logged")),
-        [*WAFER_ON_TOOL, "slot", "logged"],
+        intervals.slotted_intervals(logged.distinct()), [*WAFER_ON_TOOL, "slot", "logged"]
     )
     instants = intervals.slotted_readings(
         readings.groupBy("dt", *WAFER_ON_TOOL, "reading_time").agg(F.count("*").alias("readings"))

@@ -1,4 +1,4 @@
-"""Declared schemas. Nothing is inferred, and no timestamp carries a time zone."""
+"""The declared schema of every table. No timestamp carries a time zone."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -26,6 +26,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary(spark, shared_root(spark), label)
 
 
+def output_folder(spark: SparkSession, parent: str | None, name: str) -> str:
+    """Where a job puts its table `name`: inside `parent`, or without one in a new shared folder."""
+    return f"{parent}/{name}" if parent else new_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy.
 

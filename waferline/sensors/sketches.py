@@ -1,4 +1,4 @@
-"""One-pass estimates over the whole sensor history, from sketches that merge before the shuffle."""
+"""One-pass estimates over the whole sensor history, from sketches of a fixed size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def value_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFram
 def distinct_wafers(readings: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Different wafers per tool and day, and over the trailing week by merging the daily sketches.
 
-    The standard error at 14 bits is 0.8 percent.
+    The standard error at 14 bits is 0.8 percent. A plain count first collapses each wafer's
+    readings, which is much cheaper than offering every one of them to a sketch.
     """
     daily = (
         complete(readings, "equipment_id", "wafer_id")

@@ -74,8 +74,8 @@ class RawZone:
         return f"{self.root}/{lake_folder if self.layout == Layout.LAKE else ''}{file_name}"
 
 
-def is_dimension_file() -> Column:
-    return F.col("file_name").contains(_DIMENSION_MARK)
+def is_dimension_file(name: str = "file_name") -> Column:
+    return F.col(name).contains(_DIMENSION_MARK)
 
 
 def lake_key(layout: Layout = Layout.LAKE) -> Column:

@@ -1,6 +1,6 @@
 """Scans and exports over a folder of history tables.
 
-A job that writes takes an `output` folder. Without one it uses the shared working folder.
+A job that writes makes its own subfolder in `output`, or else in the shared working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,17 @@ from waferline.functions import text
 from waferline.operators import pilot
 from waferline.operators.joins import align_columns, stack
 from waferline.schemas import DIM_EQUIPMENT, DIMENSIONS, TEXT, struct
-from waferline.scratch import materialize, new_folder
+from waferline.scratch import materialize, output_folder
 from waferline.sources import delivered_csv, delivered_json, feeds, layout
 from waferline.sources.layout import SENSOR, WAFER, YIELD, Feed, Layout, RawZone
-from waferline.sources.tables import table, tables
+from waferline.sources.tables import spread, table, tables
 
 
 def scan_sensor_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed readings from the delivered sensor files; bad records go to a quarantine."""
     records = delivered_csv.records_by_position(_texts(spark, data_dir, SENSOR), SENSOR.schema)
     quarantine = records.where("is_bad").select("delivery_id", "dt", "line_no", "line")
-    quarantine.write.parquet(output or new_folder(spark, "quarantine"), mode="overwrite")
+    quarantine.write.parquet(output_folder(spark, output, "quarantine"), mode="overwrite")
     return delivered_csv.skip_bad_records(records)
 
 
@@ -34,7 +34,7 @@ def scan_wafer_json(spark: SparkSession, data_dir: str, output: str | None = Non
     """The steps in the delivered wafer logs; bad files are listed in a report."""
     parsed = materialize(delivered_json.parse_log_files(_texts(spark, data_dir, WAFER)))
     report = parsed.where("is_bad").select("delivery_id", "dt")
-    report.write.parquet(output or new_folder(spark, "bad-files"), mode="overwrite")
+    report.write.parquet(output_folder(spark, output, "bad_files"), mode="overwrite")
     return delivered_json.step_records(parsed, "delivery_id")
 
 
@@ -71,8 +71,8 @@ def format_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sensor_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the readings as daily CSV feeds, and return the newly written feeds' content."""
-    zone = RawZone(output or new_folder(spark, "export"), Layout.FLAT)
-    days = feeds.write_feed(table(spark, data_dir, "sensor_readings"), zone, SENSOR)
+    zone = RawZone(output_folder(spark, output, "export"), Layout.FLAT)
+    days = feeds.write_feed(spread(table(spark, data_dir, "sensor_readings"), "dt"), zone, SENSOR)
     as_written = struct(*struct(reading_time=TEXT), *SENSOR.schema[1:])
     feed_name = F.concat(F.lit(f"{SENSOR.name}_"), text.compact_date("dt")).alias("feed_name")
     exported = feeds.read_feed(spark, zone, SENSOR, days, as_written)
@@ -83,10 +83,10 @@ def export_sensor_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 def nest_wafer_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one nested JSON log per pilot wafer, and describe the written documents."""
-    output = output or new_folder(spark, "logs")
+    path = output_folder(spark, output, "logs")
     logs = pilot.nest_logs(table(spark, data_dir, "pilot_steps"))
-    feeds.write_json(logs, output)
-    return pilot.describe_logs(feeds.read_json(spark, output, logs.schema))
+    feeds.write_json(logs, path)
+    return pilot.describe_logs(feeds.read_json(spark, path, logs.schema))
 
 
 def append_dimension_rows(
@@ -96,7 +96,7 @@ def append_dimension_rows(
     extended = stack(*tables(spark, data_dir, "dim_equipment", "equipment_updates")).select(
         "equipment_id", "update_id", "tool_type", "model_name", "install_date", "changed_at"
     )
-    feeds.write_csv(extended, output or new_folder(spark, "dimension"))
+    feeds.write_csv(extended, output_folder(spark, output, "dimension"))
     return extended
 
 
@@ -107,4 +107,4 @@ def align_columns_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     deliveries = table(spark, data_dir, "feed_files").where(feed.matches_any_day())
-    return deliveries.select("delivery_id", "dt", "file_text")
+    return spread(deliveries.select("delivery_id", "dt", "file_text"), "delivery_id")

@@ -33,6 +33,16 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a scan out among the cores if it would leave most of them idle.
+
+    A few megabytes of Parquet make one task, yet can be a lot of text to parse or to write. A large
+    table has enough tasks and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from a plan."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

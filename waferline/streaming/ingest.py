@@ -40,6 +40,7 @@ class SensorIngest(StreamJob):
             .groupBy(*DATED_READINGS.names)
             .agg(F.count("stored").alias("stored"))
             .where(F.col("stored") == 0)
+            .hint("rebalance", "reading_date")
         )
 
     def result(self) -> DataFrame:
