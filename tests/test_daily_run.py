@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tests.building import NAN, day, frame, result
 from tests.comparison import assert_rows, rows_of
 from waferline import cli
 from waferline.dashboard.view import warehouse_view
 from waferline.plans import daily_etl, loading
-from waferline.schemas import FACTS, PROCESS_FACT, YIELD_FACT
+from waferline.schemas import DOUBLE, FACTS, PROCESS_FACT, YIELD_FACT, struct
 from waferline.sources import facts, feeds
 from waferline.sources.jdbc import JdbcWarehouse
 from waferline.sources.layout import FEEDS, SENSOR, WAFER, YIELD, Layout, RawZone
@@ -157,6 +158,28 @@ def test_the_daily_run_loads_a_day_once_it_is_complete(raw, processed, warehouse
     assert warehouse.table("dim_equipment").count() == 1
 
 
+def test_a_new_sensor_is_loaded_once_the_warehouse_has_its_column(spark, raw, processed, tmp_path):
+    put(raw.feed_path(SENSOR, day()), SENSOR_HEADER + "2025-03-09T02:01:00,T1,W1,Chuck_Temp_C,60")
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"))
+    warehouse.create(PROCESS_FACT, struct(*FACTS[PROCESS_FACT], CHUCK_TEMP_C_MAX=DOUBLE), "dt")
+    loading.process_and_load([day()], raw, processed, warehouse, sensors=["Chuck_Temp_C"])
+    assert warehouse.table(PROCESS_FACT).first().CHUCK_TEMP_C_MAX == 60
+
+
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_rows_that_a_repeated_task_inserted_twice_are_staged_again(spark, warehouse, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, [2]
+
+    def write_twice_at_first(writer, url, name, mode, properties):
+        for _ in range(repeats.pop() if mode == "append" and repeats else 1):
+            write(writer, url, name, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    rows = frame(spark, "yield_results", result(90.0), result(NAN, on=1))
+    warehouse.replace_days(YIELD_FACT, rows, DAYS)
+    assert yields_in(warehouse.table(YIELD_FACT)) == [(day(0), 90), (day(1), None)]
+
+
 def test_a_bad_dimension_file_leaves_the_table_as_it_was(raw, warehouse):
     loading.load_dimensions(raw, warehouse)
     put(raw.dimension_path("dim_equipment"), "a,b,c,d\nT2,Etcher,M,\nT3,Etcher,M,2021-02-29\n")
@@ -175,6 +198,16 @@ def test_a_load_replaces_or_clears_its_days_and_no_others(spark, warehouse):
     assert yields_in(warehouse.table(YIELD_FACT)) == [(day(0), 90), (day(1), 70)]
 
 
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (dt)"])
+def test_a_table_that_a_load_would_empty_is_refused(spark, tmp_path, layout):
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    name = f"{warehouse.database}.{YIELD_FACT}"
+    spark.sql(f"CREATE TABLE {name} USING parquet {layout} AS SELECT 1 AS old, DATE '2020' AS dt")
+    with pytest.raises(ValueError, match="partitioned by dt"):
+        warehouse.replace_days(YIELD_FACT, frame(spark, "yield_results", result(90.0)), [day()])
+    assert warehouse.table(YIELD_FACT).first().old == 1
+
+
 def test_a_new_catalog_adopts_the_files_of_an_earlier_one(spark, tmp_path):
     for offset, database in enumerate(["yesterday", "today"]):
         warehouse = Warehouse(spark, database, str(tmp_path))

@@ -10,9 +10,9 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.dashboard import panels, view
-from waferline.fab import ETCH_STEP
+from waferline.fab import ETCH_STEP, MAIN_SENSORS
+from waferline.operators.days import day_range
 from waferline.plans import daily_etl, landing, loading
-from waferline.plans.backfill import day_range
 from waferline.schemas import FEED_FILES
 from waferline.session import build_session
 from waferline.sources import feeds
@@ -41,6 +41,9 @@ STREAMS = {
 # The exit status that tells a scheduler to try again later, as in sysexits.h.
 FEEDS_MISSING = 75
 
+# Spark settings with this prefix become connection properties, which keeps a login out of the URL.
+JDBC_SETTINGS = "spark.waferline.jdbc."
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module."""
@@ -68,7 +71,7 @@ def check_feeds(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def transform(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn the days' raw feeds into the two facts; fail afterwards if any feed was missing."""
-    daily_etl.run(spark, _days(args), _raw_zone(args), args.processed_root)
+    daily_etl.run(spark, _days(args), _raw_zone(args), args.processed_root, args.sensors)
     return check_feeds(spark, args)
 
 
@@ -79,8 +82,8 @@ def load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def process_and_load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Transform and load the complete days; fail afterwards if any day was incomplete."""
-    days, warehouse = _days(args), _warehouse(spark, args)
-    report = loading.process_and_load(days, _raw_zone(args), args.processed_root, warehouse)
+    days, raw, warehouse = _days(args), _raw_zone(args), _warehouse(spark, args)
+    report = loading.process_and_load(days, raw, args.processed_root, warehouse, args.sensors)
     report.orderBy("dt").show(len(days))
     return 0 if report.where("NOT is_loaded").isEmpty() else FEEDS_MISSING
 
@@ -119,7 +122,12 @@ def _raw_zone(args: argparse.Namespace) -> RawZone:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> loading.Target:
     if args.warehouse.startswith("jdbc:"):
-        return JdbcWarehouse(spark, args.warehouse)
+        properties = {
+            key.removeprefix(JDBC_SETTINGS): value
+            for key, value in spark.sparkContext.getConf().getAll()
+            if key.startswith(JDBC_SETTINGS)
+        }
+        return JdbcWarehouse(spark, args.warehouse, properties)
     return Warehouse(spark, args.database, args.warehouse)
 
 
@@ -137,6 +145,7 @@ _OPTIONS = {
     "--raw-root": dict(required=True, help="folder or URI of the raw files"),
     "--layout": dict(type=Layout, choices=list(Layout), default=Layout.LAKE),
     "--processed-root": dict(required=True, help="folder or URI of the fact tables"),
+    "--sensors": dict(nargs="+", default=MAIN_SENSORS, help="sensors that get fact columns"),
     "--warehouse": dict(required=True, help="folder of a catalog warehouse, or a JDBC URL"),
     "--database": dict(default="fab", help="name of a catalog warehouse"),
     "--deliveries": dict(required=True, help="Parquet table of delivered files"),
@@ -160,9 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
     raw, warehouse = ("--dates", "--raw-root", "--layout"), ("--warehouse", "--database")
     command("land", land, "--deliveries", "--lake-root", "--layout")
     command("check-feeds", check_feeds, *raw)
-    command("daily-etl", transform, *raw, "--processed-root")
+    command("daily-etl", transform, *raw, "--processed-root", "--sensors")
     command("load-facts", load_facts, "--dates", "--processed-root", *warehouse)
-    command("process-and-load", process_and_load, *raw, "--processed-root", *warehouse)
+    command("process-and-load", process_and_load, *raw, "--processed-root", "--sensors", *warehouse)
 
     sub = command("dashboard", dashboard, *warehouse, "--show")
     sub.add_argument("--output", required=True, help="folder for the four data sets")

@@ -1,4 +1,4 @@
-"""Cutting a long history into runs of whole days, to merge it one run at a time."""
+"""Lists of days, for pruning partitions and for cutting a backfill into runs."""
 
 import math
 from datetime import date, timedelta

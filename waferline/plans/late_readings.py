@@ -9,17 +9,19 @@ Repeats are removed while recomputing, not while storing. A batch that is replay
 after a stop, therefore counts nothing twice.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.functions import moments
 from waferline.functions.clock import date_of
+from waferline.operators.days import distinct_days
 from waferline.operators.intervals import join_intervals
 from waferline.operators.joins import attach, complete, stack
 from waferline.operators.measurements import STEP_KEY, WAFER_ON_TOOL
 from waferline.operators.readings import usable
 from waferline.operators.steps import PASS, PASS_SCHEMA, timed_steps
-from waferline.plans.backfill import distinct_days
 from waferline.schemas import BIGINT, DATE, INT, SENSOR_FEED, TEXT, struct
 from waferline.scratch import materialized
 from waferline.session import concurrently
@@ -70,27 +72,30 @@ class RepairedStatistics:
         )
 
     def _touched_visits(self, readings: DataFrame, passes: DataFrame) -> DataFrame:
-        """Only days that have stored readings count, so a pass left open for years is harmless."""
-        stored_days = F.lit(self.readings.partition_days()).cast("array<date>")
-        first, last = date_of("start_time"), date_of("end_time")
-        spanned = F.when(first == last, F.array(first)).otherwise(
-            F.filter(stored_days, lambda day: day.between(first, last))
-        )
-        logged = passes.withColumn("reading_date", F.explode(spanned))
+        logged = _per_day(passes, self.readings.partition_days())
         return stack(readings.select(*VISIT), logged.select(*VISIT)).distinct()
 
     def _summarise(self, visits: DataFrame) -> DataFrame:
         days = distinct_days(visits, day="reading_date")
         readings = self.readings.read().where(F.col("reading_date").isin(days))
-        passes = self.passes.read().groupBy(*PASS).agg(F.min("logged").alias("logged"))
-        covered = join_intervals(
-            attach(readings, visits, VISIT, "left_semi"),
-            attach(passes, visits.select(*WAFER_ON_TOOL), WAFER_ON_TOOL, "left_semi"),
-            WAFER_ON_TOOL,
+        passes = (
+            _per_day(self.passes.read(), days)
+            .groupBy(*PASS, "reading_date")
+            .agg(F.min("logged").alias("logged"))
         )
+        covered = join_intervals(readings, attach(passes, visits, VISIT, "left_semi"), VISIT)
         return (
             covered.groupBy(*KEY, "reading_date", "reading_time", "sensor_value")
             .agg((F.min("arrived") > F.min("logged")).alias("is_late"))
             .groupBy(*KEY, "reading_date")
             .agg(*moments.summarise("sensor_value"), F.count_if("is_late").alias("late_count"))
         )
+
+
+def _per_day(passes: DataFrame, days: list[date]) -> DataFrame:
+    """A row for each of `days` that a pass reaches into, so one left open for years is harmless."""
+    first, last = date_of("start_time"), date_of("end_time")
+    reached = F.filter(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
+    spanned = F.when(first == last, F.array(first)).otherwise(reached)
+    dated = passes.withColumn("reading_date", F.explode(spanned))
+    return dated.where(F.col("reading_date").isin(days))

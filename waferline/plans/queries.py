@@ -6,9 +6,9 @@ A job that writes makes its own subfolder in `output`, or else in the shared wor
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.functions.clock import date_of
+from waferline.operators.days import day_batches
 from waferline.operators.joins import stack
 from waferline.plans import archive, deliveries, landing
-from waferline.plans.backfill import day_batches
 from waferline.plans.current_yield import CurrentYield
 from waferline.plans.equipment_history import EquipmentHistory
 from waferline.plans.late_readings import RepairedStatistics

@@ -1,5 +1,6 @@
 """A star schema as named tables in Spark's catalog."""
 
+import re
 import uuid
 from collections.abc import Collection
 from datetime import date
@@ -15,6 +16,8 @@ from waferline.sources import files
 from waferline.sources.facts import overwrite_days
 from waferline.sources.tables import empty_table
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 class Warehouse:
     """A catalog database whose loads replace rather than append, so any load can be repeated.
@@ -48,6 +51,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
         """Replace the whole table or, in a partitioned one, the partitions that get rows."""
         self.create(name, rows.schema, partition)
+        if partition:
+            self._require_partition_overwrite(name, partition)
         fitted = align_columns(rows, self.table(name).schema)
         fitted.write.insertInto(self._full_name(name), overwrite=True)
 
@@ -62,6 +67,16 @@ class Warehouse:
                 nothing=empty_table(self.spark, self.table(name).drop("dt").schema),
             )
 
+    def _require_partition_overwrite(self, name: str, partition: str) -> None:
+        """A table that was created elsewhere might be emptied altogether by an overwrite."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self._full_name(name)}").first()[0].lower()
+        own_mode = re.search(r"'partitionoverwritemode' = '(\w+)'", definition)
+        mode = own_mode[1] if own_mode else self.spark.conf.get(_OVERWRITE_MODE).lower()
+        if mode != "dynamic" or f"partitioned by ({partition})" not in definition:
+            raise ValueError(
+                f"{name} must be partitioned by {partition}, with {_OVERWRITE_MODE} set to dynamic"
+            )
+
     def _find(self, name: str) -> bool:
         """Whether the table exists. One that only an earlier, lost catalog knew is adopted."""
         if self.spark.catalog.tableExists(self._full_name(name)):

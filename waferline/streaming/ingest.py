@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.functions.clock import date_of
+from waferline.operators.days import distinct_days
 from waferline.operators.joins import complete, stack
-from waferline.plans.backfill import distinct_days
 from waferline.schemas import DATE, SENSOR_FEED, SENSOR_READINGS, struct
 from waferline.session import concurrently
 from waferline.sources.batched import AppendTable

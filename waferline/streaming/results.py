@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.functions.ranking import best_row, latest_first, nulls_last
+from waferline.operators.days import distinct_days
 from waferline.operators.joins import stack
 from waferline.operators.results import REASON, YIELD, valid_results
-from waferline.plans.backfill import distinct_days
 from waferline.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import UpsertTable

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from waferline.functions import moments
 from waferline.functions.clock import date_of
 from waferline.functions.ranking import best_row, latest_first, nulls_last
+from waferline.operators.days import distinct_days
 from waferline.operators.joins import complete, stack
 from waferline.operators.readings import TOOL_SENSOR, usable
-from waferline.plans.backfill import distinct_days
 from waferline.schemas import DATE, DOUBLE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import UpsertTable

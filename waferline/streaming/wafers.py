@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from waferline.fab import DROP_POWER, PRESSURE, RF_POWER, SPIKE_PRESSURE
 from waferline.functions.clock import date_of, seconds, time_bin
 from waferline.functions.numbers import finite
+from waferline.operators.days import distinct_days
 from waferline.operators.intervals import merge_intervals
 from waferline.operators.joins import attach, complete, stack
 from waferline.operators.measurements import WAFER_ON_TOOL
 from waferline.operators.readings import usable, value_of
-from waferline.plans.backfill import distinct_days
 from waferline.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import AppendTable, UpsertTable

@@ -95,7 +95,7 @@ def tool_rollup(logs: DataFrame, results: DataFrame, equipment: DataFrame) -> Da
         .groupBy("wafer_id")
         .agg(F.min(YIELD).alias("wafer_yield"), week_start(F.min("dt")).alias("week_start"))
     )
-    visits = flatten_steps(logs).select("wafer_id", "equipment_id")
+    visits = flatten_steps(logs).select("wafer_id", "equipment_id").distinct()
     typed = visits.join(equipment.select("equipment_id", "tool_type"), "equipment_id")
 
     levels = ["week_start", "tool_type", "equipment_id"]

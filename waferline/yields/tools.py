@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from waferline.functions.moments import weighted_comoment, weighted_mean
 from waferline.functions.numbers import or_false
+from waferline.operators.equipment import equipment_versions
 from waferline.operators.joins import complete
 from waferline.operators.results import with_wafer_yield
 from waferline.operators.steps import flatten_steps
-from waferline.plans.equipment_history import equipment_versions
 from waferline.scratch import materialize
 
 STATION = ["step_id", "equipment_id"]
