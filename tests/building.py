@@ -14,6 +14,7 @@ from waferline.sources.tables import TABLES, small_table
 # New York's clocks skip the hour that starts here.
 START = datetime(2025, 3, 9, 2)
 NAN, INFINITY = float("nan"), float("inf")
+PARTS = 3
 
 
 def day(offset: int = 0) -> date:
@@ -56,7 +57,9 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """A folder of history tables; those not given are empty."""
+    """A folder of history tables, each in several files; those not given are empty."""
     for name in TABLES:
-        write_table(folder / f"{name}.parquet", name, rows.get(name, []))
+        for part in range(PARTS if name in rows else 1):
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_table(path, name, rows.get(name, [])[part::PARTS])
     return str(folder)

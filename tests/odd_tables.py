@@ -23,7 +23,7 @@ VALUES = {
     RF_POWER: [600.0, 900.0, 989.5, 990.0, 1000.0, 1004.0, 1010.0],
     GAS_FLOW: [97.5, 99.0, 100.0, 100.0, 103.0],
 }
-ODD_SENSORS = ["pressure_torr", "RF_Power_W ", "Pad.`Wear`_µm", ""]
+ODD_SENSORS = ["pressure_torr", "RF_Power_W ", "Pad.`Wear`_µm", "PAD.`WEAR`_ΜM", "\ta\r", "\n", ""]
 ODD_VALUES = [NAN, INFINITY, -INFINITY, -1.0]
 STARTS = [0, 0, 585, 600, 1800, 3585, 79_140, 79_200, 90_000, 260_000, 700_000]
 

@@ -5,10 +5,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.building import frame, reading
+from tests.building import frame, log, reading, step, write_tables
 from tests.comparison import assert_rows, duckdb_rows, rows_of
 from waferline.fab import TOLERANCE
 from waferline.operators.duckdb_sql import ETCH_SIGNATURES, IS_MAIN_SENSOR, WITH_WAFER_YIELDS
+from waferline.operators.queries import sensor_step_stats
 from waferline.sensors import clipping, drift, queries
 from waferline.yields.queries import sample_scatter_points
 
@@ -16,6 +17,16 @@ USABLE = "equipment_id IS NOT NULL AND sensor_name IS NOT NULL AND isfinite(sens
 VALUES = f"SELECT equipment_id, sensor_name, list(sensor_value) FROM sensor_readings WHERE {USABLE}"
 
 
+def test_a_stuck_sensor_has_exactly_no_spread_however_its_rows_are_split(spark, tmp_path):
+    tools = [f"T{count}" for count in range(2, 60)]
+    readings = [reading(0, 50.1, tool=tool) for tool in tools for _ in range(int(tool[1:]))]
+    logs = [log(*[step(0, 1, tool=tool) for tool in tools])]
+    data_dir = write_tables(tmp_path, sensor_readings=readings, wafer_logs=logs)
+    capability = queries.process_capability(spark, data_dir)
+    assert set(rows_of(capability.select("stddev_value", "pp", "ppk"))) == {(0, None, None)}
+    assert set(rows_of(sensor_step_stats(spark, data_dir).select("stddev_value"))) == {(0,)}
+
+
 def clip(values: list[float], max_rounds: int = 30) -> tuple:
     kept, rounds = np.array(values), 0
     while rounds < max_rounds and len(kept) > 1:
@@ -130,5 +141,5 @@ def test_the_scatter_sample_represents_every_yield_band(spark, data_dir):
         assert len(expected) == size
         assert_rows(drawn, expected)
         true_mean = np.mean([wafer_yield for wafer_yield, _ in members.values()])
-        assert np.mean([row[2] for row in drawn]) == pytest.approx(true_mean, abs=1)
+        assert np.mean([row[2] for row in drawn]) == pytest.approx(true_mean, abs=5 / 50)
     assert_rows(sample_scatter_points(spark, data_dir), sample)

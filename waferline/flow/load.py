@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions import clock
-from waferline.functions.clock import DAY, HOUR, date_of, days_between, midnight, seconds
+from waferline.functions.clock import DAY, HOUR, MICROS, date_of, days_between, midnight, seconds
+from waferline.functions.numbers import clamp, quotient
 from waferline.operators.joins import complete
 from waferline.operators.running import running
 from waferline.operators.steps import passes
@@ -14,28 +15,24 @@ from waferline.scratch import materialize
 def tool_utilization(logs: DataFrame) -> DataFrame:
     """Busy time and peak load per tool and calendar day; overlapping passes count once."""
     days_touched = days_between(date_of("start_time"), date_of("end_time"))
-    day_start = midnight("work_date")
+    enters, leaves = (
+        clamp(clock.micros_between(midnight("work_date"), time), 0, DAY * MICROS)
+        for time in ("start_time", "end_time")
+    )
     stays = (
         passes(logs)
         .withColumn("work_date", F.explode(days_touched))
-        .select(
-            "equipment_id",
-            "work_date",
-            F.greatest(clock.seconds_between(day_start, "start_time"), F.lit(0.0)).alias("enters"),
-            F.least(clock.seconds_between(day_start, "end_time"), F.lit(DAY)).alias("leaves"),
-        )
+        .withColumns({"enters": enters, "leaves": leaves})
         .where(F.col("enters") < F.col("leaves"))
     )
     day = ["equipment_id", "work_date"]
-    changes = materialize(_count_ends(stays, day, "enters", "leaves", "second"))
-    change, load = F.col("started") - F.col("finished"), F.col("load")
-    loads = running(
-        changes, day, ["second"], F.floor(F.col("second") / HOUR), totals={"load": change}
-    )
+    changes = materialize(_count_ends(stays, day, "enters", "leaves", "moment"))
+    moment, change, load = F.col("moment"), F.col("started") - F.col("finished"), F.col("load")
+    hour = quotient(moment, HOUR * MICROS)
+    loads = running(changes, day, ["moment"], hour, totals={"load": change})
 
     # Busy time is the sum of the moments when the tool falls idle, less those when it wakes.
-    edge = F.when(load == 0, F.col("second")).when(load == change, -F.col("second"))
-    busy = F.sum(edge.cast("decimal(12,6)")).cast("double")
+    busy = F.sum(F.when(load == 0, moment).when(load == change, -moment)) / MICROS
     return loads.groupBy(*day).agg(
         F.sum("started").alias("pass_count"),
         busy.alias("busy_sec"),

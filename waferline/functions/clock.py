@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from waferline.functions.numbers import ColumnOrName, column, quotient
 
+# Seconds in an hour and in a day, and microseconds in a second.
 HOUR = 3600
 DAY = 86400
+MICROS = 1_000_000
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
@@ -20,9 +22,14 @@ def seconds(count: Column | int) -> Column:
     return F.expr("INTERVAL 1 SECOND") * count
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from `start` to `end`. Unlike seconds, they add and subtract exactly."""
+    return quotient(column(end) - column(start), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, with their fraction."""
-    return (column(end) - column(start)).cast("decimal(20,6)").cast("double")
+    return micros_between(start, end) / MICROS
 
 
 def time_bin(time: ColumnOrName, width_sec: int) -> Column:

@@ -39,6 +39,11 @@ def sample_stddev(squares: ColumnOrName, count: ColumnOrName) -> Column:
     return F.when(count > 1, F.sqrt(F.greatest(column(squares), F.lit(0.0)) / (count - 1)))
 
 
+def zero_if_constant(spread: Column, lowest: Column, highest: Column) -> Column:
+    """Merging partial aggregates can leave equal values with a spread of rounding noise."""
+    return F.when(spread.isNotNull() & (lowest == highest), 0.0).otherwise(spread)
+
+
 def summarise(value: ColumnOrName) -> list[Column]:
     """Aggregates that reduce values to the columns of `SUMMARY`."""
     return [
@@ -53,11 +58,11 @@ def summarise(value: ColumnOrName) -> list[Column]:
 def pool_summaries() -> list[Column]:
     """Aggregates that merge `SUMMARY` rows into the summary of all their values."""
     between = weighted_comoment("avg_value", "avg_value", "reading_count")
-    constant = F.min("min_value") == F.max("max_value")
+    lowest, highest = F.min("min_value"), F.max("max_value")
     return [
         F.sum("reading_count").alias("reading_count"),
         weighted_mean("avg_value", "reading_count").alias("avg_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.when(constant, 0.0).otherwise(F.sum("squares") + between).alias("squares"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
+        zero_if_constant(F.sum("squares") + between, lowest, highest).alias("squares"),
     ]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from waferline.fab import MAIN_SENSORS
 from waferline.functions import moments
-from waferline.functions.naming import quoted
 from waferline.functions.numbers import finite, is_finite
 from waferline.operators.intervals import join_intervals
 from waferline.operators.joins import attach, complete
@@ -44,15 +43,17 @@ def step_statistics(
     values = readings.withColumn("sensor_value", finite("sensor_value"))
     count = moments.weighted_count("sensor_value", "copies")
     squares = moments.weighted_comoment("sensor_value", "sensor_value", "copies")
+    lowest, highest = F.min("sensor_value"), F.max("sensor_value")
+    stddev = moments.zero_if_constant(moments.sample_stddev(squares, count), lowest, highest)
     return (
         label_readings(values, windows, scope)
         .groupBy(*scope, *STEP_KEY, "sensor_name")
         .agg(
             count.alias("value_count"),
             moments.weighted_mean("sensor_value", "copies").alias("avg_value"),
-            F.min("sensor_value").alias("min_value"),
-            F.max("sensor_value").alias("max_value"),
-            moments.sample_stddev(squares, count).alias("stddev_value"),
+            lowest.alias("min_value"),
+            highest.alias("max_value"),
+            stddev.alias("stddev_value"),
         )
     )
 
@@ -103,15 +104,19 @@ def process_measurements(
 
 
 def profile_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How well each numeric column besides `keys` is filled, and its mean."""
+    """How well each numeric column besides `keys` is filled, and its mean.
+
+    Columns are addressed by position, because names that come from the data can be anything.
+    """
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(quoted(name)).alias("value"))
-        for name in wide.columns
+        F.struct(F.lit(name).alias("column_name"), F.col(f"_{index}").alias("value"))
+        for index, name in enumerate(wide.columns)
         if name not in keys
     ]
     typed = F.array(*cells).cast("array<struct<column_name: string, value: double>>")
     return (
-        wide.select(F.inline(typed))
+        wide.toDF(*[f"_{index}" for index in range(len(wide.columns))])
+        .select(F.inline(typed))
         .groupBy("column_name")
         .agg(
             F.count("value").alias("filled_rows"),

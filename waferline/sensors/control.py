@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waferline.fab import NOMINAL, TOLERANCE
 from waferline.functions.clock import HOUR, time_bin, week_start
+from waferline.functions.moments import zero_if_constant
 from waferline.functions.numbers import EPSILON, or_false, per_sensor
 from waferline.operators.joins import complete
 from waferline.operators.quantiles import aggregate_with_quantiles
@@ -74,6 +75,7 @@ def capability(readings: DataFrame) -> DataFrame:
     """Weekly Pp and Ppk: how comfortably each tool's readings fit into their normal band."""
     nominal, tolerance = per_sensor(NOMINAL), per_sensor(TOLERANCE)
     value, spread = F.col("sensor_value"), F.col("stddev_value")
+    stddev = zero_if_constant(F.stddev_samp(value), F.min(value), F.max(value))
     margin = tolerance - F.abs(F.col("avg_value") - nominal)
     return (
         complete(usable(readings), "reading_time")
@@ -82,7 +84,7 @@ def capability(readings: DataFrame) -> DataFrame:
             F.count("*").alias("reading_count"),
             F.count_if(F.abs(value - nominal) > tolerance).alias("outside_count"),
             F.avg(value).alias("avg_value"),
-            F.stddev_samp(value).alias("stddev_value"),
+            stddev.alias("stddev_value"),
         )
         .withColumn("pp", F.try_divide(tolerance, 3 * spread))
         .withColumn("ppk", F.try_divide(margin, 3 * spread))

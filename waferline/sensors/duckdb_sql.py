@@ -176,13 +176,14 @@ FROM grid LEFT JOIN latest USING ({PASS}, offset_sec) GROUP BY ALL
 TRACE_SHAPE_SUMMARY = f"""
 WITH {WITH_PASS_READINGS},
 points AS (
-    SELECT {PASS}, sensor_name, {elapsed("start_time", "reading_time")} AS x, max(sensor_value) AS y
+    SELECT {PASS}, sensor_name, epoch_us(reading_time) - epoch_us(start_time) AS x,
+        max(sensor_value) AS y
     FROM pass_readings WHERE sensor_name IS NOT NULL GROUP BY ALL
 )
 SELECT {PASS}, sensor_name, count(*) AS point_count,
     sum((x - x_before) * (y + y_before) / 2) / (max(x) - min(x)) AS weighted_avg,
-    if(point_count > 1, regr_intercept(y, x) + regr_slope(y, x) * min(x), NULL) AS trend_start,
-    if(point_count > 1, regr_intercept(y, x) + regr_slope(y, x) * max(x), NULL) AS trend_end,
+    if(point_count > 1, avg(y) + regr_slope(y, x) * (min(x) - avg(x)), NULL) AS trend_start,
+    if(point_count > 1, avg(y) + regr_slope(y, x) * (max(x) - avg(x)), NULL) AS trend_end,
     max(abs(y - y_before)) AS max_jump
 FROM (
     SELECT *, lag(x) OVER trace AS x_before, lag(y) OVER trace AS y_before

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.fab import MAIN_SENSORS, SENSOR_COLUMNS
-from waferline.functions.clock import HOUR, date_of, seconds, seconds_between, time_bin
+from waferline.functions.clock import HOUR, MICROS, date_of, micros_between, seconds, time_bin
 from waferline.functions.moments import weighted_comoment, weighted_mean
 from waferline.functions.numbers import quotient
 from waferline.operators import intervals
@@ -23,13 +23,13 @@ def shape_summary(readings: DataFrame, logs: DataFrame) -> DataFrame:
     """Each trace's time-weighted level, the ends of its trend line, and its largest jump."""
     slope = F.try_divide("co_moment", "time_squares")
     trend_start, trend_end = (
-        F.col("mean_value") + slope * (F.col(end) - F.col("mean_second"))
-        for end in ("first_second", "last_second")
+        F.col("mean_value") + slope * (F.col(end) - F.col("mean_time"))
+        for end in ("first_time", "last_time")
     )
     return _summarise(usable(readings, None), passes(logs)).select(
         *TRACE,
         "point_count",
-        F.try_divide("area", F.col("last_second") - F.col("first_second")).alias("weighted_avg"),
+        F.try_divide("area", F.col("last_time") - F.col("first_time")).alias("weighted_avg"),
         trend_start.alias("trend_start"),
         trend_end.alias("trend_end"),
         "max_jump",
@@ -39,8 +39,8 @@ def shape_summary(readings: DataFrame, logs: DataFrame) -> DataFrame:
 def coverage(readings: DataFrame, logs: DataFrame, stuck_after: int = 5) -> DataFrame:
     """Per tool, day and main sensor: silent passes, stuck passes and the longest silence."""
     runs = passes(logs)
-    length = seconds_between("start_time", "end_time")
-    silence = F.greatest("first_second", "max_gap", length - F.zeroifnull("last_second"))
+    length = micros_between("start_time", "end_time")
+    silence = F.greatest("first_time", "max_gap", length - F.zeroifnull("last_time"))
     is_stuck = (F.col("point_count") >= stuck_after) & (F.col("lowest") == F.col("highest"))
     return (
         runs.withColumn("sensor_name", F.explode(F.lit(list(MAIN_SENSORS))))
@@ -50,13 +50,13 @@ def coverage(readings: DataFrame, logs: DataFrame, stuck_after: int = 5) -> Data
             F.count("*").alias("pass_count"),
             F.count_if(F.col("point_count").isNull()).alias("silent_count"),
             F.count_if(is_stuck).alias("stuck_count"),
-            F.round(F.max(silence), 6).alias("longest_gap_sec"),
+            (F.max(silence) / MICROS).alias("longest_gap_sec"),
         )
     )
 
 
 def _summarise(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per trace, its times in seconds from the pass's start.
+    """One row per trace, its times in microseconds from the pass's start.
 
     Each distinct time starts as a piece of one point. Pieces are fused within each time bin, on the
     partitioning that the join left, and then across bins, so a long trace is never sorted whole.
@@ -67,12 +67,12 @@ def _summarise(readings: DataFrame, runs: DataFrame) -> DataFrame:
     placed = intervals.join_slotted(
         intervals.slotted_readings(points), intervals.slotted_intervals(runs), WAFER_ON_TOOL
     )
-    second = seconds_between("start_time", "reading_time")
+    elapsed = micros_between("start_time", "reading_time").cast("double")
     pieces = placed.withColumns(
         {
             "bin": time_bin("reading_time", intervals.BIN_SEC),
             "point_count": F.lit(1),
-            **dict.fromkeys(["first_second", "mean_second", "last_second"], second),
+            **dict.fromkeys(["first_time", "mean_time", "last_time"], elapsed),
             **dict.fromkeys(["first_value", "mean_value", "last_value"], F.col("highest")),
             **dict.fromkeys(["area", "time_squares", "co_moment"], F.lit(0.0)),
             **dict.fromkeys(["max_gap", "max_jump"], F.lit(None).cast("double")),
@@ -83,10 +83,10 @@ def _summarise(readings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
     """Fuse consecutive pieces of a trace, adding the straight line that bridges each two."""
-    in_time = Window.partitionBy(*keys).orderBy("first_second")
+    in_time = Window.partitionBy(*keys).orderBy("first_time")
     bridged = pieces.withColumns(
         {
-            "gap": F.col("first_second") - F.lag("last_second").over(in_time),
+            "gap": F.col("first_time") - F.lag("last_time").over(in_time),
             "value_before": F.lag("last_value").over(in_time),
         }
     )
@@ -96,18 +96,18 @@ def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(weight).alias("point_count"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
-        F.min("first_second").alias("first_second"),
-        F.max("last_second").alias("last_second"),
-        F.min_by("first_value", "first_second").alias("first_value"),
-        F.max_by("last_value", "last_second").alias("last_value"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.min_by("first_value", "first_time").alias("first_value"),
+        F.max_by("last_value", "last_time").alias("last_value"),
         F.max(F.greatest("max_gap", "gap")).alias("max_gap"),
         F.max(F.greatest("max_jump", F.abs(value - before))).alias("max_jump"),
         F.sum(F.col("area") + F.zeroifnull(F.col("gap") * (value + before) / 2)).alias("area"),
-        weighted_mean("mean_second", weight).alias("mean_second"),
+        weighted_mean("mean_time", weight).alias("mean_time"),
         weighted_mean("mean_value", weight).alias("mean_value"),
         *[
-            (F.sum(name) + weighted_comoment("mean_second", other, weight)).alias(name)
-            for name, other in (("time_squares", "mean_second"), ("co_moment", "mean_value"))
+            (F.sum(name) + weighted_comoment("mean_time", other, weight)).alias(name)
+            for name, other in (("time_squares", "mean_time"), ("co_moment", "mean_value"))
         ],
     )
 
@@ -118,15 +118,15 @@ def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame
     sensors = list(SENSOR_COLUMNS.values())
     samples = usable(readings).groupBy(*WAFER_ON_TOOL, "reading_time").agg(*side_by_side(F.max))
     covered = within_passes(samples, runs).select(
-        *PASS, seconds_between("start_time", "reading_time").alias("second"), *sensors
+        *PASS, micros_between("start_time", "reading_time").alias("elapsed"), *sensors
     )
     # Half a microsecond puts a grid point behind a sample of the same instant, but before the next.
-    grid = _grid(runs, step_sec).withColumn("second", F.col("offset_sec") + 5e-7)
+    grid = _grid(runs, step_sec).withColumn("elapsed", F.col("offset_sec") * MICROS + 0.5)
     filled = running(
         stack(covered, grid),
         PASS,
-        ["second"],
-        F.floor(F.col("second") / HOUR),
+        ["elapsed"],
+        F.floor(F.col("elapsed") / (HOUR * MICROS)),
         latest={f"held_{name}": F.col(name) for name in sensors},
     )
     return filled.where(F.col("offset_sec").isNotNull()).select(

@@ -1,15 +1,16 @@
 """How process conditions relate to yield."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.fab import ETCH_STEP, PRESSURE
 from waferline.functions.clock import seconds, seconds_between
 from waferline.functions.moments import weighted_mean
 from waferline.functions.numbers import EPSILON, floor_to, quotient
-from waferline.operators.joins import stack
+from waferline.operators.joins import attach, stack
 from waferline.operators.readings import pass_means, step_signatures, usable, within_passes
 from waferline.operators.results import with_wafer_yield
+from waferline.operators.running import running
 from waferline.operators.steps import flatten_steps, passes
 from waferline.scratch import materialize
 
@@ -90,21 +91,36 @@ def scatter_sample(
 ) -> DataFrame:
     """A chartable sample of etch pressure against yield, with equally many points per yield band.
 
-    Wafers are drawn in the order of a hash of their id, so reruns agree. Spark keeps each task's
-    first draws before it shuffles, so a band that holds most wafers costs no more than another.
+    Each band is sampled systematically: at even steps through its wafers in order of yield, from a
+    seeded random start. Every wafer is equally likely, and the sample cannot miss the band's mean
+    by more than one step.
     """
     signatures = step_signatures(readings, logs, sensors=[PRESSURE])
     pressures = signatures.withColumnRenamed("pressure", "etch_pressure")
     stratum = floor_to("wafer_yield", stratum_width).cast("int")
-    points = materialize(with_wafer_yield(pressures, results).withColumn("yield_from", stratum))
-    weights = points.groupBy("yield_from").agg(
-        (F.count("*") / F.least(F.count("*"), F.lit(per_stratum))).alias("weight")
+    points = materialize(
+        with_wafer_yield(pressures, results).withColumns(
+            {"yield_from": stratum, "lot": F.xxhash64("wafer_id", F.lit(seed))}
+        )
+    )
+    strata = points.groupBy("yield_from").agg(
+        F.count("*").alias("size"), F.pmod(F.bit_xor("lot"), F.count("*")).alias("start")
     )
-    lot = F.xxhash64("wafer_id", F.lit(seed))
-    by_lot = Window.partitionBy("yield_from").orderBy(lot, "wafer_id")
+    order = ["wafer_yield", "lot", "wafer_id"]
+    ranked = running(points, ["yield_from"], order, totals={"rank": F.lit(1)})
+
+    size = F.col("size")
+    draws = F.least(size, F.lit(per_stratum))
+    progress = F.col("start") + F.col("rank") * draws
     return (
-        points.withColumn("draw_no", F.row_number().over(by_lot))
-        .where(F.col("draw_no") <= per_stratum)
-        .join(weights, "yield_from")
-        .select("yield_from", "draw_no", "wafer_id", "wafer_yield", "etch_pressure", "weight")
+        attach(ranked, strata, ["yield_from"], "inner")
+        .where(progress % size < draws)
+        .select(
+            "yield_from",
+            quotient(progress, size).cast("int").alias("draw_no"),
+            "wafer_id",
+            "wafer_yield",
+            "etch_pressure",
+            (size / draws).alias("weight"),
+        )
     )
