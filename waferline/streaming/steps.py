@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from waferline.functions import moments
 from waferline.functions.clock import date_of
+from waferline.operators.days import distinct_days
 from waferline.operators.joins import complete, stack
 from waferline.operators.readings import usable, within_passes
 from waferline.operators.steps import PASS, PASS_SCHEMA, timed_steps
 from waferline.schemas import DATE, TEXT, struct
 from waferline.scratch import materialized
 from waferline.session import concurrently
-from waferline.sources.batched import AppendTable, UpsertTable
+from waferline.sources.batched import AppendTable
 from waferline.streaming.ingest import DATED_READINGS
 from waferline.streaming.job import StreamJob
+from waferline.streaming.summaries import SummaryTable
 
-KEY = [*PASS, "sensor_name"]
+DATED_PASSES = struct(*PASS_SCHEMA, start_date=DATE, end_date=DATE)
+KEY = struct(*PASS_SCHEMA, sensor_name=TEXT, start_date=DATE)
 
 
 class StepMeasurements(StreamJob):
@@ -29,11 +32,9 @@ class StepMeasurements(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        passes = struct(*PASS_SCHEMA, start_date=DATE, end_date=DATE)
-        statistics = struct(*struct(*PASS_SCHEMA, sensor_name=TEXT), *moments.SUMMARY)
         self.readings = AppendTable(spark, f"{root}/readings", DATED_READINGS, "reading_date")
-        self.passes = AppendTable(spark, f"{root}/passes", passes)
-        self.table = UpsertTable(spark, f"{root}/statistics", statistics, KEY)
+        self.passes = AppendTable(spark, f"{root}/passes", DATED_PASSES)
+        self.table = SummaryTable(spark, f"{root}/statistics", KEY, "start_date")
 
     def prepare(self, readings: DataFrame, logs: DataFrame) -> DataFrame:
         return stack(complete(usable(readings, None), "wafer_id"), timed_steps(logs)).withColumns(
@@ -50,30 +51,28 @@ class StepMeasurements(StreamJob):
             lambda: self.readings.append(complete(batch, "reading_date"), batch_no),
             lambda: self._append_unseen_passes(complete(batch, "start_date"), batch_no),
         )
-        all_passes = self._passes_during(new_readings, "reading_date", batch_no + 1)
-        first, last = new_passes.agg(F.min("start_date"), F.max("end_date")).first()
-        on_their_days = F.col("reading_date").between(first, last)
-        old_readings = self.readings.read(before=batch_no).where(on_their_days)
-        pairs = stack(
-            within_passes(new_readings, all_passes), within_passes(old_readings, new_passes)
-        )
-        summaries = pairs.groupBy(*KEY).agg(*moments.summarise("sensor_value"))
-        with materialized(self.spark, summaries) as added:
-            stored = self.table.read(batch_no, matching=added.select(*KEY))
-            pooled = stack(stored, added).groupBy(*KEY).agg(*moments.pool_summaries())
-            self.table.upsert(pooled, batch_no)
+        self.table.add(self._new_pairs(new_readings, new_passes, batch_no), batch_no)
 
     def _append_unseen_passes(self, steps: DataFrame, batch_no: int) -> DataFrame:
-        with materialized(self.spark, steps.select(*self.passes.schema.names).distinct()) as logged:
-            stored = self._passes_during(logged, "start_date", batch_no)
+        with materialized(self.spark, steps.select(*DATED_PASSES.names).distinct()) as logged:
+            on_their_days = F.col("start_date").isin(distinct_days(logged, day="start_date"))
+            stored = self.passes.read(before=batch_no).where(on_their_days)
             return self.passes.append(logged.join(stored, PASS, "left_anti"), batch_no)
 
-    def _passes_during(self, rows: DataFrame, day: str, before: int) -> DataFrame:
-        """The stored passes that reach into the range of days that `rows` span."""
-        first, last = rows.agg(F.min(day), F.max(day)).first()
-        overlaps = (F.col("start_date") <= F.lit(last)) & (F.col("end_date") >= F.lit(first))
-        return self.passes.read(before).where(overlaps)
+    def _new_pairs(self, readings: DataFrame, passes: DataFrame, batch_no: int) -> DataFrame:
+        """Only the stored days that the new rows span are read."""
+        read_on, logged_on = concurrently(
+            self.spark,
+            readings.agg(F.min("reading_date"), F.max("reading_date")).first,
+            passes.agg(F.min("start_date"), F.max("end_date")).first,
+        )
+        overlaps = (F.col("end_date") >= read_on[0]) & (F.col("start_date") <= read_on[1])
+        all_passes = self.passes.read().where(overlaps)
+        old_readings = self.readings.read(batch_no).where(F.col("reading_date").between(*logged_on))
+        return stack(within_passes(readings, all_passes), within_passes(old_readings, passes))
 
     def result(self) -> DataFrame:
         stddev = moments.sample_stddev("squares", "reading_count").alias("stddev_value")
-        return self.table.read().select(*KEY, "reading_count", "avg_value", "max_value", stddev)
+        return self.table.read().select(
+            *PASS, "sensor_name", "reading_count", "avg_value", "max_value", stddev
+        )

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.functions import moments
 from waferline.functions.clock import date_of
 from waferline.functions.ranking import best_row, latest_first, nulls_last
-from waferline.operators.days import distinct_days
-from waferline.operators.joins import complete, stack
+from waferline.operators.joins import complete
 from waferline.operators.readings import TOOL_SENSOR, usable
 from waferline.schemas import DATE, DOUBLE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import UpsertTable
 from waferline.streaming.job import StreamJob
+from waferline.streaming.summaries import SummaryTable
 
 WINDOW = struct(equipment_id=TEXT, sensor_name=TEXT, window_start=TIME, window_date=DATE)
 STATUS = struct(
@@ -31,8 +30,7 @@ class SensorWindows(StreamJob):
     def __init__(self, spark: SparkSession, root: str, width: str = "5 minutes"):
         super().__init__(spark, root)
         self.width = width
-        schema = struct(*WINDOW, *moments.SUMMARY)
-        self.table = UpsertTable(spark, f"{root}/windows", schema, WINDOW.names)
+        self.table = SummaryTable(spark, f"{root}/windows", WINDOW, "window_date")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return (
@@ -42,12 +40,7 @@ class SensorWindows(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        summaries = batch.groupBy(*WINDOW.names).agg(*moments.summarise("sensor_value"))
-        with materialized(self.spark, summaries) as added:
-            on_its_days = F.col("window_date").isin(distinct_days(added, day="window_date"))
-            stored = self.table.read(batch_no, added.select(*WINDOW.names), on_its_days)
-            pooled = stack(stored, added).groupBy(*WINDOW.names).agg(*moments.pool_summaries())
-            self.table.upsert(pooled, batch_no)
+        self.table.add(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("window_date", "squares")
