@@ -5,8 +5,8 @@ import pytest
 from tests.building import at, day, frame, log, reading, result, step
 from tests.comparison import assert_rows, rows_of
 from waferline.fab import RF_POWER
-from waferline.flow import exposure, incidents, load
-from waferline.sensors import control, excursions, matching, traces
+from waferline.flow import exposure, incidents, load, reliability
+from waferline.sensors import control, excursions, matching, thresholds, traces
 from waferline.yields import tools
 
 HOUR, MIDNIGHT = 3600, 22 * 3600
@@ -70,6 +70,26 @@ def test_incidents_chain_through_tools_and_batches(logs, results):
     assert_rows(found, [("A", "A", 3), ("C", "A", 3), ("D", "A", 3), ("B", "B", 1)])
 
 
+def test_a_tool_is_idle_only_while_no_pass_at_all_is_running(logs, results):
+    spans = {"W1": (0, 5000), "W2": (10, 20), "W3": (4000, 4100), "W4": (5600, 5700)}
+    effect = reliability.idle_effect(
+        logs(*[log(step(*span), wafer=wafer) for wafer, span in spans.items()]),
+        results(result(80.0, "Etch_Anomaly", "W4"), result(80.0, "Coat_Anomaly", "W2")),
+    )
+    figures = effect.select("idle_from_sec", "pass_count", "blamed_count")
+    assert_rows(figures, [(None, 1, 0), (0, 2, 0), (600, 1, 1)])
+
+
+def test_the_best_threshold_accepts_a_false_alarm_to_catch_all_failures(readings, logs, results):
+    peaks = {"A": 50.5, "B": 49.0, "C": 51.0, "D": 70.0, "failed 1": 55.0, "failed 2": 80.0}
+    learned = thresholds.alarm_thresholds(
+        readings(*[reading(0, peak, wafer=wafer) for wafer, peak in peaks.items()]),
+        logs(*[log(step(0, 1), wafer=wafer) for wafer in peaks]),
+        results(*[result(80.0, "Etch_Anomaly", wafer) for wafer in peaks if "failed" in wafer]),
+    )
+    assert_rows(learned.drop("step_id", "sensor_name"), [(2, 4, 1.0, 1.0, 0.25)])
+
+
 def test_a_run_is_flagged_from_its_eighth_point(readings, logs):
     levels = [49.0] * 7 + [50.0] + [49.0] * 2 + [51.0] * 9
     chart = control.control_chart(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.dashboard import panels, view
-from waferline.fab import ETCH_STEP
+from waferline.fab import ETCH_STEP, PRESSURE
 from waferline.functions import text
 from waferline.operators.results import YIELD
 from waferline.operators.steps import flatten_steps
@@ -18,7 +18,7 @@ def etch_yield_view(
     """Results joined to their wafers' etch runs and tools; also published as a SQL view."""
     readings, logs = tables(spark, data_dir, "sensor_readings", "wafer_logs")
     results, equipment = tables(spark, data_dir, "yield_results", "dim_equipment")
-    measurements = view.pressure_measurements(readings, logs, step_name)
+    measurements = process_fact(readings, logs, [PRESSURE])
     return view.publish(view.yield_view(results, measurements, equipment, step_name))
 
 

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.fab import ETCH_STEP, PRESSURE
-from waferline.operators.joins import attach
-from waferline.operators.measurements import STEP_KEY, process_measurements
 from waferline.operators.results import REASON, YIELD
-from waferline.operators.steps import flatten_steps
 from waferline.plans.loading import Target
 from waferline.schemas import PROCESS_FACT, YIELD_FACT
 
@@ -54,16 +51,3 @@ def warehouse_view(warehouse: Target, step_name: str | None = ETCH_STEP) -> Data
     """The published view over a loaded warehouse."""
     star = map(warehouse.table, (YIELD_FACT, PROCESS_FACT, "dim_equipment"))
     return publish(yield_view(*star, step_name))
-
-
-def pressure_measurements(
-    readings: DataFrame, logs: DataFrame, step_name: str | None = ETCH_STEP
-) -> DataFrame:
-    """Just the part of the process fact that the view uses, for when no fact has been written.
-
-    A misnamed run still pools its readings with the step's other runs, so steps are chosen by
-    their pool and not by their own name.
-    """
-    steps, pool = flatten_steps(logs, "dt"), ["dt", *STEP_KEY]
-    wanted = only_step(steps, step_name).select(*pool).distinct()
-    return process_measurements(readings, attach(steps, wanted, pool, "left_semi"), [PRESSURE])

@@ -1,6 +1,13 @@
 """The line-flow reports stated plainly in DuckDB SQL, which the tests compare them with."""
 
-from waferline.operators.duckdb_sql import PASS, WITH_PASSES, WITH_STEPS, WITH_WAFER_YIELDS, elapsed
+from waferline.operators.duckdb_sql import (
+    PASS,
+    WITH_BLAMED_PASSES,
+    WITH_PASSES,
+    WITH_STEPS,
+    WITH_WAFER_YIELDS,
+    elapsed,
+)
 
 _WITH_LOGS = """
 logs AS MATERIALIZED (
@@ -21,14 +28,29 @@ FROM elements LEFT JOIN dim_process_steps ON step_id = process_step_id
 WHERE step_id IS NOT NULL AND equipment_id IS NOT NULL AND duration_sec > 0 GROUP BY ALL
 """
 
-STEP_QUEUE_TIMES = f"""
-WITH {_WITH_LOGS},
+_WITH_MOVES = f"""{_WITH_LOGS},
 moves AS (
-    SELECT lag(step_id) OVER route AS from_step_id, step_id AS to_step_id, equipment_id,
+    SELECT log_no, lag(step_id) OVER route AS from_step_id, step_id AS to_step_id, equipment_id,
         {elapsed("lag(end_time) OVER route", "start_time")} AS wait
     FROM elements WHERE step_id IS NOT NULL AND start_time <= end_time
     WINDOW route AS (PARTITION BY log_no ORDER BY start_time, position)
+)"""
+
+QUEUE_TIME_YIELD = f"""
+WITH {_WITH_MOVES}, {WITH_WAFER_YIELDS},
+waits AS (
+    SELECT wafer_id, from_step_id, to_step_id, max(wait) AS longest
+    FROM moves JOIN logs USING (log_no) WHERE wait >= 0 GROUP BY ALL
 )
+SELECT from_step_id, to_step_id,
+    list_max([edge FOR edge IN [0, 30, 120, 600, 3600] IF edge <= longest]) AS wait_from_sec,
+    count(*) AS wafer_count, avg(wafer_yield) AS avg_yield,
+    stddev(wafer_yield) / sqrt(count(*)) AS standard_error
+FROM waits JOIN wafer_yields USING (wafer_id) GROUP BY ALL
+"""
+
+STEP_QUEUE_TIMES = f"""
+WITH {_WITH_MOVES}
 SELECT from_step_id, to_step_id, equipment_id, count(*) AS move_count,
     count(*) FILTER (wait < 0) AS overlap_count, avg(wait) FILTER (wait >= 0) AS avg_wait_sec,
     median(wait) FILTER (wait >= 0) AS median_wait_sec, max(wait) FILTER (wait >= 0) AS max_wait_sec
@@ -92,6 +114,37 @@ SELECT equipment_id, work_date, count(*) FILTER (change = 1) AS pass_count,
 FROM loads GROUP BY equipment_id, work_date
 """
 
+TOOL_RELIABILITY = f"""
+WITH {WITH_PASSES}, {WITH_BLAMED_PASSES},
+gaps AS (
+    SELECT equipment_id, {elapsed("lag(start_time) OVER tool", "start_time")} / 3600 AS gap
+    FROM (SELECT DISTINCT equipment_id, start_time FROM blamed_passes WHERE is_blamed)
+    WINDOW tool AS (PARTITION BY equipment_id ORDER BY start_time)
+)
+SELECT equipment_id, count(*) AS pass_count, count(*) FILTER (is_blamed) AS blamed_count,
+    blamed_count / pass_count AS blamed_share,
+    (SELECT avg(gap) FROM gaps WHERE equipment_id = runs.equipment_id) AS mean_hours_between,
+    (SELECT median(gap) FROM gaps WHERE equipment_id = runs.equipment_id) AS median_hours_between
+FROM blamed_passes runs GROUP BY equipment_id
+"""
+
+FIRST_WAFER_EFFECT = f"""
+WITH {WITH_PASSES}, {WITH_BLAMED_PASSES},
+waits AS (
+    SELECT *, {elapsed("max(end_time) OVER earlier", "start_time")} AS idle FROM blamed_passes
+    WINDOW earlier AS (
+        PARTITION BY equipment_id ORDER BY start_time
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+    )
+)
+SELECT equipment_id,
+    if(idle < 0, 0, list_max([edge FOR edge IN [0, 60, 600, 3600, 14400] IF edge <= idle]))
+        AS idle_from_sec,
+    count(*) AS pass_count, count(*) FILTER (is_blamed) AS blamed_count,
+    avg(is_blamed::INT) AS blamed_share
+FROM waits GROUP BY ALL
+"""
+
 HOURLY_WORK_IN_PROGRESS = """
 WITH trips AS (
     SELECT date_trunc('hour', start_time) AS first_hour, date_trunc('hour', end_time) AS last_hour

@@ -7,18 +7,22 @@ group, which connects the same wafers with a linear number of links.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.fab import ANOMALY_SUFFIX
 from waferline.functions.clock import seconds, time_bin
 from waferline.operators.components import connected_components
 from waferline.operators.joins import attach, complete, stack
-from waferline.operators.results import REASON
+from waferline.operators.results import with_blame
 from waferline.operators.steps import flatten_steps
 from waferline.scratch import materialize
 
 
 def failure_incidents(logs: DataFrame, results: DataFrame, within_sec: int = 1800) -> DataFrame:
     """Chain failures that were close in time on one tool, or at one step of one batch."""
-    blamed = materialize(_blamed_steps(logs, results))
+    blamed = materialize(
+        with_blame(flatten_steps(logs, "batch_id"), results)
+        .where("is_blamed")
+        .select("wafer_id", "batch_id", "step_name", "equipment_id", "start_time")
+        .distinct()
+    )
     leaders = connected_components(stack(_batch_links(blamed), _tool_links(blamed, within_sec)))
     members = (
         blamed.select("wafer_id")
@@ -32,17 +36,6 @@ def failure_incidents(logs: DataFrame, results: DataFrame, within_sec: int = 180
     )
 
 
-def _blamed_steps(logs: DataFrame, results: DataFrame) -> DataFrame:
-    """The steps that a failure reason of their wafer names."""
-    verdict = ["wafer_id", REASON]
-    verdicts = complete(results, *verdict).where(F.col(REASON).endswith(ANOMALY_SUFFIX))
-    steps = flatten_steps(logs, "batch_id").withColumn(
-        REASON, F.concat("step_name", F.lit(ANOMALY_SUFFIX))
-    )
-    blamed = attach(steps, verdicts.select(*verdict).distinct(), verdict, "left_semi")
-    return blamed.drop("step_id", "end_time", "duration_sec", REASON).distinct()
-
-
 def _batch_links(blamed: DataFrame) -> DataFrame:
     group = ["batch_id", "step_name"]
     leaders = complete(blamed, *group).groupBy(*group).agg(F.min("wafer_id").alias("leader"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.flow import exposure, incidents, load, timing
+from waferline.flow import exposure, incidents, load, reliability, timing
 from waferline.sources.tables import table, tables
 
 
@@ -16,6 +16,11 @@ def step_queue_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.queue_times(table(spark, data_dir, "wafer_logs"))
 
 
+def queue_time_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield by how long wafers waited between two steps."""
+    return timing.wait_effect(*tables(spark, data_dir, "wafer_logs", "yield_results"))
+
+
 def wafer_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily throughput and cycle time, and how much of it is processing."""
     return timing.cycle_times(table(spark, data_dir, "wafer_logs"))
@@ -32,6 +37,16 @@ def tool_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.tool_utilization(table(spark, data_dir, "wafer_logs"))
 
 
+def tool_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tool is blamed for a failure, and the time between its failures."""
+    return reliability.tool_reliability(*tables(spark, data_dir, "wafer_logs", "yield_results"))
+
+
+def first_wafer_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether wafers fail more often on a tool that has been standing idle."""
+    return reliability.idle_effect(*tables(spark, data_dir, "wafer_logs", "yield_results"))
+
+
 def hourly_work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wafers started, finished and in the line for every hour."""
     return load.work_in_progress(table(spark, data_dir, "wafer_logs"))

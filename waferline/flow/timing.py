@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.clock import date_of, seconds_between
+from waferline.functions.numbers import band
 from waferline.operators.joins import attach, complete
 from waferline.operators.quantiles import aggregate_with_quantiles
-from waferline.operators.results import wafer_yields
+from waferline.operators.results import wafer_yields, with_wafer_yield
 from waferline.operators.steps import distinct_logs, flatten_steps, in_time_order
 from waferline.scratch import materialize
 
+# Lower edges, in seconds, of the bands in which waits are compared.
+WAIT_BANDS = (0, 30, 120, 600, 3600)
+
 
 def duration_vs_target(logs: DataFrame, route: DataFrame, tolerance_pct: int = 10) -> DataFrame:
     """Each tool's durations at each step, and how often they miss the route's target."""
@@ -35,8 +39,8 @@ def duration_vs_target(logs: DataFrame, route: DataFrame, tolerance_pct: int = 1
     ).select(*keys, "run_count", "avg_sec", "p95_sec", "over_count", "under_count")
 
 
-def queue_times(logs: DataFrame) -> DataFrame:
-    """The waits between consecutive steps, by the tool that the wafer waited for."""
+def _moves(logs: DataFrame) -> DataFrame:
+    """Each two consecutive steps of a log, with the `wait` between them; null if they overlap."""
 
     def is_timed(step: Column) -> Column:
         return step["step_id"].isNotNull() & (step["start_time"] <= step["end_time"])
@@ -52,11 +56,16 @@ def queue_times(logs: DataFrame) -> DataFrame:
         )
 
     ordered = in_time_order(F.filter("process_flow", is_timed))
-    flows = distinct_logs(logs).select(ordered.alias("flow"))
-    moves = complete(flows.select(F.inline(F.transform("flow", move_to))), "from_step_id")
+    flows = distinct_logs(logs).select("wafer_id", ordered.alias("flow"))
+    moves = flows.select("wafer_id", F.inline(F.transform("flow", move_to)))
+    return complete(moves, "from_step_id")
+
+
+def queue_times(logs: DataFrame) -> DataFrame:
+    """The waits between consecutive steps, by the tool that the wafer waited for."""
     keys = ["from_step_id", "to_step_id", "equipment_id"]
     return aggregate_with_quantiles(
-        materialize(moves),
+        materialize(_moves(logs).drop("wafer_id")),
         keys,
         {"median_wait_sec": ("wait", 0.5)},
         F.count("*").alias("move_count"),
@@ -68,6 +77,22 @@ def queue_times(logs: DataFrame) -> DataFrame:
     )
 
 
+def wait_effect(logs: DataFrame, results: DataFrame) -> DataFrame:
+    """Yield by a wafer's longest wait between two steps, which shows where waits need a limit."""
+    move = ["from_step_id", "to_step_id"]
+    longest = band(F.max("wait"), WAIT_BANDS).alias("wait_from_sec")
+    waits = complete(_moves(logs), "wait").groupBy("wafer_id", *move).agg(longest)
+    return (
+        with_wafer_yield(waits, results)
+        .groupBy(*move, "wait_from_sec")
+        .agg(
+            F.count("*").alias("wafer_count"),
+            F.avg("wafer_yield").alias("avg_yield"),
+            F.sqrt(F.var_samp("wafer_yield") / F.count("*")).alias("standard_error"),
+        )
+    )
+
+
 def cycle_times(logs: DataFrame) -> DataFrame:
     """Throughput and cycle time per finishing day, against the time spent in processing."""
     processing = F.aggregate(

@@ -1,7 +1,7 @@
 """Guards and small arithmetic for measured values."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -55,6 +55,11 @@ def floor_to(value: ColumnOrName, step: float) -> Column:
     return F.floor(column(value) / step) * step
 
 
+def band(value: ColumnOrName, edges: Sequence[int]) -> Column:
+    """The greatest of `edges` that the value reaches; null if it reaches none."""
+    return F.coalesce(*[F.when(column(value) >= edge, edge) for edge in sorted(edges)[::-1]])
+
+
 def per_sensor(values: Mapping[str, float]) -> Column:
     """The entry of `values` for the row's `sensor_name`; null for other sensors."""
     name = F.col("sensor_name")

@@ -48,6 +48,15 @@ pass_readings AS (
     WHERE reading_time BETWEEN start_time AND end_time AND isfinite(sensor_value)
 )"""
 
+WITH_BLAMED_PASSES = f"""
+blamed_passes AS (
+    SELECT {PASS}, count(failure_reason_code) > 0 AS is_blamed
+    FROM passes
+    JOIN (SELECT *, step_name || '_Anomaly' AS reason FROM steps) USING ({PASS})
+    LEFT JOIN (SELECT *, failure_reason_code AS reason FROM yield_results) USING (wafer_id, reason)
+    GROUP BY ALL
+)"""
+
 WITH_WAFER_YIELDS = """
 valid_results AS (
     FROM yield_results WHERE wafer_id IS NOT NULL AND final_yield_percentage BETWEEN 0 AND 100

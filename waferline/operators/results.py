@@ -1,4 +1,4 @@
-"""Reducing a wafer's repeated test results to one.
+"""What a wafer's test results say: its final yield, and the steps to blame.
 
 A wafer is tested several times and its yield can only fall, so its lowest result is its final one.
 """
@@ -6,9 +6,11 @@ A wafer is tested several times and its yield can only fall, so its lowest resul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.fab import ANOMALY_SUFFIX
 from waferline.functions.numbers import finite
 from waferline.functions.ranking import best_row, latest_first, nulls_last
 from waferline.operators.joins import attach, complete
+from waferline.operators.steps import PASS, timed_steps
 
 YIELD = "final_yield_percentage"
 REASON = "failure_reason_code"
@@ -36,6 +38,21 @@ def wafers_failing_with(results: DataFrame, reason: str) -> DataFrame:
     return failed.select("wafer_id").distinct()
 
 
+def with_blame(steps: DataFrame, results: DataFrame) -> DataFrame:
+    """Add `is_blamed`: whether any failure reason of the step's wafer names the step."""
+    verdict = ["wafer_id", REASON]
+    verdicts = complete(results, "wafer_id").where(F.col(REASON).endswith(ANOMALY_SUFFIX))
+    blames = verdicts.select(*verdict, F.lit(True).alias("is_blamed")).distinct()
+    named = steps.withColumn(REASON, F.concat("step_name", F.lit(ANOMALY_SUFFIX)))
+    return attach(named, blames, verdict).drop(REASON).fillna(False, ["is_blamed"])
+
+
+def passes_with_blame(logs: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per pass, with `is_blamed`."""
+    steps = with_blame(timed_steps(logs), results)
+    return steps.groupBy(*PASS).agg(F.bool_or("is_blamed").alias("is_blamed"))
+
+
 def final_results(snapshots: DataFrame, order: str | None = None) -> DataFrame:
     """The lowest finite snapshot per wafer and batch; ties go to the latest day, then by reason.
 

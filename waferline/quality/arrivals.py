@@ -1,11 +1,12 @@
-"""Whether, and when, each site delivered a day's three feeds."""
+"""Whether, and how late, the feeds arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.functions.clock import DAY, days_between, midnight, seconds
+from waferline.functions.clock import DAY, date_of, days_between, midnight, seconds
 from waferline.functions.numbers import or_false
-from waferline.sources.layout import FEEDS
+from waferline.operators.joins import complete, stack
+from waferline.sources.layout import FEEDS, SENSOR, WAFER
 
 # How long after the end of a day the daily run waits for its sensor feed.
 SENSOR_WAIT_SEC = 1800
@@ -46,3 +47,22 @@ def feed_completeness(deliveries: DataFrame, sensor_wait_sec: int = SENSOR_WAIT_
         ready_at().alias("ready_at"),
         (~or_false(in_time)).alias("sensor_timed_out"),
     )
+
+
+def lateness(readings: DataFrame, logs: DataFrame) -> DataFrame:
+    """How many days after the event each feed's rows arrive, which says how far back to repair.
+
+    Rows are counted per number of days first, so the running share covers few rows.
+    """
+    feeds = [(SENSOR, readings, "reading_time"), (WAFER, logs, "end_time")]
+    delays = [
+        rows.select(F.lit(feed.name), F.datediff("dt", date_of(time))).toDF("feed", "days_late")
+        for feed, rows, time in feeds
+    ]
+    rows, feed = F.sum("row_count"), Window.partitionBy("feed")
+    return (
+        complete(stack(*delays), "days_late")
+        .groupBy("feed", "days_late")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("arrived_share", rows.over(feed.orderBy("days_late")) / rows.over(feed))
+    )

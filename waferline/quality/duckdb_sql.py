@@ -29,6 +29,18 @@ SELECT site_id, dt, arrivals.sensor_at IS NOT NULL AS has_sensor,
 FROM calendar LEFT JOIN arrivals USING (site_id, dt) LEFT JOIN ready_days USING (site_id, dt)
 """
 
+FEED_LATENESS = """
+WITH delays AS (
+    SELECT 'sensor_readings' AS feed, dt - reading_time::DATE AS delay FROM sensor_readings
+    UNION ALL
+    SELECT 'wafer_logs', dt - end_time::DATE FROM wafer_logs
+)
+SELECT DISTINCT feed, delay::INT AS days_late,
+    count(*) OVER (PARTITION BY feed, delay) AS row_count,
+    cume_dist() OVER (PARTITION BY feed ORDER BY delay) AS arrived_share
+FROM delays WHERE delay IS NOT NULL
+"""
+
 VALIDATE_SENSOR_READINGS = f"""
 SELECT *, CASE
     WHEN reading_time IS NULL THEN 'no_time'

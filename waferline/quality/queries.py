@@ -12,6 +12,11 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.feed_completeness(table(spark, data_dir, "feed_files"))
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings and of logs that has arrived a given number of days after the event."""
+    return arrivals.lateness(*tables(spark, data_dir, "sensor_readings", "wafer_logs"))
+
+
 def validate_sensor_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,12 @@
 """The sensor analyses stated plainly in DuckDB SQL, which the tests compare them with."""
 
-from waferline.operators.duckdb_sql import IS_MAIN_SENSOR, PASS, WITH_PASS_READINGS, elapsed
+from waferline.operators.duckdb_sql import (
+    IS_MAIN_SENSOR,
+    PASS,
+    WITH_BLAMED_PASSES,
+    WITH_PASS_READINGS,
+    elapsed,
+)
 
 _WITH_BANDED_READINGS = """
 bands (sensor_name, low, high) AS (
@@ -49,6 +55,27 @@ SELECT equipment_id, sensor_name, date_trunc('week', reading_time)::DATE AS week
 FROM banded GROUP BY equipment_id, sensor_name, week_start, low, high
 """
 
+SENSOR_ALARM_THRESHOLDS = f"""
+WITH {WITH_PASS_READINGS}, {WITH_BLAMED_PASSES}, {_WITH_BANDED_READINGS},
+peaks AS (
+    SELECT {PASS}, sensor_name, is_blamed, max(abs(sensor_value - (low + high) / 2)) AS threshold
+    FROM pass_readings JOIN blamed_passes USING ({PASS}) JOIN bands USING (sensor_name) GROUP BY ALL
+),
+trials AS (
+    SELECT step_id, sensor_name, count(*) FILTER (is_blamed) OVER signal AS blamed_count,
+        count(*) FILTER (NOT is_blamed) OVER signal AS other_count, threshold,
+        1 - count(*) FILTER (is_blamed) OVER quiet / blamed_count AS caught_share,
+        1 - count(*) FILTER (NOT is_blamed) OVER quiet / other_count AS false_alarm_share
+    FROM peaks
+    WINDOW signal AS (PARTITION BY step_id, sensor_name),
+        quiet AS (PARTITION BY step_id, sensor_name ORDER BY threshold)
+)
+FROM trials WHERE blamed_count > 0 AND other_count > 0
+QUALIFY row_number() OVER (
+    PARTITION BY step_id, sensor_name ORDER BY caught_share - false_alarm_share DESC, threshold
+) = 1
+"""
+
 SENSOR_DRIFT_ALARMS = f"""
 WITH {_WITH_BANDED_READINGS},
 levels AS (

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.sensors import clipping, control, drift, excursions, matching, sketches, traces
-from waferline.sources.tables import table, tables
+from waferline.sensors import (
+    clipping,
+    control,
+    drift,
+    excursions,
+    matching,
+    sketches,
+    thresholds,
+    traces,
+)
+from waferline.sources.tables import FEED_TABLES, table, tables
 
 
 def sensor_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +30,11 @@ def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.clipped_limits(table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarm limit per step and sensor that best tells failing passes from the others."""
+    return thresholds.alarm_thresholds(*tables(spark, data_dir, *FEED_TABLES))
+
+
 def sensor_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's smoothed hourly sensor level, and whether it has drifted too far."""
     return drift.drift_alarms(table(spark, data_dir, "sensor_readings"))
