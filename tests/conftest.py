@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import odd_tables
 from tests.building import write_tables
-from waferline.session import build_session
+from waferline.session import build_session, using_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,16 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(using_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from waferline.quality.arrivals import ARRIVAL_TIMES, arrival_times, ready_at
 from waferline.schemas import DATE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import AppendTable, UpsertTable
-from waferline.streaming.job import StreamJob
+from waferline.streaming.job import SMALL_STATE, StreamJob
 
 SITE_DAY = struct(site_id=TEXT, dt=DATE)
 READY_DAYS = struct(*SITE_DAY, **dict.fromkeys(ARRIVAL_TIMES, TIME), ready_at=TIME)
@@ -21,6 +21,7 @@ class FeedReadiness(StreamJob):
     """
 
     inputs = ("feed_files",)
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

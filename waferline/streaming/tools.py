@@ -10,7 +10,7 @@ from waferline.operators.readings import TOOL_SENSOR, usable
 from waferline.schemas import DATE, DOUBLE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import UpsertTable
-from waferline.streaming.job import StreamJob
+from waferline.streaming.job import SMALL_STATE, StreamJob
 from waferline.streaming.summaries import SummaryTable
 
 WINDOW = struct(equipment_id=TEXT, sensor_name=TEXT, window_start=TIME, window_date=DATE)
@@ -50,6 +50,7 @@ class ToolStatus(StreamJob):
     """The latest value of every sensor on every tool, held in Spark's state store."""
 
     dimensions = ("dim_equipment",)
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
