@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.operators.joins import attach
-from waferline.scratch import materialize
+from waferline.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
+    state = LoopState()
+    links = state.store(downward.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.store(_small_star(_large_star(links)))
     return links
 
 

@@ -5,8 +5,6 @@ records which delivery owns each key before anything is stored, so a run that st
 finished by running it again, and later runs respect what earlier ones decided.
 """
 
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,6 +19,7 @@ from waferline.scratch import materialize
 from waferline.sources import files
 from waferline.sources.batched import UpsertTable
 from waferline.sources.layout import Layout, RawZone, is_dimension_file, lake_key
+from waferline.sources.store import Store, atomic_output
 
 KEY = ["site_id", "lake_key"]
 LEDGER = struct(
@@ -45,7 +44,8 @@ def land(deliveries: DataFrame, lake_root: str, layout: Layout = Layout.LAKE) ->
     accepted = routed.join(owners, "delivery_id", "left_semi").select(
         "delivery_id", *KEY, "file_text", is_dimension_file().alias("may_replace")
     )
-    store = partial(_store_files, files.qualified(spark, lake_root))
+    lake_uri = files.qualified(spark, lake_root)
+    store = partial(_store_files, Store.of(spark, lake_uri), lake_uri)
     receipts = materialize(accepted.mapInArrow(store, "delivery_id bigint, is_stored boolean"))
 
     # A receipt is false where a file that no ledger knows was in the way.
@@ -75,9 +75,11 @@ def _claim_keys(routed: DataFrame, ledger: UpsertTable) -> DataFrame:
     return ledger.upsert(claims)
 
 
-def _store_files(lake_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_files(
+    store: Store, lake_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Runs on executors. Spark's own writers can neither name a file nor omit its last newline."""
-    system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", lake_uri))
+    system, root = store.locate(lake_uri)
     for batch in batches:
         held = [_store_file(system, root, delivery) for delivery in batch.to_pylist()]
         yield pa.record_batch(
@@ -86,7 +88,7 @@ def _store_files(lake_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _store_file(system: fs.FileSystem, root: str, delivery: dict) -> bool:
-    """Write under a hidden name and rename, so that a lost task leaves no partial file behind."""
+    """Store the delivery unless another file must keep its place; tell whether it is there now."""
     names = [delivery["site_id"], *delivery["lake_key"].split("/")]
     path = "/".join([root, "sites", *map(_safe_name, names)])
     content = delivery["file_text"].encode()
@@ -96,12 +98,8 @@ def _store_file(system: fs.FileSystem, root: str, delivery: dict) -> bool:
         if is_same or not delivery["may_replace"]:
             return is_same
 
-    folder = path.rpartition("/")[0]
-    system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
+    with atomic_output(system, path) as stream:
         stream.write(content)
-    system.move(draft, path)
     return True
 
 

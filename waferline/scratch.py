@@ -15,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="waferline-"))
     return context.getCheckpointDir()
@@ -51,6 +51,22 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(spark, rows, folder)
 
 
+class LoopState:
+    """`materialize` for iterations: storing a new state releases the copy of the one before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, "state")
+        copy = _copy(spark, rows, folder)
+        if self._folder:
+            files.discard_temporary(spark, self._folder)
+        self._folder = folder
+        return copy
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

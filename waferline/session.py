@@ -31,6 +31,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle.
+
+    Adaptive execution merges partitions that hold few bytes. Giving this number to `repartition`
+    prevents that, as is needed where small rows stand for much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the `with` block."""

@@ -51,6 +51,15 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def claim_folder(spark: SparkSession, uri: str) -> str:
+    """Make a folder for new output and return its qualified URI. One with content is refused."""
+    system, path = _locate(spark, uri)
+    if system.exists(path) and system.listStatusIterator(path).hasNext():
+        raise FileExistsError(f"{uri} is not empty")
+    system.mkdirs(path)
+    return qualified(spark, uri)
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move finished output to a place where nothing exists yet."""
     system, source_path = _locate(spark, source)
@@ -73,9 +82,14 @@ def make_temporary(spark: SparkSession, parent: str, label: str) -> str:
 def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Make a uniquely named folder in `parent` that lasts for the `with` block."""
     folder = make_temporary(spark, parent, label)
-    system, path = _locate(spark, folder)
     try:
         yield folder
     finally:
+        discard_temporary(spark, folder)
+
+
+def discard_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `make_temporary` made in this application; any other is left alone."""
+    system, path = _locate(spark, folder)
+    if system.cancelDeleteOnExit(path):
         system.delete(path, True)
-        system.cancelDeleteOnExit(path)
