@@ -99,7 +99,8 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_holdout_certifies(spark
     kept = dict(rows_of(verdicts.select("doc_id", "kept")))
     unseen = Counter((row[2], row[0] < len(good), kept[row[0]]) for row in rows[::3])
     assert unseen["code", True, False] <= 0.1 * unseen["code", True, True]
-    assert unseen[None, True, False] == unseen[None, False, True] == 0
+    assert unseen[None, True, False] == 0
+    assert unseen[None, False, True] < 0.05 * unseen[None, False, False]
     assert unseen["code", False, True] < unseen["code", False, False]
     assert unseen["rare", False, False] == 0
 

@@ -6,7 +6,6 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waferline.llm.chat_template import parse, unescape
