@@ -120,22 +120,88 @@ def test_a_rerun_replaces_only_its_own_day(spark, raw, processed, corrected, exp
     assert {file: file.stat().st_mtime_ns for file in other_day.iterdir()} == before
 
 
-@pytest.mark.parametrize(
-    ("feed", "text"),
-    [
-        (SENSOR, SENSOR_HEADER + "2025-03-09T02:01:00,T1,W1,Unused_Sensor,ERR\n"),
-        (SENSOR, SENSOR_HEADER + "2025-03-09T02:01:00,T1\n"),
-        (YIELD, YIELD_HEADER + "W1,B1,90,None,retry\n"),
-        (YIELD, "export not finished"),
-        (WAFER, json.dumps([LOG], indent=2)[:-9]),
-        (WAFER, json.dumps(LOG | {"end_time": "still running"})),
-    ],
-    ids=["unused value", "short record", "long record", "junk", "cut-off array", "unused time"],
-)
-def test_malformed_input_fails_the_run(spark, raw, processed, feed, text):
+LINE = json.dumps(LOG)
+MALFORMED = {
+    "unused value": (SENSOR, SENSOR_HEADER + "2025-03-09T02:01:00,T1,W1,Unused_Sensor,ERR\n"),
+    "suffixed number": (SENSOR, SENSOR_HEADER + "2025-03-09T02:01:00,T1,W1,Pressure_Torr,50f\n"),
+    "short record": (SENSOR, SENSOR_HEADER + "2025-03-09T02:01:00,T1\n"),
+    "long record": (YIELD, YIELD_HEADER + "W1,B1,90,None,retry\n"),
+    "unclosed quote": (YIELD, YIELD_HEADER + 'W1,B1,90,"open\nW2,B1,91,None\nW3,B1,92,None\n'),
+    "two unclosed quotes": (YIELD, YIELD_HEADER + 'W1,B1,90,"open\nW2,B1,91,"open too\n'),
+    "junk": (YIELD, "export not finished"),
+    "cut-off array": (WAFER, json.dumps([LOG], indent=2)[:-9]),
+    "junk after an array": (WAFER, f"[{LINE}]\n[{LINE}] junk"),
+    "array among lines": (WAFER, f"{LINE}\n[{LINE}]"),
+    "two logs on a line": (WAFER, LINE + LINE),
+    "unused time": (WAFER, json.dumps(LOG | {"end_time": "still running"})),
+}
+
+
+def stored_files(root: str) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in Path(root).rglob("*.parquet")}
+
+
+def test_a_backfill_refuses_each_flawed_day_and_replaces_the_others(spark, raw, processed):
+    days = [day(offset) for offset in range(len(MALFORMED) + 2)]
+    sound = {feed: Path(raw.feed_path(feed, day())).read_text() for feed in FEEDS}
+    for each in days:
+        for feed, text in sound.items():
+            put(raw.feed_path(feed, each), text)
+    daily_etl.run(spark, days, raw, processed)
+    before = stored_files(processed)
+
+    put(raw.feed_path(YIELD, days[0]), YIELD_HEADER + "W1,B1,70,None")
+    put(raw.feed_path(SENSOR, days[1]), "")
+    expected = [(days[0], "replaced", None), (days[1], "incomplete", SENSOR.name)]
+    for each, (feed, text) in zip(days[2:], MALFORMED.values(), strict=True):
+        put(raw.feed_path(feed, each), text)
+        expected.append((each, "rejected", feed.name))
+    assert_rows(daily_etl.backfill(spark, days, raw, processed).drop("problem"), expected)
+
+    changed = before.items() ^ stored_files(processed).items()
+    assert {file.parent.name for file, _ in changed} == {f"dt={days[0]}"}
+    assert yields_in(daily_etl.read_fact(spark, processed, YIELD_FACT))[0] == (days[0], 70)
+
+
+@pytest.mark.parametrize("flaw", ["suffixed number", "unclosed quote", "two logs on a line"])
+def test_malformed_input_fails_the_run_before_any_write(spark, raw, processed, flaw):
+    feed, text = MALFORMED[flaw]
     put(raw.feed_path(feed, day(1)), text)
-    with pytest.raises(Exception, match="MALFORMED_RECORD|lacks wafer_id"):
+    with pytest.raises(feeds.MalformedFeed, match=feed.file_name(day(1))):
         daily_etl.run(spark, DAYS, raw, processed)
+    assert not stored_files(processed)
+
+
+def test_a_missing_sensor_feed_costs_no_stored_statistics(spark, raw, processed):
+    daily_etl.run(spark, DAYS, raw, processed)
+    before = stored_files(processed)
+    put(raw.feed_path(SENSOR, day(1)), "")
+    with pytest.raises(feeds.MissingFeed, match=SENSOR.file_name(day(1))):
+        daily_etl.run(spark, DAYS, raw, processed)
+    options = ["--raw-root", raw.root, "--processed-root", processed, "--dates", str(day(1))]
+    assert cli.main(["daily-etl", *options]) == cli.FEEDS_MISSING
+    assert stored_files(processed) == before
+
+
+def test_each_part_is_read_by_its_own_header_however_long(spark, tmp_path):
+    zone = RawZone(str(tmp_path))
+    folder = zone.feed_path(YIELD, day())
+    put(f"{folder}/part-0", YIELD_HEADER + "W1,B1,90,None\n")
+    header = f"\ufeff{'x' * 5000},BATCH_ID,wafer_id,failure_reason_code,final_yield_percentage"
+    put(f"{folder}/part-1", header + '\r\n,B2,W2,12" wafer,NaN\r\n')
+    expected = [("W1", "B1", 90.0, "None", day()), ("W2", "B2", NAN, '12" wafer', day())]
+    assert_rows(feeds.read_feed(spark, zone, YIELD, [day()]), expected)
+
+
+def test_a_file_is_split_among_tasks_even_if_its_records_span_lines(spark, raw, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    names = [f'"{number}"' + "\r\n\n,x" * (number % 40) for number in range(200)]
+    records = [',T1,W1,"{}",1\r\n'.format(name.replace('"', '""')) for name in names]
+    put(raw.feed_path(SENSOR, day(0)), SENSOR_HEADER + "".join(records))
+    put(raw.feed_path(SENSOR, day(1)), SENSOR_HEADER + ",T1,W1,Plain,1\n" * 1000)
+    spanning = feeds.read_feed(spark, raw, SENSOR, [day(0)])
+    assert_rows(spanning.select("sensor_name"), zip(names, strict=True))
+    assert len(feeds.read_feed(spark, raw, SENSOR, [day(1)]).inputFiles()) > 5
 
 
 def test_the_daily_run_loads_a_day_once_it_is_complete(raw, processed, warehouse):
@@ -166,6 +232,58 @@ def test_a_new_sensor_is_loaded_once_the_warehouse_has_its_column(spark, raw, pr
     assert warehouse.table(PROCESS_FACT).first().CHUCK_TEMP_C_MAX == 60
 
 
+def test_a_new_table_gets_the_columns_of_the_run(spark, raw, processed, tmp_path, caplog):
+    put(raw.feed_path(SENSOR, day()), SENSOR_HEADER + "2025-03-09T02:01:00,T1,W1,Chuck_Temp_C,60")
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"))
+    loading.process_and_load([day()], raw, processed, warehouse, sensors=["Chuck_Temp_C"])
+    assert warehouse.table(PROCESS_FACT).first().Chuck_Temp_C_avg == 60
+    assert "Leaving out" not in caplog.text
+
+    loading.load_facts(processed, Warehouse.at(spark, str(tmp_path / "other")), [day()])
+    assert "Leaving out the columns Chuck_Temp_C_avg" in caplog.text
+
+
+def test_discovered_sensors_widen_the_stored_fact(spark, raw, processed, tmp_path):
+    records = [f"2025-03-09T02:01:00,T1,W1,{name}\n" for name in ("Pad.µm,1", "PAD.µm,3", ",9")]
+    put(raw.feed_path(SENSOR, day(1)), SENSOR_HEADER + "".join(records))
+    for number, each in enumerate([day(0), day(1), day(0)]):
+        warehouse = Warehouse(spark, f"widened_{number}", str(tmp_path / "warehouse"))
+        loading.load_all_sensors([each], raw, processed, warehouse)
+    assert_rows(
+        loading.profile_sensors(warehouse.table(PROCESS_FACT)),
+        [
+            (day(0), "pressure_torr", 1, 1, 50.0, 50.0, None),
+            (day(1), "pressure_torr", 1, 0, None, None, None),
+            (day(0), "pad.µm", 1, 0, None, None, None),
+            (day(1), "pad.µm", 1, 1, 2.0, 3.0, 2**0.5),
+        ],
+    )
+
+
+def test_other_types_are_cast_and_an_unreadable_day_is_kept(spark, processed, tmp_path):
+    days = [day(offset) for offset in range(4)]
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"))
+    loaded = frame(spark, "yield_results", *[result(90.0, on=offset) for offset in range(4)])
+    warehouse.replace_days(YIELD_FACT, loaded, days)
+
+    folders = [Path(processed, YIELD_FACT, f"dt={each}") for each in days]
+    for folder, text in zip(folders, ["junk", "junk", "", ""], strict=True):
+        put(folder / "broken.parquet", text)
+    for name, values in {"whole": [70], "fraction": [70.5]}.items():
+        pq.write_table(pa.table({"final_yield_percentage": values}), folders[0] / f"{name}.parquet")
+    pq.write_table(pa.table({"wafer_id": pa.array([], pa.string())}), folders[3] / "none.parquet")
+
+    assert loading.load_facts(processed, warehouse, days)[YIELD_FACT] == days[1:3]
+    expected = [(days[0], 70), (days[0], 70.5), (days[1], 90), (days[2], 90)]
+    assert yields_in(warehouse.table(YIELD_FACT)) == expected
+
+
+def test_a_written_dimension_with_a_line_break_is_read_back(spark, tmp_path):
+    zone, tools = RawZone(str(tmp_path)), [("T1", "Etcher", 'Mark\r\n"II",\n', day())]
+    feeds.write_csv(frame(spark, "dim_equipment", *tools), zone.dimension_path("dim_equipment"))
+    assert_rows(loading.read_dimension(spark, zone, "dim_equipment"), tools)
+
+
 @pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
 def test_rows_that_a_repeated_task_inserted_twice_are_staged_again(spark, warehouse, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [2]
@@ -233,7 +351,7 @@ def test_a_file_damaged_half_way_is_skipped_whole(spark, tmp_path):
         file.seek(pq.read_metadata(damaged).row_group(1).column(0).dictionary_page_offset)
         file.write(b"\xff" * 20)
 
-    rows = facts.read_intact_files(spark, str(tmp_path), FACTS[YIELD_FACT])
+    rows = facts.read_intact_files(spark, str(tmp_path), FACTS[YIELD_FACT]).rows
     assert_rows(rows, [("W1", None, None, None, day())])
 
 

@@ -7,9 +7,11 @@ import pytest
 from tests.building import day, delivery, frame, write_tables
 from tests.comparison import assert_rows, rows_of
 from waferline.plans import deliveries, landing
+from waferline.schemas import PROCESS_FACT, YIELD_FACT
 from waferline.sources import feeds, queries
 from waferline.sources.delivered_json import parse_log_files
-from waferline.sources.layout import YIELD, Layout
+from waferline.sources.layout import FEEDS, YIELD, Layout
+from waferline.sources.store import Store
 from waferline.sources.warehouse import Warehouse
 
 RESULTS = YIELD.file_name(day())
@@ -111,6 +113,10 @@ def test_any_flaw_makes_a_log_file_bad(spark):
         "null": None,
         "{'wafer_id': 'W1'}": None,
         '{"process_flow": "none"}': None,
+        '{"wafer_id": "[1,2]", "batch_id": 7, "process_flow": [{"step_name": "{}"}]}': 1,
+        '{"wafer_id": {"a": 1}}': None,
+        '[{"batch_id": [1, 2], "process_flow": []}]': None,
+        '{"process_flow": [null, {"equipment_id": {}}]}': None,
         '{"start_time": "2025-03-09"}': None,
         '{}\n{"process_flow": [{"step_id": 5000000000}]}': None,
     }
@@ -131,3 +137,33 @@ def test_loading_some_sites_dimensions_keeps_other_sites_and_newer_files(spark,
     offer((5, "newer", 9), (6, "older", 1), (4, "again", 5))
     loaded = warehouse.table("dim_equipment").select("site_id", "equipment_id")
     assert_rows(loaded, [("kept", "T1"), ("newer", "T5"), ("older", "T3"), ("again", "T4")])
+
+
+def test_a_late_site_leaves_the_other_sites_of_its_day_intact(spark, tmp_path):
+    def load(number: int, site: str, results: str, logs: str = '{"process_flow": [{}]}') -> list:
+        texts = "header", f"wafer_id\n{results}", logs
+        rows = [
+            delivery(at, feed.file_name(day()), text, site=site)
+            for at, (feed, text) in enumerate(zip(FEEDS, texts, strict=True))
+        ]
+        warehouse = Warehouse(spark, f"sites_{number}", str(tmp_path))
+        deliveries.load_site_facts(frame(spark, "feed_files", *rows), warehouse)
+        facts = map(warehouse.table, (YIELD_FACT, PROCESS_FACT))
+        return [sorted(row.site_id for row in fact.collect()) for fact in facts]
+
+    load(1, "A", "W1")
+    assert load(2, "B/'", "W2\nW3") == [["A", "B/'", "B/'"], ["A", "B/'"]]
+    assert load(3, "A", "W1", logs="junk") == [["A", "B/'", "B/'"], ["A", "B/'"]]
+    assert load(4, "B/'", "W2", logs="[]") == [["A", "B/'"], ["A"]]
+
+
+def test_tasks_reach_a_bucket_with_the_settings_of_the_session(spark):
+    """The endpoint and the credentials are made up."""
+    session = spark.newSession()
+    made_up = {"access.key": "general", "bucket.lake.access.key": "own", "secret.key": "hush"}
+    for key, value in {**made_up, "endpoint": "s3.example", "endpoint.region": "moon-1"}.items():
+        session.conf.set(f"fs.s3a.{key}", value)
+    store = Store.of(session, "s3a://lake/raw")
+    expected = {"access_key": "own", "secret_key": "hush", "endpoint_override": "s3.example"}
+    assert store.s3_options == expected | {"region": "moon-1"}
+    assert "hush" not in repr(store)

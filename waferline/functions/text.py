@@ -20,17 +20,22 @@ _SPELLINGS = {
     INT: r"[+-]?\d+",
     BIGINT: r"[+-]?\d+",
 }
+_NON_FINITE = r"(?i:nan|[+-]?inf(inity)?)"
 
 # A quoted, bare or empty CSV field. Possessive quantifiers keep long fields off the regex stack.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 
 
-def parse(text: ColumnOrName, kind: DataType) -> Column:
-    """The text as a value of `kind`, or null if it is misspelled, impossible or out of range."""
+def parse(text: ColumnOrName, kind: DataType, non_finite: bool = False) -> Column:
+    """The text as a value of `kind`, or null if it is misspelled, impossible or out of range.
+
+    With `non_finite`, a double may also be NaN or infinite.
+    """
     text = column(text)
     if kind == TEXT:
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+    spelling = _SPELLINGS[kind] + (f"|{_NON_FINITE}" if non_finite and kind == DOUBLE else "")
+    return F.when(text.rlike(rf"\A(?:{spelling})\z"), text.try_cast(kind))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -48,13 +53,16 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.split(F.replace(column(text), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether the text is a whole CSV record, in which every quoted field is closed."""
+    return line.rlike(rf"\A(?>{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+
+
 def split_csv(line: Column) -> Column:
     """The unquoted fields of one CSV line, however many; null if its quoting is broken."""
-    marked = F.concat(F.lit(","), line)
-    fields = F.regexp_extract_all(marked, F.lit(f",({_CSV_FIELD})"))
-    well_quoted = marked.rlike(rf"\A(?:,(?:{_CSV_FIELD}))*+\z")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_quoted, F.transform(fields, _unquote)
+        is_well_quoted(line), F.transform(fields, _unquote)
     )
 
 

@@ -6,7 +6,7 @@ makes a backfill of many days equal to the union of its single-day runs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.fab import MAIN_SENSORS
@@ -32,30 +32,40 @@ def label_readings(
 def step_statistics(
     readings: DataFrame, steps: DataFrame, scope: Sequence[str] = DAILY
 ) -> DataFrame:
-    """Count, mean, extremes and sample deviation of the finite values per step and sensor.
+    """Count, mean, extremes and sample deviation of the finite values per step and sensor."""
+    figures = _statistics(F.col("sensor_value"))
+    return (
+        _weighted_matches(readings, steps, scope)
+        .groupBy(*scope, *STEP_KEY, "sensor_name")
+        .agg(
+            moments.weighted_count("sensor_value", "copies").alias("value_count"),
+            *[figure.alias(f"{name}_value") for name, figure in figures.items()],
+        )
+    )
 
-    Every pair of a reading and a step counts. Copies of a step are collapsed into a weight before
-    the join, so a log that was sent a million times does not multiply its readings.
+
+def _weighted_matches(readings: DataFrame, steps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every pair of a reading and a step, its value being null unless it is finite.
+
+    Copies of a step are collapsed into a weight before the join, so a log that was sent a million
+    times does not multiply its readings.
     """
     windows = steps.groupBy(*scope, *STEP_KEY, "start_time", "end_time").agg(
         F.count("*").alias("copies")
     )
     values = readings.withColumn("sensor_value", finite("sensor_value"))
-    count = moments.weighted_count("sensor_value", "copies")
-    squares = moments.weighted_comoment("sensor_value", "sensor_value", "copies")
-    lowest, highest = F.min("sensor_value"), F.max("sensor_value")
-    stddev = moments.zero_if_constant(moments.sample_stddev(squares, count), lowest, highest)
-    return (
-        label_readings(values, windows, scope)
-        .groupBy(*scope, *STEP_KEY, "sensor_name")
-        .agg(
-            count.alias("value_count"),
-            moments.weighted_mean("sensor_value", "copies").alias("avg_value"),
-            lowest.alias("min_value"),
-            highest.alias("max_value"),
-            stddev.alias("stddev_value"),
-        )
-    )
+    return label_readings(values, windows, scope)
+
+
+def _statistics(value: Column) -> dict[str, Column]:
+    squares = moments.weighted_comoment(value, value, "copies")
+    spread = moments.sample_stddev(squares, moments.weighted_count(value, "copies"))
+    return {
+        "avg": moments.weighted_mean(value, "copies"),
+        "min": F.min(value),
+        "max": F.max(value),
+        "stddev": moments.zero_if_constant(spread, F.min(value), F.max(value)),
+    }
 
 
 def pivot_statistics(
@@ -73,34 +83,59 @@ def pivot_statistics(
     return stats.groupBy(*keys).pivot("sensor_name", list(sensors)).agg(*cells).toDF(*keys, *names)
 
 
-def pivot_all_sensors(readings: DataFrame, steps: DataFrame) -> DataFrame:
+def pivot_all_sensors(
+    readings: DataFrame, steps: DataFrame, scope: Sequence[str] = DAILY
+) -> DataFrame:
     """The wide table of whichever sensors have values, named in lower case as a warehouse would."""
     usable = complete(readings, "sensor_name").where(is_finite("sensor_value"))
     folded = usable.withColumn("sensor_name", F.lower("sensor_name"))
-    stats = materialize(step_statistics(folded, steps))
+    stats = materialize(step_statistics(folded, steps, scope))
     most = int(readings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     sensors = sorted(row[0] for row in stats.select("sensor_name").distinct().take(most + 1))
     if len(sensors) > most:
         raise ValueError(f"More than {most} sensors; raise spark.sql.pivotMaxValues to pivot them")
-    return pivot_statistics(stats, sensors)
+    return pivot_statistics(stats, sensors, scope=scope)
 
 
 def process_measurements(
     readings: DataFrame,
     steps: DataFrame,
-    sensors: Sequence[str] = MAIN_SENSORS,
+    sensors: Sequence[str] | None = MAIN_SENSORS,
     scope: Sequence[str] = DAILY,
+    step_name: str | None = None,
 ) -> DataFrame:
     """One row per input step with its sensors' statistics, which are null without readings.
 
     Runs of the same step on the same tool pool their readings and so share their statistics.
+    Without `sensors`, the columns are those of `pivot_all_sensors`. With a `step_name`, only its
+    rows are made, and only the steps that pool with them are matched with readings.
     """
-    wanted = readings.where(F.col("sensor_name").isin(*sensors))
-    stats = step_statistics(wanted, complete(steps, "step_id"), scope)
-    described = steps.select(
+    keys, reported = [*scope, *STEP_KEY], steps
+    if step_name is not None:
+        reported = steps.where(F.col("step_name") == step_name)
+        steps = attach(steps, reported.select(*keys).distinct(), keys, "left_semi")
+    if sensors is None:
+        # A table that ignores case cannot tell the Greek letter mu from the micro sign either.
+        name = F.replace(F.lower("sensor_name"), F.lit("\u03bc"), F.lit("\u00b5"))
+        wide = pivot_all_sensors(readings.withColumn("sensor_name", name), steps, scope)
+    else:
+        wide = _pivot_named_sensors(readings, steps, sensors, scope)
+    described = reported.select(
         "wafer_id", "step_id", "step_name", "equipment_id", "duration_sec", *scope
     )
-    return attach(described, pivot_statistics(stats, sensors, scope=scope), [*scope, *STEP_KEY])
+    return attach(described, complete(wide, "step_id"), keys)
+
+
+def _pivot_named_sensors(
+    readings: DataFrame, steps: DataFrame, sensors: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
+    """Knowing the sensors beforehand, one aggregation can build the wide row."""
+    name, keys, cells = F.col("sensor_name"), [*scope, *STEP_KEY], []
+    for sensor in sensors:
+        figures = _statistics(F.when(name == sensor, F.col("sensor_value")))
+        cells += [figures[figure].alias(f"{sensor}_{figure}") for figure in FACT_STATISTICS]
+    matches = _weighted_matches(readings.where(name.isin(*sensors)), steps, scope)
+    return matches.groupBy(*keys).agg(*cells) if cells else matches.select(*keys)
 
 
 def profile_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

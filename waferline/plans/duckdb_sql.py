@@ -46,33 +46,21 @@ QUALIFY rank() OVER (
 ) = 1
 """
 
-DELIVERIES_TO_WAREHOUSE = f"""
-WITH {WITH_CSV_LINES}, {WITH_SENSOR_RECORDS}, {WITH_YIELD_RECORDS}, {WITH_LOG_RECORDS},
-accepted AS (
-    SELECT delivery_id, site_id, dt FROM feed_files
-    WHERE file_name IN (
-        strftime(dt, 'sensor_readings_%Y%m%d.csv'), strftime(dt, 'yield_results_%Y%m%d.csv'),
-        strftime(dt, 'wafer_logs_%Y%m%d.json')
-    )
-    QUALIFY file_text <> '' AND row_number() OVER (
-        PARTITION BY site_id, dt, file_name ORDER BY delivered_at, delivery_id
-    ) = 1
-),
+IS_DAILY_FEED = """file_name IN (
+    strftime(dt, 'sensor_readings_%Y%m%d.csv'), strftime(dt, 'yield_results_%Y%m%d.csv'),
+    strftime(dt, 'wafer_logs_%Y%m%d.json')
+)"""
+
+WITH_FLAWED_DELIVERIES = f"""
+{WITH_CSV_LINES}, {WITH_SENSOR_RECORDS}, {WITH_YIELD_RECORDS}, {WITH_LOG_RECORDS},
 flawed AS (
     SELECT delivery_id FROM sensor_records WHERE is_bad
     UNION SELECT delivery_id FROM yield_records WHERE is_bad
     UNION SELECT delivery_id FROM log_records WHERE is_bad
-),
-statuses AS (
-    SELECT site_id, dt, CASE
-        WHEN count(delivery_id) < 3 THEN 'incomplete'
-        WHEN bool_or(delivery_id IN (FROM flawed)) THEN 'rejected'
-        ELSE 'loaded'
-    END AS status
-    FROM (SELECT DISTINCT site_id, dt FROM feed_files) LEFT JOIN accepted USING (site_id, dt)
-    GROUP BY site_id, dt
-),
-loaded AS (FROM accepted JOIN statuses USING (site_id, dt) WHERE status = 'loaded'),
+)"""
+
+# The figures of each site and day, given the deliveries that are `loaded`.
+WITH_SITE_FACTS = """
 steps AS (FROM log_records JOIN loaded USING (delivery_id) WHERE flow_position IS NOT NULL),
 readings AS (FROM sensor_records JOIN loaded USING (delivery_id, dt)),
 pressures AS (
@@ -91,7 +79,28 @@ yields AS (
     SELECT site_id, dt, count(*) AS yield_rows,
         avg(final_yield_percentage) FILTER (isfinite(final_yield_percentage)) AS avg_yield
     FROM yield_records JOIN loaded USING (delivery_id, dt) GROUP BY ALL
-)
+)"""
+
+DELIVERIES_TO_WAREHOUSE = f"""
+WITH {WITH_FLAWED_DELIVERIES},
+accepted AS (
+    SELECT delivery_id, site_id, dt FROM feed_files
+    WHERE {IS_DAILY_FEED}
+    QUALIFY file_text <> '' AND row_number() OVER (
+        PARTITION BY site_id, dt, file_name ORDER BY delivered_at, delivery_id
+    ) = 1
+),
+statuses AS (
+    SELECT site_id, dt, CASE
+        WHEN count(delivery_id) < 3 THEN 'incomplete'
+        WHEN bool_or(delivery_id IN (FROM flawed)) THEN 'rejected'
+        ELSE 'loaded'
+    END AS status
+    FROM (SELECT DISTINCT site_id, dt FROM feed_files) LEFT JOIN accepted USING (site_id, dt)
+    GROUP BY site_id, dt
+),
+loaded AS (FROM accepted JOIN statuses USING (site_id, dt) WHERE status = 'loaded'),
+{WITH_SITE_FACTS}
 SELECT site_id, dt, status, coalesce(yield_rows, 0) AS yield_rows,
     coalesce(measurement_rows, 0) AS measurement_rows, avg_yield, etch_pressure
 FROM statuses LEFT JOIN yields USING (site_id, dt) LEFT JOIN measurements USING (site_id, dt)

@@ -1,5 +1,7 @@
 """The declared schema of every table. No timestamp carries a time zone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -60,18 +62,23 @@ DIMENSIONS = {"dim_equipment": DIM_EQUIPMENT, "dim_process_steps": DIM_PROCESS_S
 YIELD_FACT = "fact_wafer_yield"
 PROCESS_FACT = "fact_process_measurements"
 FACT_STATISTICS = ("avg", "max", "stddev")
-FACTS = {
-    YIELD_FACT: YIELD_RESULTS,
-    PROCESS_FACT: struct(
-        wafer_id=TEXT,
-        step_id=INT,
-        step_name=TEXT,
-        equipment_id=TEXT,
-        duration_sec=INT,
-        dt=DATE,
-        **{f"{sensor}_{name}": DOUBLE for sensor in MAIN_SENSORS for name in FACT_STATISTICS},
-    ),
-}
+
+
+def fact_schemas(sensors: Iterable[str]) -> dict[str, StructType]:
+    """Both facts, the process fact having a column for each statistic of each sensor."""
+    step = struct(
+        wafer_id=TEXT, step_id=INT, step_name=TEXT, equipment_id=TEXT, duration_sec=INT, dt=DATE
+    )
+    statistics = {f"{sensor}_{name}": DOUBLE for sensor in sensors for name in FACT_STATISTICS}
+    return {YIELD_FACT: YIELD_RESULTS, PROCESS_FACT: struct(*step, **statistics)}
+
+
+def sensors_of(columns: Iterable[str]) -> list[str]:
+    """The sensors of a process fact with these columns."""
+    return [name.removesuffix("_avg") for name in columns if name.endswith("_avg")]
+
+
+FACTS = fact_schemas(MAIN_SENSORS)
 
 EQUIPMENT_UPDATES = struct(
     update_id=BIGINT, changed_at=TIME, model_name=TEXT, tool_type=TEXT, equipment_id=TEXT

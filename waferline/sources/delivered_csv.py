@@ -22,8 +22,7 @@ def records_by_position(files: DataFrame, schema: StructType) -> DataFrame:
     The result has the files' other columns, `line_no`, `line`, the typed fields and `is_bad`.
     A record is bad if it has the wrong number of fields or one that cannot be read as its type.
     """
-    positions = [F.lit(index) for index in range(len(schema))]
-    return _records(files, schema, positions, F.lit(len(schema)))
+    return typed_records(_body_lines(in_declared_order(files, schema)), schema)
 
 
 def records_by_header(files: DataFrame, schema: StructType) -> DataFrame:
@@ -33,37 +32,49 @@ def records_by_header(files: DataFrame, schema: StructType) -> DataFrame:
     with none of the expected names, every record is bad.
     """
     first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
+    return typed_records(_body_lines(in_header_order(files, first_line, schema)), schema)
+
+
+def in_declared_order(files: DataFrame, schema: StructType) -> DataFrame:
+    """Add `_positions` and `_width` for files whose fields come in the order of `schema`."""
+    positions = F.lit(list(range(len(schema))))
+    return files.withColumns({"_positions": positions, "_width": F.lit(len(schema))})
+
+
+def in_header_order(files: DataFrame, header_line: Column, schema: StructType) -> DataFrame:
+    """Add `_positions`, where each file has the fields of `schema`, and its records' `_width`."""
     header = F.col("_header")
     found = [F.nullif(F.array_position(header, name.lower()), F.lit(0)) for name in schema.names]
-    described = files.withColumn("_header", split_csv(F.lower(first_line))).select(
+    return files.withColumn("_header", split_csv(F.lower(header_line))).select(
         *files.columns,
         F.array(*[(position - 1).cast("int") for position in found]).alias("_positions"),
         F.when(F.coalesce(*found).isNotNull(), F.array_size(header)).alias("_width"),
     )
-    positions = [F.col("_positions")[index] for index in range(len(schema))]
-    return _records(described, schema, positions, F.col("_width")).drop("_positions", "_width")
 
 
-def _records(
-    files: DataFrame, schema: StructType, positions: list[Column], width: Column
-) -> DataFrame:
-    file_columns = [name for name in files.columns if name != "file_text"]
-    lines = files.select(*file_columns, F.posexplode(split_lines("file_text")).alias("_at", "line"))
-    body = lines.where((F.col("_at") > 0) & (F.col("line") != ""))
+def typed_records(lines: DataFrame, schema: StructType, non_finite: bool = False) -> DataFrame:
+    """Replace `_positions` and `_width` by the typed fields of each `line`, and `is_bad`."""
     # As the output of a generator the fields are split once. Spark would copy a plain expression
     # into every filter that it pushes down.
-    split = body.withColumn("_fields", F.explode(F.array(split_csv(F.col("line")))))
+    split = lines.withColumn("_fields", F.explode(F.array(split_csv(F.col("line")))))
 
-    values, checks = [], [F.array_size("_fields") == width]
-    for field, position in zip(schema, positions, strict=True):
-        text = F.nullif(F.get("_fields", position), F.lit(""))
-        value = parse(text, field.dataType)
+    values, checks = [], [F.array_size("_fields") == F.col("_width")]
+    for index, field in enumerate(schema):
+        text = F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit(""))
+        value = parse(text, field.dataType, non_finite)
         values.append(value.alias(field.name))
         if field.dataType != TEXT:
             checks.append(text.isNull() | value.isNotNull())
     is_bad = ~or_false(all_of(*checks))
-    line_no = (F.col("_at") + 1).alias("line_no")
-    return split.select(*file_columns, line_no, "line", *values, is_bad.alias("is_bad"))
+    carried = lines.drop("_positions", "_width").columns
+    return split.select(*carried, *values, is_bad.alias("is_bad"))
+
+
+def _body_lines(files: DataFrame) -> DataFrame:
+    file_columns = files.drop("file_text").columns
+    lines = files.select(*file_columns, F.posexplode(split_lines("file_text")).alias("_at", "line"))
+    body = lines.where((F.col("_at") > 0) & (F.col("line") != ""))
+    return body.select(*file_columns, (F.col("_at") + 1).alias("line_no"), "line")
 
 
 def count_records(records: DataFrame, *file_key: str) -> DataFrame:

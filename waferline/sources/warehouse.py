@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from waferline.functions.naming import quoted
 from waferline.operators.joins import align_columns
+from waferline.schemas import struct
 from waferline.sources import files
 from waferline.sources.facts import overwrite_days
-from waferline.sources.tables import empty_table
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -42,30 +42,46 @@ class Warehouse:
         rows = self.spark.table(self._full_name(name))
         return rows if days is None else rows.where(F.col("dt").isin(*days))
 
-    def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
+    def create(self, name: str, schema: StructType, *partitions: str) -> None:
         """Create the table unless it exists."""
         if not self._find(name):
             files.make_folder(self.spark, f"{self.location}/{name}")
-            self._register(name, schema, partition)
+            self._register(name, schema, partitions)
 
-    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+    def widen(self, name: str, schema: StructType) -> None:
+        """Add the columns of `schema` that the table lacks. They are null in its stored rows."""
+        present = {column.lower() for column in self.table(name).columns}
+        if added := [field for field in schema if field.name.lower() not in present]:
+            columns = struct(*added).toDDL()
+            self.spark.sql(f"ALTER TABLE {self._full_name(name)} ADD COLUMNS ({columns})")
+
+    def replace(self, name: str, rows: DataFrame, *partitions: str) -> None:
         """Replace the whole table or, in a partitioned one, the partitions that get rows."""
-        self.create(name, rows.schema, partition)
-        if partition:
-            self._require_partition_overwrite(name, partition)
+        self.create(name, rows.schema, *partitions)
+        if partitions:
+            self._require_partition_overwrite(name, ", ".join(partitions))
         fitted = align_columns(rows, self.table(name).schema)
         fitted.write.insertInto(self._full_name(name), overwrite=True)
 
     def replace_days(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
         """Make the given days of a fact hold exactly their rows, leaving other days intact."""
-        emptied = overwrite_days(rows, days, lambda own: self.replace(name, own, "dt"))
-        full_name = self._full_name(name)
-        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {full_name}").collect()}
-        for day in sorted(day for day in emptied if f"dt={day}" in stored):
-            self.spark.sql(
-                f"INSERT OVERWRITE {full_name} PARTITION (dt = '{day}') SELECT * FROM {{nothing}}",
-                nothing=empty_table(self.spark, self.table(name).drop("dt").schema),
-            )
+        for day in overwrite_days(rows, days, lambda own: self.replace(name, own, "dt")):
+            self._clear(name, {"dt": day})
+
+    def replace_partitions(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Make the partitions that `keys` lists hold exactly `rows`, which is read twice."""
+        self.replace(name, rows.hint("rebalance", *keys.columns), *keys.columns)
+        for emptied in keys.join(rows, keys.columns, "left_anti").toLocalIterator():
+            self._clear(name, emptied.asDict())
+
+    def _clear(self, name: str, key: Mapping[str, object]) -> None:
+        """Empty a partition, if it exists. An overwrite only reaches those that get rows."""
+        conditions = ", ".join(f"{column} = ?" for column in key)
+        partition = f"{self._full_name(name)} PARTITION ({conditions})"
+        values = [str(value) for value in key.values()]
+        if self.spark.sql(f"SHOW PARTITIONS {partition}", values).collect():
+            nulls = ", ".join(["NULL"] * (len(self.table(name).columns) - len(key)))
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {nulls} WHERE false", values)
 
     def _require_partition_overwrite(self, name: str, partition: str) -> None:
         """A table that was created elsewhere might be emptied altogether by an overwrite."""
@@ -81,21 +97,23 @@ class Warehouse:
         """Whether the table exists. One that only an earlier, lost catalog knew is adopted."""
         if self.spark.catalog.tableExists(self._full_name(name)):
             return True
-        folder = f"{self.location}/{name}"
-        partitions = files.matching(self.spark, f"{folder}/*=*")
+        folder = leaf = f"{self.location}/{name}"
+        partitions = []
+        while below := files.matching(self.spark, f"{leaf}/*=*"):
+            leaf = below[0]
+            partitions.append(leaf.rpartition("/")[2].partition("=")[0])
         if not partitions and not files.first_data_file(self.spark, folder):
             return False
-        schema = self.spark.read.parquet(folder).schema
-        self._register(name, schema, schema.names[-1] if partitions else None)
+        self._register(name, self.spark.read.parquet(folder, mergeSchema=True).schema, partitions)
         if partitions:
             self.spark.catalog.recoverPartitions(self._full_name(name))
         return True
 
-    def _register(self, name: str, schema: StructType, partition: str | None) -> None:
+    def _register(self, name: str, schema: StructType, partitions: Sequence[str]) -> None:
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {self._full_name(name)} ({schema.toNullable().toDDL()}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{f'PARTITIONED BY ({partition})' if partition else ''} LOCATION ?",
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION ?",
             [f"{self.location}/{name}"],
         )
 
