@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waferline.dashboard import panels, view
 from waferline.fab import ETCH_STEP, PRESSURE
 from waferline.functions import text
+from waferline.operators.measurements import process_measurements
 from waferline.operators.results import YIELD
 from waferline.operators.steps import flatten_steps
 from waferline.plans.daily_etl import process_fact
@@ -18,7 +19,8 @@ def etch_yield_view(
     """Results joined to their wafers' etch runs and tools; also published as a SQL view."""
     readings, logs = tables(spark, data_dir, "sensor_readings", "wafer_logs")
     results, equipment = tables(spark, data_dir, "yield_results", "dim_equipment")
-    measurements = process_fact(readings, logs, [PRESSURE])
+    steps = flatten_steps(logs, "dt")
+    measurements = process_measurements(readings, steps, [PRESSURE], step_name=step_name)
     return view.publish(view.yield_view(results, measurements, equipment, step_name))
 
 
@@ -36,7 +38,7 @@ def average_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield points by date, one series per tool type, over all steps."""
     results, logs, tools = tables(spark, data_dir, "yield_results", "wafer_logs", "dim_equipment")
-    runs = view.join_equipment(flatten_steps(logs), tools)
+    runs = view.join_equipment(flatten_steps(logs), tools).select("wafer_id", "tool_type")
     return panels.yield_over_time(view.join_facts(results, runs))
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.fab import ETCH_STEP, PRESSURE
+from waferline.operators.products import join_repeated
 from waferline.operators.results import REASON, YIELD
 from waferline.plans.loading import Target
 from waferline.schemas import PROCESS_FACT, YIELD_FACT
+from waferline.scratch import materialize
 
 VIEW_NAME = "etch_yield_view"
 MEAN_PRESSURE = f"avg_{PRESSURE}_avg"
@@ -19,7 +21,7 @@ def only_step(rows: DataFrame, step_name: str | None = ETCH_STEP) -> DataFrame:
 
 def join_facts(yields: DataFrame, measurements: DataFrame) -> DataFrame:
     """Every result with every step of its wafer, on any day, dated by the result."""
-    return yields.join(measurements.drop("dt"), "wafer_id")
+    return join_repeated(yields, materialize(measurements.drop("dt")), "wafer_id")
 
 
 def join_equipment(rows: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -34,11 +36,10 @@ def yield_view(
     step_name: str | None = ETCH_STEP,
 ) -> DataFrame:
     """One row per result and run of the step on a listed tool, from the two facts."""
+    described = ["tool_type", "duration_sec", F.col(f"{PRESSURE}_avg").alias(MEAN_PRESSURE)]
     runs = join_equipment(only_step(measurements, step_name), equipment)
-    pressure = F.col(f"{PRESSURE}_avg").alias(MEAN_PRESSURE)
-    return join_facts(yields, runs).select(
-        "dt", YIELD, REASON, "tool_type", "duration_sec", pressure
-    )
+    results = yields.select("wafer_id", "dt", YIELD, REASON)
+    return join_facts(results, runs.select("wafer_id", *described)).drop("wafer_id")
 
 
 def publish(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
@@ -48,6 +49,6 @@ def publish(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
 
 
 def warehouse_view(warehouse: Target, step_name: str | None = ETCH_STEP) -> DataFrame:
-    """The published view over a loaded warehouse."""
+    """The published view over a loaded warehouse. Publish it again after the next load."""
     star = map(warehouse.table, (YIELD_FACT, PROCESS_FACT, "dim_equipment"))
     return publish(yield_view(*star, step_name))
