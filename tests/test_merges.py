@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, day, frame, log, reading, step
+from tests.building import at, day, frame, log, reading, result, step
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.faults import Stopped, stop_before_writing
+from tests.faults import Stopped, only_readable_for, stop_before_writing
 from waferline.plans import duckdb_sql
 from waferline.plans.current_yield import CurrentYield
 from waferline.plans.equipment_history import EquipmentHistory
@@ -57,7 +57,50 @@ def test_finished_groups_of_batches_are_read_from_their_fold(stored, pairs, monk
     assert_rows(stored.read(), [("a", 1), ("b", 4)])
     assert_rows(stored.read(before=4), [("a", 1), ("b", 2)])
     folders = {Path(file).parent.name for file in stored.read().inputFiles()}
-    assert folders == {"group=0", "group=1", "batch_no=4"}
+    assert folders == {"group=1", "batch_no=4"}
+
+
+def test_folds_merge_like_a_binary_counter(stored, pairs, monkeypatch):
+    monkeypatch.setattr(batched, "GROUP_SIZE", 1)
+    for number in range(7):
+        stored.upsert(pairs((str(number), number), ("latest", number)))
+    assert_rows(stored.read(), [*[(str(number), number) for number in range(7)], ("latest", 6)])
+    folders = {Path(file).parent.name for file in stored.read().inputFiles()}
+    assert folders == {"group=3", "group=5", "batch_no=6"}
+
+
+def test_key_ranges_cover_all_keys_and_little_else(pairs):
+    lots = {lot: [f"W-{lot}-{slot}" for slot in range(100, 125)] for lot in range(4000, 4200)}
+    wanted = [*lots[4003], *lots[4150], *lots[4151], *lots[4152], "W-MONITOR", "", "x" * 99]
+    everything = pairs(*[(key, 0) for key in {*wanted, *sum(lots.values(), [])}])
+    nearby = batched.near(pairs(*[(key, 0) for key in [*wanted, None]]), "key")
+    assert_rows(everything.where(nearby), [(key, 0) for key in wanted])
+    assert everything.where(batched.near(pairs(), "key")).isEmpty()
+
+
+def test_a_merge_of_one_wafer_reads_no_rows_of_other_lots(spark, tmp_path):
+    current = CurrentYield(spark, str(tmp_path))
+    for lot in range(10, 22):
+        results = [result(90.0, wafer=f"W-{lot}-{slot}") for slot in range(25)]
+        current.merge(frame(spark, "yield_results", *results))
+    with only_readable_for("W-15-7", tmp_path) as readable_share:
+        current.merge(frame(spark, "yield_results", result(70.0, wafer="W-15-7", on=1)))
+    assert readable_share < 0.1
+    retested = current.result().where("last_dt > first_dt").select("wafer_id", "first_yield")
+    assert_rows(retested, [("W-15-7", 90.0)])
+
+
+def test_a_late_reading_is_merged_without_reading_other_wafers(spark, tmp_path):
+    statistics = RepairedStatistics(spark, str(tmp_path))
+    for wafer in ("W1", "W2", "W3"):
+        readings = frame(spark, "sensor_readings", reading(1, 49.0, wafer=wafer))
+        statistics.merge(readings, frame(spark, "wafer_logs", log(step(0, 9), wafer=wafer)))
+    with only_readable_for("W2", tmp_path) as readable_share:
+        late = frame(spark, "sensor_readings", reading(2, 51.0, wafer="W2", on=1))
+        statistics.merge(late, frame(spark, "wafer_logs"))
+    assert readable_share < 0.5
+    means = statistics.result().select("wafer_id", "avg_value")
+    assert_rows(means, [("W1", 49.0), ("W2", 50.0), ("W3", 49.0)])
 
 
 def shuffled_days():

@@ -7,7 +7,7 @@ from waferline.functions.ranking import best_row, latest_first, nulls_last
 from waferline.operators.joins import stack
 from waferline.operators.results import REASON, YIELD, valid_results
 from waferline.schemas import DATE, DOUBLE, YIELD_FEED, struct
-from waferline.sources.batched import UpsertTable
+from waferline.sources.batched import UpsertTable, near
 
 SCHEMA = struct(*YIELD_FEED, first_dt=DATE, last_dt=DATE, first_yield=DOUBLE)
 
@@ -25,7 +25,8 @@ class CurrentYield:
         arrived = valid_results(results).withColumns(
             {"first_dt": F.col("dt"), "last_dt": F.col("dt"), "first_yield": F.col(YIELD)}
         )
-        known = self.table.read(matching=arrived.select("wafer_id"))
+        wafers = arrived.select("wafer_id")
+        known = self.table.read(matching=wafers, where=near(wafers, "wafer_id"))
         current = best_row(
             ["batch_id", YIELD, REASON, "last_dt"],
             latest_first("last_dt"),

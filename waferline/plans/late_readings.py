@@ -3,7 +3,8 @@
 The daily job matches a reading only with logs of the same run date. This job matches across days.
 It keeps both feeds, and after each batch recomputes just the wafer, tool and calendar day
 combinations that the batch touches. Their daily summaries are then pooled, so even a wafer that is
-on a tool every day never has its whole history read again.
+on a tool every day never has all its readings read again. Every table is sorted by wafer, and a
+batch reads only the ranges of wafer ids that it mentions.
 
 Repeats are removed while recomputing, not while storing. A batch that is replayed, or restarted
 after a stop, therefore counts nothing twice.
@@ -11,7 +12,7 @@ after a stop, therefore counts nothing twice.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.functions import moments
@@ -25,10 +26,11 @@ from waferline.operators.steps import PASS, PASS_SCHEMA, timed_steps
 from waferline.schemas import BIGINT, DATE, INT, SENSOR_FEED, TEXT, struct
 from waferline.scratch import materialized
 from waferline.session import concurrently
-from waferline.sources.batched import AppendTable, UpsertTable
+from waferline.sources.batched import AppendTable, UpsertTable, near
 
 KEY = [*STEP_KEY, "sensor_name"]
 VISIT = [*WAFER_ON_TOOL, "reading_date"]
+BY_WAFER = ["wafer_id"]
 STATISTICS = struct(
     *struct(wafer_id=TEXT, step_id=INT, equipment_id=TEXT, sensor_name=TEXT),
     *moments.SUMMARY,
@@ -43,8 +45,9 @@ class RepairedStatistics:
         self.spark = spark
         readings = struct(*SENSOR_FEED, arrived=DATE, reading_date=DATE)
         daily = struct(*STATISTICS, reading_date=DATE)
-        self.readings = AppendTable(spark, f"{root}/readings", readings, "reading_date")
-        self.passes = AppendTable(spark, f"{root}/passes", struct(*PASS_SCHEMA, logged=DATE))
+        passes = struct(*PASS_SCHEMA, logged=DATE)
+        self.readings = AppendTable(spark, f"{root}/readings", readings, "reading_date", BY_WAFER)
+        self.passes = AppendTable(spark, f"{root}/passes", passes, order=BY_WAFER)
         self.daily = UpsertTable(spark, f"{root}/daily", daily, [*KEY, "reading_date"])
         self.table = UpsertTable(spark, f"{root}/statistics", STATISTICS, KEY)
 
@@ -58,9 +61,10 @@ class RepairedStatistics:
             lambda: self.passes.append(timed_steps(logs, "dt").withColumnRenamed("dt", "logged")),
         )
         with materialized(self.spark, self._touched_visits(new_readings, new_passes)) as visits:
-            changed = self.daily.upsert(self._summarise(visits))
+            nearby = near(visits, "wafer_id")
+            changed = self.daily.upsert(self._summarise(visits, nearby))
         self.table.upsert(
-            self.daily.read(matching=changed.select(*KEY))
+            self.daily.read(matching=changed.select(*KEY), where=nearby)
             .groupBy(*KEY)
             .agg(*moments.pool_summaries(), F.sum("late_count").alias("late_count"))
         )
@@ -75,11 +79,11 @@ class RepairedStatistics:
         logged = _per_day(passes, self.readings.partition_days())
         return stack(readings.select(*VISIT), logged.select(*VISIT)).distinct()
 
-    def _summarise(self, visits: DataFrame) -> DataFrame:
+    def _summarise(self, visits: DataFrame, nearby: Column) -> DataFrame:
         days = distinct_days(visits, day="reading_date")
-        readings = self.readings.read().where(F.col("reading_date").isin(days))
+        readings = self.readings.read().where(F.col("reading_date").isin(days) & nearby)
         passes = (
-            _per_day(self.passes.read(), days)
+            _per_day(self.passes.read().where(nearby), days)
             .groupBy(*PASS, "reading_date")
             .agg(F.min("logged").alias("logged"))
         )

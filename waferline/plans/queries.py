@@ -3,9 +3,12 @@
 A job that writes makes its own subfolder in `output`, or else in the shared working folder.
 """
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waferline.functions.clock import date_of
 from waferline.operators.days import day_batches
 from waferline.operators.joins import stack
 from waferline.plans import archive, deliveries, landing
@@ -71,13 +74,14 @@ def merge_wafer_yield(spark: SparkSession, data_dir: str, output: str | None = N
 def merge_equipment_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Backfill the history of the equipment dimension from the tool updates."""
+    """Backfill the history of the equipment dimension from the tool updates, as they arrived."""
     equipment, updates = tables(spark, data_dir, "dim_equipment", "equipment_updates")
-    updates = updates.withColumn("dt", date_of("changed_at"))
     history = EquipmentHistory(spark, output_folder(spark, output, "equipment"))
-    batches = [updates.where(batch) for batch in day_batches(updates, batches=BACKFILL_BATCHES)]
-    for batch in batches or [updates]:
-        history.merge(equipment, batch)
+    shares = [number / BACKFILL_BATCHES for number in range(1, BACKFILL_BATCHES)]
+    cuts = [-math.inf, *updates.approxQuantile("update_id", shares, 0.01), math.inf]
+    for after, last in pairwise(cuts):
+        arrival = F.col("update_id")
+        history.merge(equipment, updates.where((arrival > after) & (arrival <= last)))
     return history.result()
 
 

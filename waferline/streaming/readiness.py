@@ -1,41 +1,49 @@
 """Releasing each site's day for processing as soon as its three feeds are in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waferline.operators.joins import complete
+from waferline.operators.days import distinct_days
+from waferline.operators.joins import complete, stack
 from waferline.quality.arrivals import ARRIVAL_TIMES, arrival_times, ready_at
 from waferline.schemas import DATE, TEXT, TIME, struct
 from waferline.scratch import materialized
 from waferline.sources.batched import AppendTable, UpsertTable
-from waferline.streaming.job import SMALL_STATE, StreamJob
+from waferline.streaming.job import StreamJob
 
 SITE_DAY = struct(site_id=TEXT, dt=DATE)
-READY_DAYS = struct(*SITE_DAY, **dict.fromkeys(ARRIVAL_TIMES, TIME), ready_at=TIME)
+ARRIVALS = struct(*SITE_DAY, **dict.fromkeys(ARRIVAL_TIMES, TIME))
 
 
 class FeedReadiness(StreamJob):
-    """Incomplete days wait in Spark's state store, which holds one small row per site and day.
+    """Arrival times are kept in a table, of which a batch reads only the days that it mentions.
 
     `releases` gains one row when a day first becomes complete, and is what a scheduler should
     follow. A delivery that is noticed out of order only corrects the day's arrival times.
     """
 
     inputs = ("feed_files",)
-    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.releases = AppendTable(spark, f"{root}/releases", SITE_DAY)
-        self.table = UpsertTable(spark, f"{root}/ready", READY_DAYS, SITE_DAY.names)
+        self.table = UpsertTable(spark, f"{root}/arrivals", ARRIVALS, ["dt", "site_id"])
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return complete(arrival_times(deliveries).withColumn("ready_at", ready_at()), "ready_at")
+        return deliveries
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with materialized(self.spark, batch) as ready:
-            self.table.upsert(ready, batch_no)
-            released = self.releases.read(before=batch_no)
-            self.releases.append(ready.join(released, SITE_DAY.names, "left_anti"), batch_no)
+        with materialized(self.spark, arrival_times(batch)) as arrived:
+            on_its_days = F.col("dt").isin(distinct_days(arrived))
+            known = self.table.read(batch_no, arrived.select(*SITE_DAY.names), on_its_days)
+            earliest = [F.min(name).alias(name) for name in ARRIVAL_TIMES]
+            merged = stack(known, arrived).groupBy(*SITE_DAY.names).agg(*earliest)
+            ready = _ready(self.table.upsert(merged, batch_no))
+            self.releases.append(ready.join(_ready(known), SITE_DAY.names, "left_anti"), batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return _ready(self.table.read())
+
+
+def _ready(arrivals: DataFrame) -> DataFrame:
+    return complete(arrivals, *ARRIVAL_TIMES).withColumn("ready_at", ready_at())

@@ -9,7 +9,7 @@ from waferline.operators.joins import stack
 from waferline.operators.results import REASON, YIELD, valid_results
 from waferline.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
 from waferline.scratch import materialized
-from waferline.sources.batched import UpsertTable
+from waferline.sources.batched import UpsertTable, near
 from waferline.streaming.job import StreamJob
 
 WAFERS = struct(wafer_id=TEXT, dt=DATE, final_yield_percentage=DOUBLE, failure_reason_code=TEXT)
@@ -28,7 +28,7 @@ class YieldDashboard(StreamJob):
     """Wafers, mean and lowest yield per day and reason, each wafer counted by its lowest result.
 
     A retest can move a wafer to another day, so both the day it leaves and the day it joins are
-    recomputed. No other day is read.
+    recomputed. Beside those days, only the stored rows near the batch's wafer ids are read.
     """
 
     inputs = ("yield_results",)
@@ -43,7 +43,8 @@ class YieldDashboard(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with materialized(self.spark, lowest_results(batch)) as arrived:
-            known = self.wafers.read(batch_no, matching=arrived.select("wafer_id"))
+            wafers = arrived.select("wafer_id")
+            known = self.wafers.read(batch_no, matching=wafers, where=near(wafers, "wafer_id"))
             self.wafers.upsert(lowest_results(stack(known, arrived)), batch_no, replacing=known)
             on_touched_days = F.col("dt").isin(distinct_days(known, arrived))
         figures = (

@@ -16,7 +16,8 @@ class SummaryTable(UpsertTable):
     """One `moments.SUMMARY` per key. The key's date column `day` limits what a batch reads."""
 
     def __init__(self, spark: SparkSession, root: str, key: StructType, day: str):
-        super().__init__(spark, root, struct(*key, *moments.SUMMARY), key.names)
+        day_first = sorted(key.names, key=lambda name: name != day)
+        super().__init__(spark, root, struct(*key, *moments.SUMMARY), day_first)
         self.spark = spark
         self.day = day
 
