@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import NAN, at, day, delivery, log, reading, result, step, write_table
+from tests.building import NAN, at, day, delivery, frame, log, reading, result, step, write_table
 from tests.comparison import assert_rows
 from tests.faults import stop_after_storing, stop_before_writing
 from waferline.fab import PRESSURE, RF_POWER
+from waferline.plans.landing import land
 from waferline.sources.layout import FEEDS
-from waferline.streaming.ingest import SensorIngest
+from waferline.streaming.corrections import DeliveryLanding, SiteCorrections
+from waferline.streaming.ingest import LakeIngest, SensorIngest
 from waferline.streaming.readiness import FeedReadiness
 from waferline.streaming.results import YieldDashboard
 from waferline.streaming.steps import StepMeasurements
@@ -132,3 +134,48 @@ def test_a_day_is_released_once_when_its_last_feed_arrives(run):
     job = run(FeedReadiness, feed_files=waves)
     assert_rows(job.result(), [("S1", day(), at(5), at(10), at(30), at(30))])
     assert_rows(job.releases.numbered(), [("S1", day(), 1)])
+
+
+def test_only_a_later_sound_file_corrects_a_day(spark, tmp_path):
+    sensor, results, logs = (feed.file_name(day()) for feed in FEEDS)
+    sites, header = ["S1", "_odd +/%é"], "final_yield_percentage\n"
+    texts = {sensor: "header", results: header + "90\n80", logs: '{"process_flow": [{}]}'}
+    waves = [
+        [
+            delivery(10 * number + place, name, text, 5, site)
+            for number, site in enumerate(sites)
+            for place, (name, text) in enumerate(texts.items())
+        ],
+        [
+            delivery(20, results, header + "70", 5.5),
+            delivery(21, results, header + "bad", 9),
+            delivery(22, results, header + "10", 1, sites[1]),
+            delivery(23, logs, "[]", 5, sites[1]),
+            delivery(24, sensor, "", 9),
+            delivery(25, sensor, "header", site="incomplete"),
+        ],
+    ]
+    landing = DeliveryLanding(spark, str(tmp_path / "landing"))
+    for number, wave in enumerate(waves):
+        write_table(tmp_path / f"inbox/feed_files/{number}.parquet", "feed_files", wave)
+        landing.start(str(tmp_path / "inbox")).awaitTermination()
+        job = SiteCorrections(spark, str(tmp_path / "job"))
+        if number:
+            with stop_after_storing(SiteCorrections), pytest.raises(StreamingQueryException):
+                job.start(landing.lake).awaitTermination()
+        job.start(landing.lake).awaitTermination()
+
+    assert len(list((tmp_path / "landing/lake").glob("*/*/*"))) == sum(map(len, waves))
+    expected = [(sites[0], 0, 20, 2, 1, 1, 70.0), (sites[1], 10, 11, 23, 2, 0, 85.0)]
+    assert_rows(job.result().drop("dt", "etch_pressure"), expected)
+
+
+def test_ingest_can_follow_the_landed_csv_files(spark, tmp_path):
+    text = "header\n2025-03-09T02:00:00,T1,W1,Pressure_Torr,50\n2025-03-09T02:00:01,T1,W1,Bad,ERR"
+    job, lake = LakeIngest(spark, str(tmp_path / "job")), str(tmp_path / "lake")
+    for on in (0, 1):
+        file = delivery(on, FEEDS[0].file_name(day(on)), text, on=on)
+        land(frame(spark, "feed_files", file), lake)
+        job.start(lake).awaitTermination()
+    assert_rows(job.result(), [reading(0, 50.0)])
+    assert_rows(job.quarantine.read(), [reading(None, None, "Bad", on=on) for on in (0, 1)])

@@ -19,7 +19,8 @@ from waferline.sources import feeds
 from waferline.sources.jdbc import JdbcWarehouse
 from waferline.sources.layout import Layout, RawZone
 from waferline.sources.warehouse import Warehouse
-from waferline.streaming.ingest import SensorIngest
+from waferline.streaming.corrections import DeliveryLanding, SiteCorrections
+from waferline.streaming.ingest import LakeIngest, SensorIngest
 from waferline.streaming.readiness import FeedReadiness
 from waferline.streaming.results import YieldDashboard
 from waferline.streaming.steps import StepMeasurements
@@ -36,9 +37,13 @@ STREAMS = {
     "tool-status": ToolStatus,
     "yield-dashboard": YieldDashboard,
     "feed-readiness": FeedReadiness,
+    "lake-ingest": LakeIngest,
+    "delivery-landing": DeliveryLanding,
+    "site-corrections": SiteCorrections,
 }
 
-# The exit status that tells a scheduler to try again later, as in sysexits.h.
+# Exit statuses as in sysexits.h. The second tells a scheduler to try again later.
+BAD_DATA = 65
 FEEDS_MISSING = 75
 
 # Spark settings with this prefix become connection properties, which keeps a login out of the URL.
@@ -70,14 +75,27 @@ def check_feeds(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def transform(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Turn the days' raw feeds into the two facts; fail afterwards if any feed was missing."""
-    daily_etl.run(spark, _days(args), _raw_zone(args), args.processed_root, args.sensors)
-    return check_feeds(spark, args)
+    """Turn the days' raw feeds into the two facts; write nothing if any feed is missing."""
+    status = check_feeds(spark, args)
+    if not status:
+        daily_etl.run(spark, _days(args), _raw_zone(args), args.processed_root, args.sensors)
+    return status
 
 
-def load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load days of the processed facts into a warehouse."""
-    loading.load_facts(args.processed_root, _warehouse(spark, args), _days(args))
+def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rebuild the days whose feeds are sound; fail afterwards if any day was refused."""
+    days = _days(args)
+    report = daily_etl.backfill(spark, days, _raw_zone(args), args.processed_root, args.sensors)
+    report.show(len(days), truncate=False)
+    statuses = {row.status for row in report.collect()}
+    return BAD_DATA if "rejected" in statuses else FEEDS_MISSING if "incomplete" in statuses else 0
+
+
+def load_facts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load days of the processed facts; fail afterwards if a day had no readable file."""
+    warehouse = _warehouse(spark, args)
+    unreadable = loading.load_facts(args.processed_root, warehouse, _days(args), args.sensors)
+    return BAD_DATA if any(unreadable.values()) else 0
 
 
 def process_and_load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -146,6 +164,9 @@ _OPTIONS = {
     "--layout": dict(type=Layout, choices=list(Layout), default=Layout.LAKE),
     "--processed-root": dict(required=True, help="folder or URI of the fact tables"),
     "--sensors": dict(nargs="+", default=MAIN_SENSORS, help="sensors that get fact columns"),
+    "--all-sensors": dict(
+        dest="sensors", action="store_const", const=None, help="give columns to every sensor found"
+    ),
     "--warehouse": dict(required=True, help="folder of a catalog warehouse, or a JDBC URL"),
     "--database": dict(default="fab", help="name of a catalog warehouse"),
     "--deliveries": dict(required=True, help="Parquet table of delivered files"),
@@ -169,9 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
     raw, warehouse = ("--dates", "--raw-root", "--layout"), ("--warehouse", "--database")
     command("land", land, "--deliveries", "--lake-root", "--layout")
     command("check-feeds", check_feeds, *raw)
-    command("daily-etl", transform, *raw, "--processed-root", "--sensors")
-    command("load-facts", load_facts, "--dates", "--processed-root", *warehouse)
-    command("process-and-load", process_and_load, *raw, "--processed-root", "--sensors", *warehouse)
+    built = "--processed-root", "--sensors", "--all-sensors"
+    command("daily-etl", transform, *raw, *built)
+    command("backfill", backfill, *raw, *built)
+    command("load-facts", load_facts, "--dates", "--processed-root", "--sensors", *warehouse)
+    command("process-and-load", process_and_load, *raw, *built, *warehouse)
 
     sub = command("dashboard", dashboard, *warehouse, "--show")
     sub.add_argument("--output", required=True, help="folder for the four data sets")
@@ -187,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("stream", stream)
     sub.add_argument("name", choices=STREAMS)
-    sub.add_argument("--inbox", required=True, help="folder with one subfolder per input table")
+    sub.add_argument("--inbox", required=True, help="folder with one per input table, or a lake")
     sub.add_argument("--root", required=True, help="shared folder for the checkpoint and tables")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     sub.add_argument("--files-per-batch", type=int, default=1000)

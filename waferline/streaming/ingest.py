@@ -9,7 +9,9 @@ from waferline.operators.joins import complete, stack
 from waferline.schemas import DATE, SENSOR_FEED, SENSOR_READINGS, struct
 from waferline.session import concurrently
 from waferline.sources.batched import AppendTable
-from waferline.streaming.job import StreamJob
+from waferline.sources.delivered_csv import records_by_position
+from waferline.sources.layout import SENSOR
+from waferline.streaming.job import StreamJob, follow_texts
 
 DATED_READINGS = struct(*SENSOR_FEED, reading_date=DATE)
 
@@ -45,3 +47,18 @@ class SensorIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class LakeIngest(SensorIngest):
+    """The same for the sensor CSV files that land anywhere in a raw lake, which is its inbox.
+
+    A bad record loses its time, and so goes to the quarantine.
+    """
+
+    def sources(self, inbox: str, files_per_batch: int) -> list[DataFrame]:
+        texts = follow_texts(self.spark, inbox, f"{SENSOR.name}_*.csv", files_per_batch)
+        stamp = F.regexp_extract("file", r"_(\d{8})\.csv$", 1)
+        dated = texts.select(F.try_to_date(stamp, "yyyyMMdd").alias("dt"), "file_text")
+        time = F.when(~F.col("is_bad"), F.col("reading_time"))
+        records = records_by_position(dated, SENSOR.schema).withColumn("reading_time", time)
+        return [records.select(*SENSOR_READINGS.names)]
