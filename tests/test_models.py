@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import frame, log, reading, result, step
 from tests.comparison import assert_rows, duckdb_rows, rows_of
 from waferline.fab import MAIN_SENSORS, TOLERANCE
-from waferline.models import attribution, linear, prediction, queries
+from waferline.models import attribution, linear, prediction, queries, tool_faults
 from waferline.operators import duckdb_sql as sql
 from waferline.sources.tables import FEED_TABLES, tables
 
@@ -122,17 +122,85 @@ def test_predicted_yield_beats_the_mean_without_seeing_test_results(spark, sampl
     assert_rows(again.drop("actual_yield"), rows_of(predicted.drop("actual_yield")))
 
 
-def test_failure_reasons_are_mostly_right_for_held_out_wafers(spark, sample_dir):
-    test = queries.classify_failure_reason(spark, sample_dir).where("is_test").toPandas()
+def test_failure_reasons_are_mostly_right_without_seeing_test_results(spark, sample_dir):
+    readings, logs, results = tables(spark, sample_dir, *FEED_TABLES)
+    predicted = prediction.classify_failures(readings, logs, results)
+    test = predicted.where("is_test").toPandas()
     is_right, is_sound = test.actual_reason == test.predicted_reason, test.actual_reason == "None"
     assert is_right[is_sound].mean() >= 0.9
     assert is_right[~is_sound].mean() >= 0.6
 
+    reason = F.col("failure_reason_code")
+    planted = F.when(prediction.is_test_wafer() & (reason == "None"), "Planted_Anomaly")
+    changed = results.withColumn("failure_reason_code", planted.otherwise(reason))
+    again = prediction.classify_failures(readings.repartition(5), logs, changed)
+    assert_rows(again.drop("actual_reason"), rows_of(predicted.drop("actual_reason")))
+
+
+def test_every_reason_is_learnt_however_many_there_are(spark):
+    wafers = [(f"W{step_id}-{slot}", step_id) for step_id in range(70) for slot in range(10)]
+    predicted = prediction.classify_failures(
+        frame(spark, "sensor_readings", *[reading(1, 80.0, wafer=wafer) for wafer, _ in wafers]),
+        frame(spark, "wafer_logs", *[log(step(0, 9, at), wafer=wafer) for wafer, at in wafers]),
+        frame(spark, "yield_results", *[result(5.0, f"{at}_Anomaly", name) for name, at in wafers]),
+    )
+    assert predicted.where("predicted_reason = actual_reason").count() == len(wafers)
+
+
+def outscores(scores, labels) -> float:
+    """The probability that a positive scores higher than a negative, ties counting half."""
+    return (np.sign(scores[labels].to_numpy()[:, None] - scores[~labels].to_numpy()).mean() + 1) / 2
+
+
+def test_faulty_steps_outscore_sound_ones_without_seeing_test_verdicts(spark, sample_dir):
+    records, samples = tables(spark, sample_dir, "pilot_steps", "pilot_samples")
+    scored = prediction.score_steps(records, samples)
+    test = scored.where("role = 'test'").toPandas()
+    assert outscores(test.score, test.is_anomaly) >= 0.9
+
+    flipped = records.withColumn("is_anomaly", F.expr("is_anomaly <> (slot_no % 5 = 0)"))
+    again = prediction.score_steps(flipped, samples.repartition(5))
+    assert_rows(again.drop("is_anomaly"), rows_of(scored.drop("is_anomaly")))
 
-def test_faulty_held_out_steps_outscore_sound_ones(spark, sample_dir):
-    test = queries.detect_step_anomalies(spark, sample_dir).where("role = 'test'").toPandas()
-    faulty, sound = (test.score[test.is_anomaly == verdict].to_numpy() for verdict in (True, False))
-    assert (np.sign(faulty[:, None] - sound).mean() + 1) / 2 >= 0.9
+
+def test_fault_risks_foresee_faults_from_the_past_alone(spark, sample_dir):
+    readings, logs = tables(spark, sample_dir, "sensor_readings", "wafer_logs")
+    risks = tool_faults.fault_risks(readings, logs)
+    test = risks.where("is_test").toPandas()
+    assert outscores(test.risk, test.is_faulty) >= 0.67
+    assert test.start_time.dt.date.nunique() == 7
+
+    middle = F.lit(str(test.start_time.median().floor("s"))).cast("timestamp_ntz")
+    again = tool_faults.fault_risks(readings.where(F.col("reading_time") < middle), logs)
+    is_early = F.col("start_time") <= middle
+    expected = rows_of(risks.where(is_early).drop("is_faulty"))
+    assert_rows(again.where(is_early).drop("is_faulty"), expected)
+
+
+def test_a_fault_takes_two_moments_with_both_symptoms(spark):
+    def spike(second: int, wafer: str, power: float = 900.0) -> list[tuple]:
+        return [reading(second, 60.0, wafer=wafer), reading(second, power, "RF_Power_W", wafer)]
+
+    readings = [*spike(0, "twice"), *spike(9, "twice"), *spike(0, "repeat") * 2]
+    readings += [*spike(0, "at the limit"), *spike(9, "at the limit", power=990.0)]
+    logs = [log(step(0, 9), wafer=wafer) for wafer in ("twice", "repeat", "at the limit")]
+    inputs = frame(spark, "sensor_readings", *readings), frame(spark, "wafer_logs", *logs)
+    risks = tool_faults.fault_risks(*inputs).select("wafer_id", "is_test", "is_faulty", "risk")
+    assert_rows(risks, [(row[0], True, row[0] == "twice", 0.5) for row in logs])
+
+
+def test_explanations_add_up_and_point_at_blamed_steps(spark, sample_dir):
+    causes = queries.explain_yield_loss(spark, sample_dir).toPandas()
+    wafers = causes.groupby("wafer_id")
+    assert np.allclose(wafers.lost_points.sum(), wafers.shortfall.first(), atol=1e-4)
+
+    blamed = f"""
+        WITH {sql.WITH_PASSES}, {sql.WITH_BLAMED_PASSES}
+        SELECT wafer_id, list(step_id) FROM blamed_passes WHERE is_blamed GROUP BY ALL
+    """
+    steps = dict(duckdb_rows(sample_dir, blamed))
+    first = causes[(causes.cause_rank == 1) & causes.wafer_id.isin(steps)]
+    assert np.mean([row.step_id in steps[row.wafer_id] for row in first.itertuples()]) >= 0.7
 
 
 def test_awkward_subjects_all_get_valid_predictions(spark, odd_dir):

@@ -46,7 +46,8 @@ def explain_losses(
 
     An additive model of yield is fitted to all wafers. A cause's `lost_points` are its effect,
     discounted by how many wafers share it, since what happens to everyone explains no shortfall.
-    What the harmful causes leave of the shortfall is listed as a cause of kind `unexplained`.
+    A wafer's points add up to its shortfall: if the harmful causes exceed it they are scaled down,
+    and what they leave of it is listed as a cause of kind `unexplained`.
     """
     factors = materialize(
         wafer_factors(readings, logs)
@@ -75,7 +76,9 @@ def explain_losses(
         .where(F.col("lost_points") > 0)
     )
 
-    by_loss = Window.partitionBy("wafer_id").orderBy(F.desc("lost_points"), "step_id", "cause")
+    of_wafer = Window.partitionBy("wafer_id")
+    by_loss = of_wafer.orderBy(F.desc("lost_points"), "step_id", "cause")
+    share = F.col("lost_points") / F.sum("lost_points").over(of_wafer)
     return (
         stack(causes, _unexplained(low, causes))
         .join(low, "wafer_id")
@@ -88,7 +91,7 @@ def explain_losses(
             "equipment_id",
             "tool_type",
             "cause",
-            "lost_points",
+            F.round(share * F.col("shortfall"), 6).alias("lost_points"),
         )
     )
 

@@ -14,9 +14,6 @@ from waferline.operators.pilot import unpivot_samples
 from waferline.operators.results import REASON, wafer_yields
 from waferline.scratch import materialize
 
-# The classifier tells apart this many reasons, the most frequent ones.
-MAX_REASONS = 64
-
 # Distributed sums differ in their last bits from run to run; rounded outputs do not.
 _DIGITS = 6
 
@@ -55,10 +52,10 @@ def classify_failures(
     training = described.where(~F.col("is_test"))
 
     frequent = training.groupBy("actual_reason").count().orderBy(F.desc("count"), "actual_reason")
-    names = [row.actual_reason for row in frequent.take(MAX_REASONS)]
+    names = [row.actual_reason for row in frequent.collect()]
     reasons = F.lit(names).cast("array<string>")
     labelled = training.withColumn("label", F.array_position(reasons, F.col("actual_reason")) - 1)
-    scored = class_probabilities(labelled.where("label >= 0"), described, len(names), penalty)
+    scored = class_probabilities(labelled, described, len(names), penalty)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return scored.select(
         *wafers.columns, F.try_element_at(reasons, likeliest).alias("predicted_reason")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.models import attribution, faults, forecast, prediction, signatures
+from waferline.models import attribution, faults, forecast, prediction, signatures, tool_faults
 from waferline.sources.tables import FEED_TABLES, tables
 
 
@@ -49,3 +49,8 @@ def tool_yield_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_yield_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each low-yield wafer, the steps, tools and sensor behaviour most likely to blame."""
     return attribution.explain_losses(*tables(spark, data_dir, *FEED_TABLES, "dim_equipment"))
+
+
+def predict_tool_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pass's risk of being faulty, as its tool's history tells before the wafer enters."""
+    return tool_faults.fault_risks(*tables(spark, data_dir, "sensor_readings", "wafer_logs"))
