@@ -7,6 +7,7 @@ import pytest
 
 from waferline import scratch
 from waferline.cli import named_queries
+from waferline.sources import files
 
 CORE_QUERIES = [
     "interval_join_readings",
@@ -23,15 +24,17 @@ CORE_QUERIES = [
 
 
 @pytest.fixture
-def plan_of(spark, settings, sample_dir):
-    """The plan that Spark picks when no table is small enough to broadcast."""
+def plan_of(spark, settings, sample_dir, monkeypatch):
+    """The plans of a query and its stored steps, when no table is small enough to broadcast."""
     settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
     )
+    steps, copy = [], scratch._copy
+    monkeypatch.setattr(scratch, "_copy", lambda *args: steps.append(args[1]) or copy(*args))
 
     def plan(name: str) -> str:
-        query = named_queries()[name](spark, sample_dir)
-        return query._jdf.queryExecution().executedPlan().toString()
+        steps.append(named_queries()[name](spark, sample_dir))
+        return "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
 
     return plan
 
@@ -52,6 +55,35 @@ def test_the_dashboard_reads_only_pressure_readings(plan_of):
     assert re.search(pushed_down, plan_of("etch_yield_view"))
 
 
+def test_the_dashboard_picks_its_steps_before_matching_readings(plan_of):
+    lines = plan_of("etch_yield_view").splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    (join,) = [at for at, line in enumerate(lines) if re.search("Join .*slot", line)]
+    end = next(at for at in range(join + 1, len(lines)) if depths[at] <= depths[join])
+    assert re.search(r"step_name#\d+ = Etch", "".join(lines[join:end]))
+
+
+def test_the_process_fact_aggregates_its_readings_once(plan_of):
+    assert len(re.findall(r"HashAggregate.*partial_max", plan_of("fact_process_measurements"))) == 1
+
+
+def test_traces_are_matched_with_their_passes_once(plan_of):
+    assert len(re.findall("Join .*slot", plan_of("align_sensor_traces"))) == 1
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = scratch.LoopState()
+    first = state.store(spark.range(3))
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert not any(files.exists(spark, file) for file in first.inputFiles())
+    assert second.count() == 3
+
+
+def test_only_temporary_folders_can_be_discarded(spark, tmp_path):
+    files.discard_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_the_average_reads_one_column(plan_of):
     assert "ReadSchema: struct<final_yield_percentage:double>" in plan_of("average_yield")
 

@@ -44,12 +44,12 @@ def test_clipped_limits(spark, data_dir):
     assert_rows(queries.clipped_control_limits(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("group_limit", "max_rounds"), [(0, 30), (3, 2), (100, 2)])
-def test_large_histograms_are_clipped_like_small_ones(spark, group_limit, max_rounds):
+@pytest.mark.parametrize("max_rounds", [30, 2])
+def test_outliers_are_peeled_off_round_by_round(spark, max_rounds):
     groups = {"peeled": [49.0, 51.0] * 20 + [1e2, 1e4, 1e6], "flat": [50.1] * 9, "single": [50.0]}
     rows = [reading(0, value, tool=tool) for tool, values in groups.items() for value in values]
     readings = frame(spark, "sensor_readings", *rows)
-    limits = clipping.clipped_limits(readings, max_rounds, group_limit)
+    limits = clipping.clipped_limits(readings, max_rounds)
     expected = [(tool, *clip(values, max_rounds)) for tool, values in groups.items()]
     assert_rows(limits.drop("sensor_name"), expected)
 

@@ -1,115 +1,68 @@
 """Normal limits of each tool's sensors, found by removing outliers until none is left.
 
-Readings are first reduced to a histogram of distinct values. A sensor has a finite resolution, so
-its histogram is normally small however long the history is, and all its rounds run in one task.
-Histograms above a checked size are clipped by one Spark aggregation per round instead.
+Readings are first reduced to a histogram of distinct values, which a sensor's finite resolution
+keeps far smaller than its history. The kept values always form a range, so a round is one
+aggregation of the unsettled histograms that narrows two bounds.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.moments import sample_stddev, weighted_comoment, weighted_mean
-from waferline.functions.numbers import EPSILON
-from waferline.operators.joins import attach, stack
-from waferline.operators.quantiles import GROUP_LIMIT
+from waferline.functions.numbers import EPSILON, or_false
+from waferline.operators.joins import stack
 from waferline.operators.readings import TOOL_SENSOR, usable
-from waferline.schemas import BIGINT, DOUBLE, INT, TEXT, struct
-from waferline.scratch import materialize
+from waferline.scratch import LoopState, materialize
 
 SIGMAS = 3
 MAX_ROUNDS = 30
 
-_SETTLED = struct(
-    equipment_id=TEXT,
-    sensor_name=TEXT,
-    reading_count=BIGINT,
-    kept_count=BIGINT,
-    rounds=INT,
-    centre=DOUBLE,
-    spread=DOUBLE,
-)
-
 
-def clipped_limits(
-    readings: DataFrame, max_rounds: int = MAX_ROUNDS, group_limit: int = GROUP_LIMIT
-) -> DataFrame:
+def clipped_limits(readings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Centre and three-sigma limits of the values that survive repeated three-sigma clipping."""
     histograms = materialize(
         usable(readings).groupBy(*TOOL_SENSOR, "sensor_value").agg(F.count("*").alias("copies"))
     )
-    sizes = histograms.groupBy(*TOOL_SENSOR).count()
-    large = sizes.where(F.col("count") > group_limit).select(*TOOL_SENSOR)
-    if large.isEmpty():
-        settled = _clip_in_tasks(histograms, max_rounds)
-    else:
-        settled = stack(
-            _clip_in_tasks(attach(histograms, large, TOOL_SENSOR, "left_anti"), max_rounds),
-            _clip_in_jobs(attach(histograms, large, TOOL_SENSOR, "left_semi"), max_rounds),
-        )
-    reach = SIGMAS * F.col("spread")
-    return settled.withColumns(
-        {"lower_limit": F.col("centre") - reach, "upper_limit": F.col("centre") + reach}
-    ).drop("spread")
-
-
-def _clip_in_tasks(histograms: DataFrame, max_rounds: int) -> DataFrame:
-    def clip(key: tuple[str, str], histogram: pd.DataFrame) -> pd.DataFrame:
-        values, copies = histogram["sensor_value"].to_numpy(), histogram["copies"].to_numpy()
-        return pd.DataFrame([(*key, copies.sum(), *_clip(values, copies, max_rounds))])
-
-    return histograms.groupBy(*TOOL_SENSOR).applyInPandas(clip, _SETTLED)
-
-
-def _clip(values: np.ndarray, copies: np.ndarray, max_rounds: int) -> tuple[int, int, float, float]:
-    for rounds in range(max_rounds + 1):
-        count = copies.sum()
-        centre = np.average(values, weights=copies)
-        spread = math.sqrt(copies @ (values - centre) ** 2 / (count - 1)) if count > 1 else math.nan
-        outlying = np.abs(values - centre) > SIGMAS * spread + EPSILON
-        if not outlying.any():
+    state = LoopState()
+    unclipped = _describe(histograms, rounds=0).withColumn("reading_count", F.col("kept_count"))
+    sensors = state.store(unclipped)
+    for rounds in range(1, max_rounds + 1):
+        ranges = sensors.where("has_outlier").select(*TOOL_SENSOR, "reading_count", "low", "high")
+        if ranges.isEmpty():
             break
-        values, copies = values[~outlying], copies[~outlying]
-    return count, rounds, centre, spread
+        kept = histograms.join(ranges, TOOL_SENSOR).where("sensor_value BETWEEN low AND high")
+        narrowed = _describe(kept, "reading_count", rounds=rounds)
+        sensors = state.store(stack(sensors.where("NOT has_outlier"), narrowed))
+
+    reach = SIGMAS * F.col("spread")
+    return sensors.select(
+        *TOOL_SENSOR,
+        "reading_count",
+        "kept_count",
+        "rounds",
+        "centre",
+        (F.col("centre") - reach).alias("lower_limit"),
+        (F.col("centre") + reach).alias("upper_limit"),
+    )
 
 
-def _clip_in_jobs(histograms: DataFrame, max_rounds: int) -> DataFrame:
-    """The kept values always form a range, so a round only has to narrow two bounds."""
+def _describe(histograms: DataFrame, *carried: str, rounds: int) -> DataFrame:
+    """Each sensor's centre and spread, and the range `low` to `high` that the next round keeps."""
     value, centre = F.col("sensor_value"), F.col("centre")
+    described = histograms.groupBy(*TOOL_SENSOR, *carried).agg(
+        F.sum("copies").alias("kept_count"),
+        weighted_mean(value, "copies").alias("centre"),
+        sample_stddev(weighted_comoment(value, value, "copies"), F.sum("copies")).alias("spread"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    )
     reach = SIGMAS * F.col("spread") + EPSILON
-    ranges = histograms.groupBy(*TOOL_SENSOR).agg(
-        F.sum("copies").alias("reading_count"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
+    furthest = F.greatest(centre - F.col("lowest"), F.col("highest") - centre)
+    return described.withColumns(
+        {
+            "rounds": F.lit(rounds),
+            "has_outlier": or_false(furthest > reach),
+            "low": F.greatest("lowest", centre - reach),
+            "high": F.least("highest", centre + reach),
+        }
     )
-    settled = []
-    for rounds in range(max_rounds + 1):
-        squares = weighted_comoment(value, value, "copies")
-        kept = materialize(
-            attach(histograms, ranges, TOOL_SENSOR, "inner")
-            .where(value.between(F.col("low"), F.col("high")))
-            .groupBy(*TOOL_SENSOR, "reading_count")
-            .agg(
-                F.sum("copies").alias("kept_count"),
-                F.lit(rounds).alias("rounds"),
-                weighted_mean(value, "copies").alias("centre"),
-                sample_stddev(squares, F.sum("copies")).alias("spread"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-        )
-        has_outlier = F.greatest(centre - F.col("low"), F.col("high") - centre) > reach
-        goes_on = has_outlier.eqNullSafe(True) & F.lit(rounds < max_rounds)
-        settled.append(kept.where(~goes_on).select(*_SETTLED.names))
-        ranges = kept.where(goes_on).select(
-            *TOOL_SENSOR,
-            "reading_count",
-            F.greatest("low", centre - reach).alias("low"),
-            F.least("high", centre + reach).alias("high"),
-        )
-        if ranges.isEmpty():
-            break
-    return stack(*settled)

@@ -235,3 +235,19 @@ FROM (
 )
 GROUP BY ALL
 """
+
+SENSOR_VARIATION_SOURCES = f"""
+WITH {WITH_PASS_READINGS}
+SELECT step_id, sensor_name, count(*) AS reading_count, var_pop(sensor_value) AS total_variance,
+    avg((sensor_value - tool_mean) ** 2) AS within_tool_variance,
+    avg((sensor_value - day_mean) ** 2) AS within_day_variance,
+    avg((sensor_value - pass_mean) ** 2) AS within_pass_variance
+FROM (
+    SELECT *, avg(sensor_value) OVER (PARTITION BY step_id, sensor_name, equipment_id) AS tool_mean,
+        avg(sensor_value) OVER (PARTITION BY step_id, sensor_name, equipment_id, start_time::DATE)
+            AS day_mean,
+        avg(sensor_value) OVER (PARTITION BY {PASS}, sensor_name) AS pass_mean
+    FROM pass_readings WHERE sensor_name IS NOT NULL
+)
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from waferline.sensors import (
     sketches,
     thresholds,
     traces,
+    variation,
 )
 from waferline.sources.tables import FEED_TABLES, table, tables
 
@@ -83,3 +84,8 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_wafers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of different wafers per tool, by day and over the trailing week."""
     return sketches.distinct_wafers(table(spark, data_dir, "sensor_readings"))
+
+
+def sensor_variation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each step's sensor variance in total, and within tools, days and passes."""
+    return variation.variation_sources(*tables(spark, data_dir, "sensor_readings", "wafer_logs"))

@@ -12,6 +12,7 @@ from waferline.operators.joins import stack
 from waferline.operators.measurements import WAFER_ON_TOOL
 from waferline.operators.quantiles import aggregate_with_quantiles
 from waferline.operators.readings import side_by_side, usable, within_passes
+from waferline.operators.repeats import expand
 from waferline.operators.running import running
 from waferline.operators.steps import PASS, passes
 from waferline.scratch import materialize
@@ -114,7 +115,7 @@ def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
 
 def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame:
     """Each pass on a grid of `step_sec`, holding the latest value of each main sensor."""
-    runs = passes(logs)
+    runs = materialize(passes(logs))
     sensors = list(SENSOR_COLUMNS.values())
     samples = usable(readings).groupBy(*WAFER_ON_TOOL, "reading_time").agg(*side_by_side(F.max))
     covered = within_passes(samples, runs).select(
@@ -123,7 +124,7 @@ def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame
     # Half a microsecond puts a grid point behind a sample of the same instant, but before the next.
     grid = _grid(runs, step_sec).withColumn("elapsed", F.col("offset_sec") * MICROS + 0.5)
     filled = running(
-        stack(covered, grid),
+        materialize(stack(covered, grid)),
         PASS,
         ["elapsed"],
         F.floor(F.col("elapsed") / (HOUR * MICROS)),
@@ -134,15 +135,11 @@ def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame
     )
 
 
-def _grid(runs: DataFrame, step_sec: int, chunk: int = 4096) -> DataFrame:
-    """Generated in chunks, so a pass that was left open does not need one enormous array."""
+def _grid(runs: DataFrame, step_sec: int) -> DataFrame:
+    """The grid of a pass that was left open is made by many tasks."""
     last_tick = quotient(F.col("end_time") - F.col("start_time"), seconds(step_sec))
-    ticks = F.sequence("first_tick", F.least(F.col("first_tick") + (chunk - 1), last_tick))
-    return (
-        runs.withColumn("first_tick", F.explode(F.sequence(F.lit(0), last_tick, F.lit(chunk))))
-        .withColumn("tick", F.explode(ticks))
-        .select(*PASS, (F.col("tick") * step_sec).alias("offset_sec"))
-    )
+    ticks = expand(runs, last_tick + 1, "tick")
+    return ticks.select(*PASS, (F.col("tick") * step_sec).alias("offset_sec"))
 
 
 def golden_deviation(readings: DataFrame, logs: DataFrame, phases: int = 10) -> DataFrame:
