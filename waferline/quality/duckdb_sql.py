@@ -1,6 +1,8 @@
 """The audits stated plainly in DuckDB SQL, which the tests compare them with."""
 
-from waferline.operators.duckdb_sql import IS_MAIN_SENSOR, WITH_STEPS
+from waferline.fab import MAIN_SENSORS
+from waferline.operators.duckdb_sql import IS_MAIN_SENSOR, WITH_PASSES, WITH_STEPS
+from waferline.sources.duckdb_sql import WITH_CSV_LINES, WITH_DIMENSION_RECORDS
 
 WITH_ARRIVALS = """
 arrivals AS (
@@ -131,3 +133,81 @@ SELECT wafer_id, count(*) FILTER (feed = 'sensor') AS reading_rows,
     END AS status
 FROM mentions WHERE wafer_id IS NOT NULL GROUP BY wafer_id
 """
+
+REPAIR_SENSOR_READINGS = f"""
+WITH {WITH_PASSES},
+tools AS (
+    SELECT lower(trim(equipment_id, ' ')) AS folded, min(equipment_id) AS tool FROM passes
+    GROUP BY 1 HAVING count(DISTINCT equipment_id) = 1
+),
+named AS (
+    SELECT r.*, coalesce(tool, equipment_id) AS new_tool,
+        coalesce(sensor, sensor_name) AS new_sensor
+    FROM sensor_readings r
+    LEFT JOIN tools ON folded = lower(trim(equipment_id, ' '))
+    LEFT JOIN (SELECT unnest({list(MAIN_SENSORS)}) AS sensor)
+        ON lower(sensor) = lower(trim(sensor_name, ' '))
+),
+owned AS (
+    SELECT *, (
+        SELECT if(count(DISTINCT p.wafer_id) = 1, min(p.wafer_id), NULL) FROM passes p
+        WHERE p.equipment_id = new_tool AND reading_time BETWEEN start_time AND end_time
+    ) AS new_wafer
+    FROM named WHERE wafer_id IS NULL
+    UNION ALL SELECT *, wafer_id FROM named WHERE wafer_id IS NOT NULL
+),
+shifts AS (
+    SELECT new_wafer, new_tool, reading_time,
+        bool_or(reading_time + INTERVAL 1 HOUR BETWEEN start_time AND end_time)::INT
+            - bool_or(reading_time - INTERVAL 1 HOUR BETWEEN start_time AND end_time)::INT AS hours
+    FROM owned JOIN passes p ON p.wafer_id = new_wafer AND p.equipment_id = new_tool
+    GROUP BY ALL
+    HAVING NOT bool_or(
+        reading_time BETWEEN start_time - INTERVAL 60 SECOND AND end_time + INTERVAL 60 SECOND
+    )
+)
+SELECT reading_time + to_hours(coalesce(hours, 0)) AS reading_time, new_tool AS equipment_id,
+    new_wafer AS wafer_id, new_sensor AS sensor_name, sensor_value, dt,
+    coalesce(new_tool <> owned.equipment_id OR new_sensor <> owned.sensor_name, false)
+        AS name_fixed,
+    new_wafer IS DISTINCT FROM owned.wafer_id AS wafer_fixed,
+    coalesce(hours, 0) <> 0 AS clock_fixed
+FROM owned LEFT JOIN shifts USING (new_wafer, new_tool, reading_time)
+"""
+
+DIMENSION_CHANGE_LOG = f"""
+WITH {WITH_CSV_LINES}, {WITH_DIMENSION_RECORDS},
+flawless AS (FROM dimension_records QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY delivery_id)),
+snapshots AS (
+    SELECT delivery_id, site_id, file_name, delivered_at,
+        lag(delivery_id) OVER (PARTITION BY site_id, file_name ORDER BY delivered_at, delivery_id)
+            AS previous_id
+    FROM feed_files WHERE delivery_id IN (SELECT delivery_id FROM flawless)
+),
+members AS (
+    SELECT *, coalesce(equipment_id, process_step_id::VARCHAR) AS member_id,
+        file_name = 'dim_equipment.csv' AS is_tool
+    FROM flawless WHERE member_id IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY delivery_id, member_id)
+),
+cells AS (
+    SELECT delivery_id, member_id,
+        unnest(if(is_tool, ['tool_type', 'model_name', 'install_date'],
+            ['step_name', 'target_duration_sec'])) AS field_name,
+        unnest(if(is_tool, [tool_type, model_name, install_date::VARCHAR],
+            [step_name, target_duration_sec::VARCHAR])) AS cell
+    FROM members
+),
+earlier AS (
+    SELECT s.delivery_id, member_id, field_name, cell AS old_value, true AS was_there
+    FROM snapshots s JOIN cells c ON c.delivery_id = previous_id
+)
+SELECT delivery_id, site_id, file_name, delivered_at, member_id, field_name,
+    CASE WHEN was_there IS NULL THEN 'added' WHEN is_there IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_kind,
+    old_value, cell AS new_value
+FROM (SELECT *, true AS is_there FROM cells)
+FULL JOIN earlier USING (delivery_id, member_id, field_name)
+JOIN snapshots USING (delivery_id)
+WHERE change_kind <> 'changed' OR old_value IS DISTINCT FROM new_value
+"""

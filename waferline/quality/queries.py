@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.quality import arrivals, reconciliation, validation
+from waferline.quality import arrivals, dimension_changes, reconciliation, repairs, validation
 from waferline.scratch import output_folder
 from waferline.sources.tables import FEED_TABLES, table, tables
 
@@ -40,3 +40,13 @@ def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_wafer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wafer, whether its records are missing, repeated or in conflict across the feeds."""
     return reconciliation.reconcile_wafers(*tables(spark, data_dir, *FEED_TABLES))
+
+
+def repair_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with misspelt names, missing wafer ids and clocks an hour off put right."""
+    return repairs.repair_readings(*tables(spark, data_dir, "sensor_readings", "wafer_logs"))
+
+
+def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tools and route steps each site added, changed or removed, and when."""
+    return dimension_changes.change_log(table(spark, data_dir, "feed_files"))
