@@ -10,6 +10,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from io import BytesIO
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,8 +19,6 @@ from waferline.llm.tasks import ranges
 
 # A distance that comes from a dot product is good to about 1e-7, so bounds allow for this much.
 SLACK = 1e-6
-# Cosines this near to the threshold are computed again, in a way that depends on no batching.
-BORDER = 1e-12
 ROWS_AT_ONCE = 256
 
 NodePairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -123,12 +123,26 @@ def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
     return centres
 
 
+class _Block(NamedTuple):
+    """Left and right nodes to compare. `is_open[i, column_parents[j]]` says if a pair is wanted."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    is_open: np.ndarray
+    column_parents: np.ndarray
+
+
 class DualTraversal:
-    """Descends two trees together, comparing the children of undecided node pairs in blocks."""
+    """Descends two trees together, comparing the children of undecided node pairs in blocks.
+
+    Pairs of leaves are screened in single precision. Those whose rounding error could matter are
+    computed again in double precision, in a way that depends on no batching.
+    """
 
     def __init__(self, left: CoverTree, right: CoverTree, threshold: float) -> None:
         self._left, self._right, self._threshold = left, right, threshold
         self._reach = link_distance(threshold)
+        self._rounding = (left.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self.distances_computed = 0
 
     def linked_nodes(self) -> NodePairs:
@@ -137,31 +151,26 @@ class DualTraversal:
         return self._descend(root, root, np.ones((1, 1), bool))
 
     def _descend(self, lefts: np.ndarray, rights: np.ndarray, undecided: np.ndarray) -> NodePairs:
-        for right_leaves in (True, False):
+        for left_leaves, right_leaves in product((True, False), repeat=2):
+            are_points = left_leaves and right_leaves
+            compare = self._link_points if are_points else self._bound_nodes
+            precision = np.float32 if are_points else np.float64
+            children, parents = self._left.children(lefts, left_leaves)
             columns, column_parents = self._right.children(rights, right_leaves)
-            centres = self._right.centres(columns)
-            for left_leaves in (True, False):
-                compare = self._link_points if left_leaves and right_leaves else self._bound_nodes
-                children, parents = self._left.children(lefts, left_leaves)
-                for start in range(0, len(children), ROWS_AT_ONCE):
-                    rows = children[start : start + ROWS_AT_ONCE]
-                    is_open = undecided[parents[start : start + ROWS_AT_ONCE]]
-                    needed = is_open.any(axis=0)[column_parents]
-                    if needed.any():
-                        needed = slice(None) if needed.all() else needed
-                        cosines = self._left.centres(rows) @ centres[needed].T
-                        self.distances_computed += cosines.size
-                        block = rows, columns[needed], is_open, column_parents[needed]
-                        yield from compare(cosines, *block)
-
-    def _bound_nodes(
-        self,
-        cosines: np.ndarray,
-        rows: np.ndarray,
-        columns: np.ndarray,
-        is_open: np.ndarray,
-        column_parents: np.ndarray,
-    ) -> NodePairs:
+            centres = self._right.centres(columns).astype(precision)
+            for start in range(0, len(children), ROWS_AT_ONCE):
+                rows = children[start : start + ROWS_AT_ONCE]
+                is_open = undecided[parents[start : start + ROWS_AT_ONCE]]
+                needed = is_open.any(axis=0)[column_parents]
+                if needed.any():
+                    needed = slice(None) if needed.all() else needed
+                    cosines = self._left.centres(rows).astype(precision) @ centres[needed].T
+                    self.distances_computed += cosines.size
+                    block = _Block(rows, columns[needed], is_open, column_parents[needed])
+                    yield from compare(cosines, block)
+
+    def _bound_nodes(self, cosines: np.ndarray, block: _Block) -> NodePairs:
+        rows, columns, is_open, column_parents = block
         distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
         radii = self._left.radius[rows, None] + self._right.radius[columns]
         possible = is_open[:, column_parents] & (distances - radii <= self._reach + SLACK)
@@ -174,18 +183,12 @@ class DualTraversal:
         if i.any():
             yield from self._descend(rows[i], columns[j], undecided[i][:, j])
 
-    def _link_points(
-        self,
-        cosines: np.ndarray,
-        rows: np.ndarray,
-        columns: np.ndarray,
-        is_open: np.ndarray,
-        column_parents: np.ndarray,
-    ) -> NodePairs:
-        i, j = _true_cells(cosines >= self._threshold - BORDER)
+    def _link_points(self, cosines: np.ndarray, block: _Block) -> NodePairs:
+        rows, columns, is_open, column_parents = block
+        i, j = _true_cells(cosines >= self._threshold - self._rounding)
         if len(i):
             linked = is_open[i, column_parents[j]]
-            close = np.flatnonzero(cosines[i, j] < self._threshold + BORDER)
+            close = np.flatnonzero(cosines[i, j] < self._threshold + self._rounding)
             recomputed = self._plain_cosines(rows[i[close]], columns[j[close]])
             linked[close] &= recomputed >= self._threshold
             yield rows[i[linked]], columns[j[linked]]

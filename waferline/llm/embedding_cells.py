@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.llm.cover_tree import BORDER, SLACK, unit_vectors
+from waferline.llm.cover_tree import SLACK, unit_vectors
 from waferline.operators.joins import stack
 from waferline.schemas import DOUBLE, struct
 from waferline.scratch import materialize
 
 MAX_FANOUT = 64
+# Cosines that differ by less than this count as equal.
+TIE = 1e-12
 POINT = ["cell", "node", "copies", "vector"]
 
 
@@ -92,7 +94,7 @@ def _assign(members: pa.Table, pivots: pa.Table) -> pa.Table:
     if len(members):
         points, centres = unit_vectors(matrix_of(members["vector"])), matrix_of(pivots["centre"])
         cosines = points @ centres.T
-        tied = np.cumsum(cosines >= cosines.max(axis=1, keepdims=True) - BORDER, axis=1)
+        tied = np.cumsum(cosines >= cosines.max(axis=1, keepdims=True) - TIE, axis=1)
         choices = members["lot"].to_numpy() % tied[:, -1]
         nearest = (tied > choices[:, None]).argmax(axis=1)
         distances = np.linalg.norm(points - centres[nearest], axis=1)

@@ -47,17 +47,14 @@ def embedding_classes(
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
     rows = _usable(embeddings)
-    distinct = rows.where(F.col("vector").isNotNull()).groupBy("vector").count()
-    vectors = materialize(
-        distinct.select(
-            F.monotonically_increasing_id().alias("node"), F.col("count").alias("copies"), "vector"
-        )
-    )
+    distinct = rows.where(F.col("vector").isNotNull()).groupBy("digest")
+    merged = distinct.agg(F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
+    vectors = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
     findings = materialize(_traverse(vectors, threshold, max_cell))
 
     # Every point finds itself, and with that the row itself among its copies.
     degrees = findings.groupBy("node").agg((F.sum("neighbours") - 1).alias("n_links"))
-    members = rows.join(vectors.join(degrees, "node"), "vector", "left")
+    members = rows.join(vectors.join(degrees, "node"), "digest", "left")
     members = materialize(members.select("vec_id", "node", "n_links"))
     rooted = with_roots(members, "node", findings.select("node", "root"))
     return with_component_ids(rooted, "vec_id").select(
@@ -69,13 +66,14 @@ def embedding_classes(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """vec_id, and the vector unless it can link with nothing. Floats stay floats, to save space."""
+    """vec_id, the vector unless it can link with nothing, and a 128-bit digest to join it by."""
     is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     is_sound = F.forall(vector, lambda x: or_false(is_finite(x)))
     has_direction = F.exists(vector, lambda x: x != 0)
     usable = F.when(is_sound & has_direction, vector)
-    return embeddings.select(as_id("vec_id"), usable.alias("vector"))
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)])
+    return embeddings.select(as_id("vec_id"), usable.alias("vector")).withColumn("digest", digest)
 
 
 def _traverse(vectors: DataFrame, threshold: float, max_cell: int) -> DataFrame:
