@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm import corpus
 from waferline.llm import queries
-from waferline.llm.packing import SHARD_STRIDE, Packing, best_fit, pack_documents
+from waferline.llm.__main__ import main
+from waferline.llm.packing import SHARD_STRIDE, Packing, best_fit, fill_sequences, pack_documents
+from waferline.llm.token_files import read_token_files
 from waferline.schemas import BIGINT, TEXT, struct
 from waferline.sources.tables import small_table
 
@@ -98,5 +101,23 @@ def test_sample_documents_fill_their_sequences(spark, sample_dir):
     assert len(checked_sequences(pieces, packing)) <= tokens / packing.capacity + 1 + for_leftovers
 
 
+def test_a_plan_is_filled_from_token_files_written_on_the_command_line(spark, tmp_path):
+    rows = [corpus.doc(number, corpus.prose(number, 3 * number)) for number in range(20)]
+    docs = corpus.documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token_file_round_trip", str(tmp_path), str(tmp_path)])
+    tokens = read_token_files(spark, f"{tmp_path}/tokens")
+
+    packing = Packing(capacity=64)
+    plan = pack_documents(queries.packing_items(docs.union(docs)), packing)
+    ids = [each.ids for each in corpus.library_tokenizer().encode_batch([row[1] for row in rows])]
+    filled = dict(rows_of(fill_sequences(plan, tokens).select("sequence_id", "ids")))
+    for number, held in checked_sequences(corpus.records(plan), packing).items():
+        pieces = [ids[each["doc_id"]][each["doc_offset"] :][: each["length"]] for each in held]
+        assert np.frombuffer(filled[number], "<u4").tolist() == sum(pieces, [])
+    with pytest.raises(Exception, match="document 7 are missing"):
+        fill_sequences(plan, tokens.where("doc_id <> 7")).collect()
+
+
 def test_empty_table(spark):
     assert pack_documents(small_table(spark, [], ITEMS)).isEmpty()

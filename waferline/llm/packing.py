@@ -22,6 +22,7 @@ from waferline.scratch import materialize
 
 DOCUMENT = ["doc_id", "source", "cluster", "n_tokens"]
 SHARD_STRIDE = 1 << 24
+ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,31 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return pieces.groupBy("shard").applyInArrow(pack, schema.toNullable())
 
 
+def fill_sequences(plan: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Carry out a plan: each sequence_id with its `ids`, and its pieces' `doc_ids` and `lengths`.
+
+    `tokens` has one row per doc_id, with `ids` as `read_token_files` gives them; the result's are
+    in that form too. A piece whose tokens are not all there fails the job.
+    """
+    start, size = F.col("doc_offset") * ID_BYTES + 1, F.col("length") * ID_BYTES
+    ids = F.substring("ids", start.cast("int"), size.cast("int"))
+    lacking = F.raise_error(F.format_string("Tokens of document %s are missing", "doc_id"))
+    checked = F.when(F.length(ids) == size, ids).otherwise(lacking).alias("ids")
+    piece, pieces = F.struct("sequence_offset", "doc_id", "length", checked), F.col("pieces")
+    return (
+        plan.where(F.col("length") > 0)
+        .join(tokens.select("doc_id", "ids"), "doc_id", "left")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.aggregate(pieces["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            pieces["doc_id"].alias("doc_ids"),
+            pieces["length"].alias("lengths"),
+        )
+    )
+
+
 def best_fit(
     lengths: Sequence[int],
     sources: Sequence[Hashable],

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waferline.llm.chat import format_conversations
 from waferline.llm.embedding_dedup import embedding_classes
 from waferline.llm.mixing import mix_sources
 from waferline.llm.packing import pack_documents
@@ -90,6 +91,11 @@ def token_file_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training texts, with the span of each turn and its loss mask."""
+    return format_conversations(corpus_table(spark, data_dir, "conversations"))
+
+
 def packing_items(docs: DataFrame) -> DataFrame:
     """What packing needs to know of documents. Equal texts form a duplicate cluster."""
     tokens = token_count(docs.sparkSession, F.col("text"), TOKENIZER).alias("n_tokens")
