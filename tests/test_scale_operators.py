@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.building import at
 from tests.comparison import assert_rows, rows_of
-from waferline.operators import intervals, quantiles
+from waferline.operators import intervals, neighbours, quantiles
 from waferline.operators.components import connected_components
 from waferline.operators.joins import attach
 from waferline.operators.neighbours import nearest_neighbours
+from waferline.operators.products import join_repeated
+from waferline.operators.repeats import expand
 from waferline.operators.running import running
 from waferline.schemas import BIGINT, DOUBLE, TEXT, TIME, struct
 from waferline.sources.tables import small_table
@@ -153,3 +155,40 @@ def test_nearest_neighbours_equal_those_of_all_pairs(spark, settings, count):
         for rank, distance in enumerate(sorted(math.dist(spots[key], s) for s in spots)[1:6], 1)
     ]
     assert_rows([(key, rank, distance) for key, rank, _, distance in found], expected)
+
+
+def test_outliers_do_not_meet_the_whole_dense_core(spark, monkeypatch):
+    """With ten times the points and askers, all pairs would be ten times as many per point."""
+    pairs, prune = [], neighbours._prune
+    monkeypatch.setattr(neighbours, "_prune", lambda *it: pairs.append(it[0].count()) or prune(*it))
+
+    def pairs_per_point(count: int) -> float:
+        is_outlier = F.col("id") % 50 == 0
+        spread = F.when(is_outlier, 30).otherwise(1)
+        axes = {axis: spread * F.randn(100 * seed) for seed, axis in enumerate("xyz")}
+        pairs.clear()
+        nearest_neighbours(spark.range(count).withColumns(axes), "id", "xyz", is_outlier, 5)
+        return sum(pairs) / count
+
+    assert pairs_per_point(400_000) < 2 * pairs_per_point(40_000)
+
+
+def largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
+    left = spark.range(1500).selectExpr("if(id < 1200, 0, id) AS key", "id % 2 AS a")
+    right = spark.range(1400).selectExpr("if(id < 1100, 0, nullif(id, 1399)) AS key", "id % 3 AS b")
+    joined = join_repeated(left, right, "key")
+    expected = left.join(right, "key").groupBy("key", "a", "b").count()
+    assert_rows(joined.groupBy(*joined.columns).count(), rows_of(expected))
+    assert largest_task_share(joined) < 0.35
+
+
+def test_a_row_with_very_many_repeats_is_expanded_by_many_tasks(spark):
+    counts = small_table(spark, [(None,), (0,), (1,), (10,), (11,), (1000,)], struct(times=BIGINT))
+    repeats = expand(counts, F.col("times"), "index", run_rows=10)
+    assert_rows(repeats, [(times, index) for times in (1, 10, 11, 1000) for index in range(times)])
+    assert largest_task_share(repeats) < 0.2

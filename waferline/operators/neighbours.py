@@ -1,8 +1,10 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Points that are close along a Z-order curve give each point a radius that certainly holds its k
-nearest. A join on grid cells of about that radius then finds everything within it. The curve only
-affects how tight the radius is, never the result, and dense regions get small cells by themselves.
+Points that are close along a Z-order curve give each asker a first radius. Then all points start
+in one cell. In each round, the cells that some asker still reaches are divided by a grid, and every
+new cell gets its number of points and their bounding box. The nearest cells that together hold
+enough points tighten the radius, and cells beyond it are dropped. An outlier thus never looks into
+more of a dense core than the side that faces it. The curve affects the work, never the result.
 """
 
 import math
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 
 from waferline.functions.numbers import EPSILON
 from waferline.operators.joins import attach
-from waferline.scratch import materialize
+from waferline.scratch import LoopState
 
+GRID_SIDE = 3
+# A cell with at most this many points falls apart into single ones.
+FEW_POINTS = 8
 _CURVE_BITS = 60
-_UNBOUNDED = 1e300
 
 
 def nearest_neighbours(
@@ -24,34 +28,22 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each asking point, its k nearest others as `neighbour_rank`, `neighbour_id`, `distance`.
 
-    `points` is read several times; materialize it first if it is costly to compute.
+    `key` must be unique. `points` is read several times; materialize it first if it is costly.
     """
     located = points.withColumn("spot", F.array(*axes))
     askers = located.where(is_asking).select(key, "spot")
     # Points at one spot are interchangeable, and k + 1 of them answer any question.
-    at_spot = Window.partitionBy("spot").orderBy(key)
-    candidates = located.select(
-        F.col(key).alias("neighbour_id"), "spot", F.row_number().over(at_spot).alias("twin_no")
-    ).where(F.col("twin_no") <= k + 1)
-
-    radii = _radii(candidates, _curve_position(points, axes), k)
-    searches = materialize(radii.join(askers.select("spot").distinct(), "spot", "left_semi"))
-    near_spot = _nearest(_within_radius(searches, candidates, len(axes)), "spot", k + 1)
+    twin_no = F.row_number().over(Window.partitionBy("spot").orderBy(key)).alias("twin_no")
+    candidates = located.select(F.col(key).alias("neighbour_id"), "spot", twin_no)
+    candidates = candidates.where(F.col("twin_no") <= k + 1)
+
+    radii = _first_radii(candidates, _curve_position(points, axes), k + 1)
+    spots = radii.join(askers.select("spot"), "spot", "left_semi")
+    near_spot = _nearest(_search(spots, candidates, range(len(axes)), k + 1), "spot", k + 1)
     others = attach(askers, near_spot, ["spot"], "inner").where(F.col(key) != F.col("neighbour_id"))
     return _nearest(others, key, k).select(key, "neighbour_rank", "neighbour_id", "distance")
 
 
-def _nearest(pairs: DataFrame, owner: str, count: int) -> DataFrame:
-    by_distance = Window.partitionBy(owner).orderBy("distance", "neighbour_id")
-    ranked = pairs.withColumn("neighbour_rank", F.row_number().over(by_distance))
-    return ranked.where(F.col("neighbour_rank") <= count)
-
-
-def _distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
 def _curve_position(points: DataFrame, axes: Sequence[str]) -> Column:
     """Interleave the coordinates' bits, after squeezing outliers so they cost no resolution."""
     bits = _CURVE_BITS // len(axes)
@@ -70,40 +62,87 @@ def _spread(cell: Column, axes: Sequence[str]) -> Column:
     return F.conv(F.bin(cell), 2 ** len(axes), 10).cast("bigint")
 
 
-def _radii(candidates: DataFrame, position: Column, k: int) -> DataFrame:
-    """Per spot, a radius that holds k + 1 candidates, and the level of the grid that fits it."""
-    along_curve = Window.partitionBy("stretch").orderBy("position").rowsBetween(-2 * k, 2 * k)
-    distances = F.transform("beside", lambda other: _distance(F.col("spot"), other))
-    bound = F.least(F.get(F.sort_array(distances), k), F.lit(_UNBOUNDED))
+def _first_radii(candidates: DataFrame, position: Column, wanted: int) -> DataFrame:
+    """Per spot, a radius that holds `wanted` candidates; null if the curve shows too few."""
+
+    def distance(other: Column) -> Column:
+        squares = F.zip_with("spot", other, lambda a, b: (a - b) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    beside = Window.partitionBy("stretch").orderBy("position").rowsBetween(-2 * wanted, 2 * wanted)
+    radius = F.get(F.sort_array(F.transform("beside", distance)), wanted - 1)
     return (
         candidates.withColumn("position", position)
-        .repartitionByRange("position")
+        .repartitionByRange("position", "spot")
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("beside", F.collect_list("spot").over(along_curve))
+        .withColumn("beside", F.collect_list("spot").over(beside))
         .where(F.col("twin_no") == 1)
-        .select("spot", (bound * (1 + EPSILON) + EPSILON).alias("radius"))
-        .withColumn("level", F.ceil(F.log2("radius")))
+        .select("spot", (radius * (1 + EPSILON)).alias("radius"))
+    )
+
+
+def _search(spots: DataFrame, candidates: DataFrame, axes: range, wanted: int) -> DataFrame:
+    """Each spot with its `wanted` nearest candidates, and any that tie with them."""
+    point_state, cell_state, search_state = LoopState(), LoopState(), LoopState()
+    root = F.lit(0).cast("bigint")
+    filed = point_state.store(candidates.withColumns({"parent": root, "cell": root}))
+    cells = cell_state.store(_bounds(filed, axes))
+    needed = search_state.store(spots.withColumn("cell", root))
+    while True:
+        filed = point_state.store(_divide(filed, cells.join(needed, "cell", "left_semi"), axes))
+        cells = cell_state.store(_bounds(filed, axes))
+        needed = search_state.store(_prune(_with_children(needed, cells, axes), wanted))
+        if needed.where("size > 1").isEmpty():
+            return needed.select("spot", "neighbour_id", "distance")
+
+
+def _bounds(filed: DataFrame, axes: range) -> DataFrame:
+    coordinates = [F.col("spot")[axis] for axis in axes]
+    return filed.groupBy("parent", "cell").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.min, coordinates)).alias("low"),
+        F.array(*map(F.max, coordinates)).alias("high"),
+        F.min("neighbour_id").alias("neighbour_id"),
     )
 
 
-def _within_radius(searches: DataFrame, candidates: DataFrame, dimensions: int) -> DataFrame:
-    """Cells of a level are 2 ** level wide, so a search touches at most three per axis."""
-    width, radius = F.pow(2.0, "level"), F.col("radius")
-    levels = searches.agg(F.collect_set("level")).first()[0]
-    filed = candidates.select(
-        "neighbour_id",
-        F.col("spot").alias("found_at"),
-        F.explode(F.lit(levels).cast("array<bigint>")).alias("level"),
+def _divide(filed: DataFrame, cells: DataFrame, axes: range) -> DataFrame:
+    """Move the points of `cells` into cubes, a grid of which covers their bounding box."""
+    spot, low, high = F.col("spot"), F.col("low"), F.col("high")
+    extent = F.array_max(F.array(*[high[axis] - low[axis] for axis in axes]))
+    steps = [F.floor((spot[axis] - low[axis]) / extent * GRID_SIDE) for axis in axes]
+    cube = F.xxhash64("cell", *[F.least(step, F.lit(GRID_SIDE - 1)) for step in steps])
+    falls_apart = (F.col("size") <= FEW_POINTS) | (extent == 0)
+    child = F.when(falls_apart, F.monotonically_increasing_id()).otherwise(cube)
+    return filed.join(cells.select("cell", "size", "low", "high"), "cell").select(
+        "neighbour_id", "spot", F.col("cell").alias("parent"), child.alias("cell")
     )
-    cell = [f"cell_{axis}" for axis in range(dimensions)]
-    for axis, name in enumerate(cell):
-        centre = F.col("spot")[axis]
-        touched = F.sequence(F.floor((centre - radius) / width), F.floor((centre + radius) / width))
-        searches = searches.withColumn(name, F.explode(touched))
-        filed = filed.withColumn(name, F.floor(F.col("found_at")[axis] / width))
+
+
+def _with_children(needed: DataFrame, cells: DataFrame, axes: range) -> DataFrame:
+    """Each spot with the children of its cells, and its least and greatest distance from each."""
+    least = greatest = F.lit(0.0)
+    for axis in axes:
+        spot, low, high = (F.col(name)[axis] for name in ("spot", "low", "high"))
+        least += F.greatest(low - spot, spot - high, F.lit(0.0)) ** 2
+        greatest += F.greatest(spot - low, high - spot) ** 2
+    distances = {"distance": F.sqrt(least), "furthest": F.sqrt(greatest)}
+    children = needed.selectExpr("spot", "radius", "cell AS parent").join(cells, "parent")
+    return children.withColumns(distances).drop("parent", "low", "high")
+
+
+def _prune(cells: DataFrame, wanted: int) -> DataFrame:
+    """Keep the cells that reach into the smallest ball known to hold `wanted` points."""
+    of_spot = Window.partitionBy("spot")
+    held = F.sum("size").over(of_spot.orderBy("furthest"))
     return (
-        filed.join(searches, ["level", *cell])
-        .withColumn("distance", _distance(F.col("spot"), F.col("found_at")))
-        .where(F.col("distance") <= radius)
-        .select("spot", "neighbour_id", "distance")
+        cells.withColumn("enough", F.when(held >= wanted, F.col("furthest")))
+        .withColumn("radius", F.least("radius", F.min("enough").over(of_spot)))
+        .where(F.col("radius").isNull() | (F.col("distance") <= F.col("radius")))
     )
+
+
+def _nearest(pairs: DataFrame, owner: str, count: int) -> DataFrame:
+    by_distance = Window.partitionBy(owner).orderBy("distance", "neighbour_id")
+    ranked = pairs.withColumn("neighbour_rank", F.row_number().over(by_distance))
+    return ranked.where(F.col("neighbour_rank") <= count)
