@@ -79,6 +79,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert second.count() == 3
 
 
+def test_a_block_releases_only_its_own_copies(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.releasing_copies(spark):
+        inner = scratch.materialize(earlier)
+    assert not any(files.exists(spark, file) for file in inner.inputFiles())
+    assert earlier.count() == 3
+
+
 def test_only_temporary_folders_can_be_discarded(spark, tmp_path):
     files.discard_temporary(spark, str(tmp_path))
     assert tmp_path.exists()

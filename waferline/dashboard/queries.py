@@ -9,7 +9,7 @@ from waferline.operators.measurements import process_measurements
 from waferline.operators.results import YIELD
 from waferline.operators.steps import flatten_steps
 from waferline.plans.daily_etl import process_fact
-from waferline.scratch import output_folder
+from waferline.scratch import materialize, output_folder
 from waferline.sources.tables import table, tables
 
 
@@ -21,7 +21,7 @@ def etch_yield_view(
     results, equipment = tables(spark, data_dir, "yield_results", "dim_equipment")
     steps = flatten_steps(logs, "dt")
     measurements = process_measurements(readings, steps, [PRESSURE], step_name=step_name)
-    return view.publish(view.yield_view(results, measurements, equipment, step_name))
+    return view.publish(view.yield_view(results, materialize(measurements), equipment, step_name))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +81,8 @@ def filter_tool_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_yield_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both facts side by side: each result with the measurements of all its wafer's steps."""
     readings, logs = tables(spark, data_dir, "sensor_readings", "wafer_logs")
-    return view.join_facts(table(spark, data_dir, "yield_results"), process_fact(readings, logs))
+    measurements = materialize(process_fact(readings, logs))
+    return view.join_facts(table(spark, data_dir, "yield_results"), measurements)
 
 
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from waferline.operators.products import join_repeated
 from waferline.operators.results import REASON, YIELD
 from waferline.plans.loading import Target
 from waferline.schemas import PROCESS_FACT, YIELD_FACT
-from waferline.scratch import materialize
 
 VIEW_NAME = "etch_yield_view"
 MEAN_PRESSURE = f"avg_{PRESSURE}_avg"
@@ -20,8 +19,11 @@ def only_step(rows: DataFrame, step_name: str | None = ETCH_STEP) -> DataFrame:
 
 
 def join_facts(yields: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Every result with every step of its wafer, on any day, dated by the result."""
-    return join_repeated(yields, materialize(measurements.drop("dt")), "wafer_id")
+    """Every result with every step of its wafer, on any day, dated by the result.
+
+    Both facts are read twice; materialize one that is not stored.
+    """
+    return join_repeated(yields, measurements.drop("dt"), "wafer_id")
 
 
 def join_equipment(rows: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -49,6 +51,6 @@ def publish(view: DataFrame, name: str = VIEW_NAME) -> DataFrame:
 
 
 def warehouse_view(warehouse: Target, step_name: str | None = ETCH_STEP) -> DataFrame:
-    """The published view over a loaded warehouse. Publish it again after the next load."""
+    """The published view over a loaded warehouse."""
     star = map(warehouse.table, (YIELD_FACT, PROCESS_FACT, "dim_equipment"))
     return publish(yield_view(*star, step_name))

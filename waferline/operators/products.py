@@ -25,10 +25,10 @@ def join_repeated(
         F.ceil(sizes[1] / tile_side).alias("_columns"),
         (sizes[0].cast("double") * sizes[1] > tile_side**2).alias("is_large"),
     )
-    large = materialize(tilings.where("is_large").drop("is_large"))
-    if large.isEmpty():
+    if tilings.where("is_large").isEmpty():
         return left.join(right, key)
 
+    large = materialize(tilings.where("is_large").drop("is_large"))
     tile = [key, "_rows", "_columns"]
 
     def tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:

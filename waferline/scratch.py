@@ -3,11 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline.sources import files
 
+_releasable: ContextVar[list[str]] = ContextVar("releasable")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -37,7 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers prune columns independently, and gives the
     planner a measured size on which to base its choice of a broadcast.
     """
-    return _copy(rows.sparkSession, rows, new_folder(rows.sparkSession, "stage"))
+    folder = new_folder(rows.sparkSession, "stage")
+    _releasable.get([]).append(folder)
+    return _copy(rows.sparkSession, rows, folder)
+
+
+@contextmanager
+def releasing_copies(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of the block, all that this thread has materialized within it."""
+    folders: list[str] = []
+    outer = _releasable.set(folders)
+    try:
+        yield
+    finally:
+        _releasable.reset(outer)
+        for folder in folders:
+            files.discard_temporary(spark, folder)
 
 
 @contextmanager
