@@ -33,7 +33,7 @@ class StepMeasurements(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.readings = AppendTable(spark, f"{root}/readings", DATED_READINGS, "reading_date")
-        self.passes = AppendTable(spark, f"{root}/passes", DATED_PASSES)
+        self.passes = AppendTable(spark, f"{root}/passes", DATED_PASSES, order=["start_date"])
         self.table = SummaryTable(spark, f"{root}/statistics", KEY, "start_date")
 
     def prepare(self, readings: DataFrame, logs: DataFrame) -> DataFrame:

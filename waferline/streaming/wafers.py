@@ -42,7 +42,7 @@ class WaferRuns(StreamJob):
     def __init__(self, spark: SparkSession, root: str, max_gap_sec: int = 120):
         super().__init__(spark, root)
         self.max_gap_sec = max_gap_sec
-        self.table = UpsertTable(spark, f"{root}/runs", RUNS, [*WAFER_ON_TOOL, "start_time"])
+        self.table = UpsertTable(spark, f"{root}/runs", RUNS, ["start_time", *WAFER_ON_TOOL])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return complete(readings, *WAFER_ON_TOOL, "reading_time")
@@ -87,7 +87,7 @@ class SpikeAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, min_moments: int = 3):
         super().__init__(spark, root)
         self.min_moments = min_moments
-        self.symptoms = AppendTable(spark, f"{root}/symptoms", SYMPTOMS)
+        self.symptoms = AppendTable(spark, f"{root}/symptoms", SYMPTOMS, order=["alert_date"])
         self.table = UpsertTable(spark, f"{root}/alerts", ALERTS, ALERT_KEY.names)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
