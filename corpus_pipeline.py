@@ -20,7 +20,7 @@ from waferline.llm.queries import TOKENIZER, packing_items
 from waferline.llm.rows import boxed, corpus_table, unboxed
 from waferline.llm.simhash import drop_near_duplicates
 from waferline.llm.token_counts import token_count
-from waferline.scratch import LoopState, materialize
+from waferline.scratch import LoopState, materialize, releasing_copies
 from waferline.session import build_session
 
 
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet and read by the next."""
     docs, latest = corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = latest.store(stage(spark, docs, sf_dir))
+        with releasing_copies(spark):
+            docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
