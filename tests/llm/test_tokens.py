@@ -66,6 +66,11 @@ def test_cutting_texts_into_pieces_changes_no_token(texts):
     assert run.ids.tolist() == [token for text in texts for token in [*ids_of(text), 0]]
 
 
+def test_every_character_up_to_cyrillic_is_counted_as_the_library_does():
+    texts = [f"a{chr(code)}b {chr(code)}{chr(code)}" for code in range(0x530)]
+    assert worker_side()[0].count(pa.array(texts)).tolist() == [len(ids_of(text)) for text in texts]
+
+
 def test_the_memo_forgets_rare_pieces_and_stays_right():
     asked = []
     memo = PieceMemo(lambda new: asked.extend(new) or list(map(len, new)), pa.int32(), capacity=900)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from waferline.llm.tasks import utf8
 
 MEMO_BYTES = 64 << 20
+BYTES_AT_ONCE = 1 << 16
 PIECES_AT_ONCE = 8192
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -70,7 +71,9 @@ def cut(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     offsets = offsets - offsets[0]
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = table.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    for start in range(0, len(data), BYTES_AT_ONCE):
+        window = data[start : start + BYTES_AT_ONCE + 1].astype(np.uint16)
+        is_cut[start + 1 : start + len(window)] = table.take(window[:-1] << 8 | window[1:])
     after_wide = 1 + np.flatnonzero(is_cut[1:] & (data >= 0x80))
     is_cut[after_wide[np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)]] = False
     is_cut[offsets] = True
@@ -98,6 +101,8 @@ class PieceMemo:
         results = self._results.take(slots).take(encoded.indices)
         while self._pieces.nbytes + self._results.nbytes > self._capacity and len(self._uses):
             self._forget_half()
+        # The memo is copied as it grows, and the allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return results
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:

@@ -20,8 +20,11 @@ from waferline.llm.pieces import PieceMemo, cut, cut_table, is_plain_byte_level,
 from waferline.llm.rows import as_id, as_text
 from waferline.llm.tasks import per_worker, text_slices
 
-# How byte-level vocabularies spell the space.
-SPACE_SYMBOL = "Ġ"
+# Byte-level vocabularies spell a byte as its Latin-1 character, but these from U+0100 onwards.
+INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate(INVISIBLE_BYTES)}
+# Up to the end of Cyrillic, all current versions of Unicode agree on what a letter is.
+LAST_SETTLED_LETTER = "\u04ff"
 UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
@@ -110,8 +113,9 @@ class TokenCounter:
         return counts
 
     def _count_piece(self, piece: str) -> int:
-        if piece.isascii() and piece.removeprefix(" ").isalpha():
-            return merged_length(piece.replace(" ", SPACE_SYMBOL), self._ranks)
+        if piece.removeprefix(" ").isalpha() and max(piece) <= LAST_SETTLED_LETTER:
+            word = piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            return merged_length(word, self._ranks)
         stretches = self._added.split(piece)
         words = [word for text in stretches for word, _ in self._splitter.pre_tokenize_str(text)]
         return len(stretches) - 1 + sum(merged_length(word, self._ranks) for word in words)
