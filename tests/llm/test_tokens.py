@@ -16,7 +16,7 @@ from waferline.llm import queries, token_files
 from waferline.llm.pieces import PieceMemo, read_definition
 from waferline.llm.queries import TOKENIZER
 from waferline.llm.tasks import text_slices
-from waferline.llm.token_counts import TokenCounter, count_tokens, merged_length
+from waferline.llm.token_counts import Merges, TokenCounter, count_tokens
 from waferline.llm.token_files import Encoder, read_token_files, write_token_files
 from waferline.llm.token_shards import TokenShard
 
@@ -51,9 +51,9 @@ def counted(rows: list[tuple], limit: int) -> list[tuple]:
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
-    assert merged_length("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
-    assert merged_length("aaab", {("a", "a"): 0, ("a", "b"): 1, ("aa", "ab"): 2}) == 1
-    assert merged_length("", {}) == 0
+    assert Merges([(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")]).length_of(b"abc") == 2
+    assert Merges([(b"a", b"a"), (b"a", b"b"), (b"aa", b"ab")]).length_of(b"aaab") == 1
+    assert Merges([]).length_of(b"") == 0
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

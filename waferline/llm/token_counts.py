@@ -6,9 +6,8 @@ the lowest merge rank, and every merge takes one from the count. No token id is
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from waferline.llm.tasks import per_worker, text_slices
 
 # Byte-level vocabularies spell a byte as its Latin-1 character, but these from U+0100 onwards.
 INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate(INVISIBLE_BYTES)}
+RESPELLED_BYTES = dict(enumerate(INVISIBLE_BYTES, 0x100))
 # Up to the end of Cyrillic, all current versions of Unicode agree on what a letter is.
 LAST_SETTLED_LETTER = "\u04ff"
 UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -63,30 +62,52 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
     return byte_pair_count(text.cast("string"))
 
 
-def merged_length(word: Sequence[str], ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many symbols remain after all merges. Among equal ranks the leftmost pair goes first."""
-    rank_of = ranks.get
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(word))) if rank is not None]
-    heapify(heap)
-    count = len(word)
-    # The empty symbol after the end pairs with nothing; index -1 reaches it from the start too.
-    symbols = [*word, ""]
-    before, after = list(range(-1, count)), list(range(1, count + 1))
-    while heap:
-        rank, at = heappop(heap)
-        absorbed = after[at]
-        if rank_of((symbols[at], symbols[absorbed])) != rank:
-            continue
-        merged = symbols[at] = symbols[at] + symbols[absorbed]
-        symbols[absorbed] = ""
-        count -= 1
-        left, right = before[at], after[absorbed]
-        after[at], before[right] = right, at
-        if (rank := rank_of((symbols[left], merged))) is not None:
-            heappush(heap, (rank, left))
-        if (rank := rank_of((merged, symbols[right]))) is not None:
-            heappush(heap, (rank, at))
-    return count
+class Merges:
+    """Pairs of byte strings in the order in which they merge.
+
+    A byte is its own symbol, and longer strings are numbered as they first appear. For each left
+    symbol, a small table gives the rank of every right symbol that it merges with.
+    """
+
+    def __init__(self, pairs: Iterable[tuple[bytes, bytes]]) -> None:
+        numbers = {bytes([byte]): byte for byte in range(256)}
+        merges = [
+            [numbers.setdefault(part, len(numbers)) for part in (left, right, left + right)]
+            for left, right in pairs
+        ]
+        # The last table stays empty, so the symbol -1 merges with nothing.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(len(numbers) + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
+        self._products = [product for *_, product in merges]
+
+    def length_of(self, word: bytes) -> int:
+        """How many symbols remain after all merges. Among equal ranks the leftmost goes first."""
+        ranks, products = self._ranks, self._products
+        count = size = len(word)
+        # A heap entry is rank * size + position, which compares faster than a pair would.
+        first_ranks = map(dict.get, map(ranks.__getitem__, word), word[1:])
+        heap = [rank * size + at for at, rank in enumerate(first_ranks) if rank is not None]
+        heapify(heap)
+        symbols = [*word, -1]
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        while heap:
+            entry = heappop(heap)
+            at, rank = entry % size, entry // size
+            absorbed = after[at]
+            if ranks[symbols[at]].get(symbols[absorbed]) != rank:
+                continue
+            merged = symbols[at] = products[rank]
+            symbols[absorbed] = -1
+            count -= 1
+            left = before[at]
+            right = after[at] = after[absorbed]
+            before[right] = at
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(heap, rank * size + left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(heap, rank * size + at)
+        return count
 
 
 class TokenCounter:
@@ -94,10 +115,9 @@ class TokenCounter:
 
     def __init__(self, source: str) -> None:
         definition = json.loads(source)
-        self._ranks = {
-            tuple(merge.split(" ") if isinstance(merge, str) else merge): rank
-            for rank, merge in enumerate(definition["model"]["merges"])
-        }
+        merges = definition["model"]["merges"]
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        self._length_of = Merges(tuple(map(_spelled_bytes, pair)) for pair in pairs).length_of
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
@@ -114,8 +134,11 @@ class TokenCounter:
 
     def _count_piece(self, piece: str) -> int:
         if piece.removeprefix(" ").isalpha() and max(piece) <= LAST_SETTLED_LETTER:
-            word = piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            return merged_length(word, self._ranks)
+            return self._length_of(piece.encode())
         stretches = self._added.split(piece)
         words = [word for text in stretches for word, _ in self._splitter.pre_tokenize_str(text)]
-        return len(stretches) - 1 + sum(merged_length(word, self._ranks) for word in words)
+        return len(stretches) - 1 + sum(map(self._length_of, map(_spelled_bytes, words)))
+
+
+def _spelled_bytes(spelling: str) -> bytes:
+    return spelling.translate(RESPELLED_BYTES).encode("latin-1")
