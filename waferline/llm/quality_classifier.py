@@ -1,7 +1,7 @@
 """Scoring documents for quality with an additive model learnt from labelled ones.
 
-Tasks compute the features and the scores. Only the feature rows of a bounded training sample
-reach the driver, and only the model's small lookup tables leave it.
+Tasks compute the features and the scores. Only the feature rows of a bounded training sample are
+collected, and only the model's small lookup tables are sent out again.
 """
 
 from dataclasses import dataclass

@@ -65,7 +65,7 @@ def judge_documents(
     once in the calibration. Other columns are ignored, and an empty table gives an empty result.
     """
     measured = materialize(_measure(docs.select(*_inputs(limit))))
-    return _judge(measured, labels, limit).select(
+    return _apply_rules(measured, labels, limit).select(
         "doc_id", *COUNTS, "base_failed", "kept", "failed_rules", "risk_bound"
     )
 
@@ -75,7 +75,7 @@ def filter_by_rules(
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all of their columns as they are."""
     measured = materialize(_measure(boxed(docs, *_inputs(limit))))
-    return unboxed(_judge(measured, labels, limit).where("kept"))
+    return unboxed(_apply_rules(measured, labels, limit).where("kept"))
 
 
 def calibrate_cutoffs(
@@ -190,7 +190,7 @@ def _line_counts(lines: Column) -> Column:
     return _named(n_lines=count, n_dup_lines=count - F.size(F.array_distinct(lines)))
 
 
-def _judge(measured: DataFrame, labels: DataFrame, limit: RiskLimit) -> DataFrame:
+def _apply_rules(measured: DataFrame, labels: DataFrame, limit: RiskLimit) -> DataFrame:
     broken = [F.when(signal > F.col("cutoffs")[rule], rule) for rule, signal in _signals().items()]
     judged = attach(measured, _calibrate(measured, labels, limit), ["stratum"])
     return judged.withColumn("failed_rules", F.concat_ws(",", *broken)).withColumn(
