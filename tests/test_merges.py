@@ -77,6 +77,9 @@ def test_key_ranges_cover_all_keys_and_little_else(pairs):
     assert_rows(everything.where(nearby), [(key, 0) for key in wanted])
     assert everything.where(batched.near(pairs(), "key")).isEmpty()
 
+    unrelated = pairs(*[(f"{chr(0x100 + number)}x", 0) for number in range(1600)])
+    assert unrelated.where(batched.near(unrelated, "key")).count() == 1600
+
 
 def test_a_merge_of_one_wafer_reads_no_rows_of_other_lots(spark, tmp_path):
     current = CurrentYield(spark, str(tmp_path))

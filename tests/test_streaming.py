@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.building import NAN, at, day, delivery, frame, log, reading, result, step, write_table
 from tests.comparison import assert_rows
-from tests.faults import stop_after_storing, stop_before_writing
+from tests.faults import only_readable_for, stop_after_storing, stop_before_writing
 from waferline.fab import PRESSURE, RF_POWER
 from waferline.plans.landing import land
 from waferline.sources.layout import FEEDS
@@ -124,6 +124,23 @@ def test_a_superseded_result_leaves_no_trace(run):
     assert_rows(job.result(), expected)
 
 
+def test_a_retest_reads_no_wafers_of_other_lots_and_days(spark, tmp_path):
+    job = YieldDashboard(spark, str(tmp_path))
+    for lot in range(5):
+        results = [result(90.0, wafer=f"W-{lot}-{slot}", on=lot) for slot in range(4)]
+        job.store(frame(spark, "yield_results", *results), lot)
+    with only_readable_for("W-2-1", tmp_path / "wafers") as readable_share:
+        job.store(frame(spark, "yield_results", result(50.0, wafer="W-2-1", on=2)), 5)
+    assert readable_share < 0.25
+    assert_rows(job.result().where("min_yield < 90"), [(day(2), "None", 4, 80.0, 50.0)])
+
+
+def test_state_partitions_follow_the_session(run, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    run(ToolStatus, sensor_readings=[[reading(1, 1.0)]], dim_equipment=[[]])
+    assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 3
+
+
 def test_a_day_is_released_once_when_its_last_feed_arrives(run):
     sensor, results, logs = (feed.file_name(day()) for feed in FEEDS)
     waves = [

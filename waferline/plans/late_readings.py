@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.functions import moments
-from waferline.functions.clock import date_of
+from waferline.functions.clock import date_of, midnight
 from waferline.operators.days import distinct_days
 from waferline.operators.intervals import join_intervals
 from waferline.operators.joins import attach, complete, stack
@@ -47,7 +47,7 @@ class RepairedStatistics:
         daily = struct(*STATISTICS, reading_date=DATE)
         passes = struct(*PASS_SCHEMA, logged=DATE)
         self.readings = AppendTable(spark, f"{root}/readings", readings, "reading_date", BY_WAFER)
-        self.passes = AppendTable(spark, f"{root}/passes", passes, order=BY_WAFER)
+        self.passes = AppendTable(spark, f"{root}/passes", passes, order=[*BY_WAFER, "end_time"])
         self.daily = UpsertTable(spark, f"{root}/daily", daily, [*KEY, "reading_date"])
         self.table = UpsertTable(spark, f"{root}/statistics", STATISTICS, KEY)
 
@@ -82,8 +82,9 @@ class RepairedStatistics:
     def _summarise(self, visits: DataFrame, nearby: Column) -> DataFrame:
         days = distinct_days(visits, day="reading_date")
         readings = self.readings.read().where(F.col("reading_date").isin(days) & nearby)
+        since = midnight(F.lit(min(days, default=None)).cast("date"))
         passes = (
-            _per_day(self.passes.read().where(nearby), days)
+            _per_day(self.passes.read().where(nearby & (F.col("end_time") >= since)), days)
             .groupBy(*PASS, "reading_date")
             .agg(F.min("logged").alias("logged"))
         )
