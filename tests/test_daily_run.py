@@ -129,6 +129,7 @@ MALFORMED = {
     "unclosed quote": (YIELD, YIELD_HEADER + 'W1,B1,90,"open\nW2,B1,91,None\nW3,B1,92,None\n'),
     "two unclosed quotes": (YIELD, YIELD_HEADER + 'W1,B1,90,"open\nW2,B1,91,"open too\n'),
     "junk": (YIELD, "export not finished"),
+    "not even a header": (YIELD, "\r\n\n"),
     "cut-off array": (WAFER, json.dumps([LOG], indent=2)[:-9]),
     "junk after an array": (WAFER, f"[{LINE}]\n[{LINE}] junk"),
     "array among lines": (WAFER, f"{LINE}\n[{LINE}]"),
@@ -186,7 +187,7 @@ def test_a_missing_sensor_feed_costs_no_stored_statistics(spark, raw, processed)
 def test_each_part_is_read_by_its_own_header_however_long(spark, tmp_path):
     zone = RawZone(str(tmp_path))
     folder = zone.feed_path(YIELD, day())
-    put(f"{folder}/part-0", YIELD_HEADER + "W1,B1,90,None\n")
+    put(f"{folder}/part-0", "\n" + YIELD_HEADER + "W1,B1,90,None\n")
     header = f"\ufeff{'x' * 5000},BATCH_ID,wafer_id,failure_reason_code,final_yield_percentage"
     put(f"{folder}/part-1", header + '\r\n,B2,W2,12" wafer,NaN\r\n')
     expected = [("W1", "B1", 90.0, "None", day()), ("W2", "B2", NAN, '12" wafer', day())]
