@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.functions.numbers import EPSILON
+from waferline.functions.numbers import EPSILON, is_finite
 from waferline.operators.joins import attach
 from waferline.scratch import LoopState
 
@@ -112,7 +112,7 @@ def _divide(filed: DataFrame, cells: DataFrame, axes: range) -> DataFrame:
     extent = F.array_max(F.array(*[high[axis] - low[axis] for axis in axes]))
     steps = [F.floor((spot[axis] - low[axis]) / extent * GRID_SIDE) for axis in axes]
     cube = F.xxhash64("cell", *[F.least(step, F.lit(GRID_SIDE - 1)) for step in steps])
-    falls_apart = (F.col("size") <= FEW_POINTS) | (extent == 0)
+    falls_apart = (F.col("size") <= FEW_POINTS) | (extent == 0) | ~is_finite(extent)
     child = F.when(falls_apart, F.monotonically_increasing_id()).otherwise(cube)
     return filed.join(cells.select("cell", "size", "low", "high"), "cell").select(
         "neighbour_id", "spot", F.col("cell").alias("parent"), child.alias("cell")

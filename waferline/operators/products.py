@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.operators.repeats import expand
 from waferline.scratch import materialize
 from waferline.session import shuffle_partitions
 
@@ -32,12 +33,10 @@ def join_repeated(
     tile = [key, "_rows", "_columns"]
 
     def tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
-        return (
-            materialize(rows.join(large, key))
-            .withColumn(dealt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), dealt))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        )
+        place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), dealt)
+        placed = materialize(rows.join(large, key).withColumn(dealt, place))
+        copies = expand(placed, F.col(copied), "_copy").withColumn(copied, F.col("_copy"))
+        return copies.drop("_copy").repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     products = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile)
     others = left.join(large, key, "left_anti").join(right.join(large, key, "left_anti"), key)

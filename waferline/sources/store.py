@@ -24,7 +24,7 @@ S3_URI = re.compile(r"s3a?://(?P<path>(?P<bucket>[^/]+).*)")
 
 @dataclass(frozen=True)
 class Store:
-    """How a task reaches local, HDFS, S3 and GCS files. Made on the driver, used on executors."""
+    """How a task reaches local, HDFS, S3 and GCS files. It travels with the task."""
 
     s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
