@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waferline.dashboard import panels, view
 from waferline.fab import ETCH_STEP, MAIN_SENSORS
 from waferline.operators.days import day_range
-from waferline.plans import daily_etl, landing, loading
+from waferline.plans import daily_etl, landing, loading, retention
 from waferline.schemas import FEED_FILES
 from waferline.session import build_session
 from waferline.sources import feeds
 from waferline.sources.jdbc import JdbcWarehouse
 from waferline.sources.layout import Layout, RawZone
+from waferline.sources.tables import table
 from waferline.sources.warehouse import Warehouse
 from waferline.streaming.corrections import DeliveryLanding, SiteCorrections
 from waferline.streaming.ingest import LakeIngest, SensorIngest
@@ -106,6 +107,15 @@ def process_and_load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report.where("NOT is_loaded").isEmpty() else FEEDS_MISSING
 
 
+def expire_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store days of readings, summarise old ones, and print the folders that you may delete."""
+    readings = table(spark, args.data_dir, "sensor_readings")
+    history = retention.SensorHistory(spark, args.root, args.kept_days)
+    history.store(readings.where(readings["dt"].isin(_days(args))))
+    for folder in history.expire():
+        print(folder)
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's four data sets from a warehouse."""
     rows = view.warehouse_view(_warehouse(spark, args), args.step)
@@ -196,6 +206,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-facts", load_facts, "--dates", "--processed-root", "--sensors", *warehouse)
     command("process-and-load", process_and_load, *raw, *built, *warehouse)
 
+    sub = command("expire-history", expire_history, "--dates", "--data-dir")
+    sub.add_argument("--root", required=True, help="shared folder of the sensor store")
+    sub.add_argument("--kept-days", type=int, default=retention.KEPT_DAYS, help="days kept whole")
+
     sub = command("dashboard", dashboard, *warehouse, "--show")
     sub.add_argument("--output", required=True, help="folder for the four data sets")
     sub.add_argument("--step", default=ETCH_STEP, help="the process step to look at")

@@ -112,6 +112,17 @@ SELECT reading_time, equipment_id, wafer_id, sensor_name, sensor_value,
 FROM sensor_readings GROUP BY ALL
 """
 
+EXPIRE_SENSOR_HISTORY = """
+SELECT tier, equipment_id, sensor_name, date_trunc('hour', reading_time) AS hour_start,
+    count(*) AS row_count, count(value) AS value_count, avg(value) AS avg_value,
+    min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS stddev_value
+FROM (
+    SELECT *, if(max(dt) OVER () - dt >= 7, 'summary', 'raw') AS tier,
+        if(isfinite(sensor_value), sensor_value, NULL) AS value
+    FROM sensor_readings
+) GROUP BY ALL
+"""
+
 MERGE_WAFER_YIELD = """
 SELECT wafer_id, batch_id, final_yield_percentage, failure_reason_code,
     min(dt) OVER wafer AS first_dt, dt AS last_dt,

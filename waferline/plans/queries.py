@@ -15,6 +15,7 @@ from waferline.plans import archive, deliveries, landing
 from waferline.plans.current_yield import CurrentYield
 from waferline.plans.equipment_history import EquipmentHistory
 from waferline.plans.late_readings import RepairedStatistics
+from waferline.plans.retention import KEPT_DAYS, SensorHistory
 from waferline.schemas import DIMENSIONS
 from waferline.scratch import output_folder
 from waferline.sources.tables import spread, table, tables
@@ -62,6 +63,18 @@ def compact_sensor_readings(
     return archive.compact_readings(table(spark, data_dir, "sensor_readings"), path)
 
 
+def expire_sensor_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, kept_days: int = KEPT_DAYS
+) -> DataFrame:
+    """Backfill a sensor store that keeps recent days whole and older ones as hourly summaries."""
+    readings = table(spark, data_dir, "sensor_readings")
+    history = SensorHistory(spark, output_folder(spark, output, "sensor_history"), kept_days)
+    for batch in day_batches(readings, batches=BACKFILL_BATCHES):
+        history.store(readings.where(batch))
+        history.expire()
+    return history.result()
+
+
 def merge_wafer_yield(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the table of each wafer's current result, a run of days at a time."""
     results = table(spark, data_dir, "yield_results")

@@ -86,3 +86,25 @@ def discard_temporary(spark: SparkSession, folder: str) -> None:
     system, path = _locate(spark, folder)
     if system.cancelDeleteOnExit(path):
         system.delete(path, True)
+
+
+class OwnFolders:
+    """Makes folders that outlast the application, and can remove these but no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, parent: str, label: str) -> str:
+        system, path = _locate(self._spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        system.mkdirs(path)
+        folder = system.makeQualified(path).toString()
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder that `make` made, or one directly inside it; say whether it went."""
+        system, path = _locate(self._spark, folder)
+        path = system.makeQualified(path)
+        is_own = path.toString() in self._made or path.getParent().toString() in self._made
+        return is_own and system.delete(path, True)
