@@ -102,6 +102,19 @@ def test_a_broken_chain_fails_the_read(spark, tmp_path, tail):
         read_warc(spark, str(tmp_path), split_bytes=100).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [100, 1 << 20])
+def test_damage_can_be_reported_beside_the_sound_records(spark, tmp_path, split_bytes):
+    first = resource("a", b"1")
+    unclosed = resource("b", b"2")[:-4] + b"????"
+    cut_off = resource("d", resource("quoted", b"q") + b"more")[:-6]
+    (tmp_path / "broken.warc").write_bytes(first + unclosed + resource("c", b"3") + cut_off)
+    (tmp_path / "sound.warc.gz").write_bytes(resource("e", b"5", level=1))
+    found = read_warc(spark, str(tmp_path), split_bytes, report_damage=True)
+    expected = [(at * len(first), uri, not uri) for at, uri in enumerate(["a", None, "c", None])]
+    places = found.selectExpr("offset", "target_uri", "damage IS NOT NULL")
+    assert_rows(places, [*expected, (0, "e", False)])
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(small_table(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()

@@ -13,6 +13,7 @@ reading takes three steps:
 from collections.abc import Callable, Iterator
 from functools import partial
 from io import BufferedReader
+from math import inf
 from typing import BinaryIO
 
 import numpy as np
@@ -45,15 +46,19 @@ RECORD = struct(
     target_uri=TEXT,
     headers=MapType(TEXT, TEXT),
     payload=BinaryType(),
+    damage=TEXT,
 )
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, *, report_damage: bool = False
+) -> DataFrame:
     """One row of `RECORD` for each record in the `.warc` and `.warc.gz` files at `path`.
 
     Header names are in lower case, and the payload is the block without its HTTP header. A file
-    whose chain does not lead to its end fails the read with its name and the offset. An empty
-    folder gives no rows. The result does not depend on `split_bytes`.
+    whose chain does not lead to its end fails the read with its name and the offset. With
+    `report_damage`, that is a row with `damage` instead, and all records that the chain reaches
+    are kept. An empty folder gives no rows. The result does not depend on `split_bytes`.
     """
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
     archives = listing.select(F.col("_metadata.file_path").alias("file"), "length")
@@ -74,7 +79,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     entries = _reachable_entries(scanned, rounds).select(
         "file", (F.col("offset") - F.col("offset") % split_bytes).alias("start"), "offset"
     )
-    return per_split(scanned.join(entries, ["file", "start"]), _read_split, RECORD)
+    read = partial(_read_split, report_damage=report_damage)
+    return per_split(scanned.join(entries, ["file", "start"]), read, RECORD)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -143,24 +149,27 @@ def _scan_split(stream: BinaryIO, split: dict, compressed: bool) -> Iterator[dic
     yield split | {"candidates": list(zip(found, found.values(), exits, strict=True))}
 
 
-def _read_split(stream: BinaryIO, split: dict, compressed: bool) -> Iterator[dict]:
+def _read_split(
+    stream: BinaryIO, split: dict, compressed: bool, report_damage: bool
+) -> Iterator[dict]:
     successors = {each["offset"]: each["successor"] for each in split["candidates"]}
     offset = stream.seek(split["offset"])
-    try:
-        while offset < split["end"]:
-            if offset not in successors or successors[offset] > split["length"]:
+    while offset < split["end"]:
+        place, successor = {"file": split["file"], "offset": offset}, successors.get(offset, inf)
+        try:
+            if successor > split["length"]:
                 raise DamagedArchive("no complete record starts there")
-            data = stream.read(successors[offset] - offset)
-            for fields, block in parse_records(data, compressed):
-                yield {
-                    "file": split["file"],
-                    "offset": offset,
+            for fields, block in parse_records(stream.read(successor - offset), compressed):
+                yield place | {
                     "record_type": fields.get("warc-type"),
                     "record_id": fields.get("warc-record-id"),
                     "target_uri": fields.get("warc-target-uri"),
                     "headers": fields,
                     "payload": http_body(fields, block),
                 }
-            offset = successors[offset]
-    except DamagedArchive as error:
-        raise DamagedArchive(f"{split['file']} is damaged at byte {offset}: {error}") from None
+        except DamagedArchive as error:
+            message = f"{split['file']} is damaged at byte {offset}: {error}"
+            if not report_damage:
+                raise DamagedArchive(message) from None
+            yield place | {"damage": message}
+        offset = successor
