@@ -8,22 +8,25 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import doc, documents
 from waferline.llm import queries, token_files
-from waferline.llm.pieces import PieceMemo, read_definition
+from waferline.llm.pieces import PieceMemo, read_definition, tokenizer_path
 from waferline.llm.queries import TOKENIZER
 from waferline.llm.tasks import text_slices
-from waferline.llm.token_counts import Merges, TokenCounter, count_tokens
+from waferline.llm.token_counts import Merges, SentencePieceCounter, TokenCounter, count_tokens
 from waferline.llm.token_files import Encoder, read_token_files, write_token_files
 from waferline.llm.token_shards import TokenShard
 
+PIECE_MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b",
     *"'.,!<|>aZ7éß中😀\u0301",
     *["  ", "\n\n", "the", "'s", "'ll", "<|endoftext|>", "<|endoftext", "aaaaaaa"],
+    *[" " * 19, "\u2581", "<s>", "<0x41>", "\x00"],
 ]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
@@ -41,6 +44,12 @@ def ids_of(text: str | None, name: str = TOKENIZER) -> list[int]:
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+@cache
+def piece_model() -> tuple[SentencePieceCounter, SentencePieceProcessor]:
+    source = tokenizer_path(PIECE_MODEL).read_bytes()
+    return SentencePieceCounter(source), SentencePieceProcessor(model_proto=source)
+
+
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -66,6 +75,14 @@ def test_cutting_texts_into_pieces_changes_no_token(texts):
     assert run.ids.tolist() == [token for text in texts for token in [*ids_of(text), 0]]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.none() | TRICKY_TEXT, min_size=1, max_size=6))
+def test_merging_by_score_counts_as_sentencepiece_does(texts):
+    counter, library = piece_model()
+    expected = [len(library.encode(text or "")) for text in texts]
+    assert counter.count(pa.array(texts, pa.string())).tolist() == expected
+
+
 def test_every_character_up_to_cyrillic_is_counted_as_the_library_does():
     texts = [f"a{chr(code)}b {chr(code)}{chr(code)}" for code in range(0x530)]
     assert worker_side()[0].count(pa.array(texts)).tolist() == [len(ids_of(text)) for text in texts]
@@ -99,6 +116,13 @@ def test_counts_of_awkward_documents(spark):
     assert_rows(count_tokens(docs, TOKENIZER, limit=1), counted(rows, 1))
 
 
+def test_sentencepiece_counts_of_sample_and_awkward_documents(spark, sample_dir):
+    rows = [*corpus.awkward_docs(), *corpus.sample_rows(sample_dir, "documents")]
+    found = count_tokens(documents(spark, rows), PIECE_MODEL, limit=1)
+    expected = [(row[0], len(piece_model()[1].encode(row[1] or ""))) for row in rows]
+    assert_rows(found.select("doc_id", "n_tokens"), expected)
+
+
 def test_other_kinds_of_tokenizer_are_not_counted_wrongly(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), "word_bpe_49k.json", limit=1)

@@ -24,10 +24,15 @@ PIECES_AT_ONCE = 8192
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 
-def read_definition(tokenizer_file: str) -> str:
-    """The text of a tokenizer's JSON file. A bare name is looked up in $TOKENIZER_DIR."""
+def tokenizer_path(tokenizer_file: str) -> Path:
+    """A bare name is looked up in $TOKENIZER_DIR."""
     folder = "" if os.path.dirname(tokenizer_file) else os.environ.get("TOKENIZER_DIR", "")
-    return Path(folder, tokenizer_file).read_text(encoding="utf-8")
+    return Path(folder, tokenizer_file)
+
+
+def read_definition(tokenizer_file: str) -> str:
+    """The text of a tokenizer's JSON file."""
+    return tokenizer_path(tokenizer_file).read_text(encoding="utf-8")
 
 
 def is_plain_byte_level(definition: dict) -> bool:

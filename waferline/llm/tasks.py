@@ -8,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+S = TypeVar("S")
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
 
 
-def per_worker(spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:
+def per_worker(spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
     """A function that gives each Python worker its own `build(source)`, kept from task to task.
 
     `source` is broadcast, so it must be of a fixed size, like a tokenizer's definition.

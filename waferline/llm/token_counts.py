@@ -1,21 +1,31 @@
 """Counting byte-pair tokens without producing them.
 
-A word starts as one symbol per byte, held in a linked list. A heap yields the adjacent pair with
-the lowest merge rank, and every merge takes one from the count. No token id is ever looked up.
+A word starts as one symbol per byte or character, held in a linked list. A heap yields the adjacent
+pair with the lowest merge rank, and every merge takes one from the count. No id is ever looked up.
 """
 
 import json
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers.pre_tokenizers import ByteLevel
 
-from waferline.llm.pieces import PieceMemo, cut, cut_table, is_plain_byte_level, read_definition
+from waferline.llm.pieces import (
+    PieceMemo,
+    cut,
+    cut_table,
+    is_plain_byte_level,
+    read_definition,
+    tokenizer_path,
+)
 from waferline.llm.rows import as_id, as_text
 from waferline.llm.tasks import per_worker, text_slices
 
@@ -25,6 +35,9 @@ RESPELLED_BYTES = dict(enumerate(INVISIBLE_BYTES, 0x100))
 # Up to the end of Cyrillic, all current versions of Unicode agree on what a letter is.
 LAST_SETTLED_LETTER = "\u04ff"
 UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+# SentencePiece spells a space as U+2581, and a word owns the spaces before it.
+MARKED_WORD = re.compile("\u2581*[^\u2581]+|\u2581+")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame:
@@ -43,17 +56,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame:
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """The number of tokens that a byte-level BPE tokenizer gives the text, null counting as empty.
+    """The number of tokens that a BPE tokenizer gives the text, null counting as empty.
 
-    The string of an added token, such as an end-of-text marker, counts as that one token.
+    In a byte-level `.json` file, the string of an added token, such as an end-of-text marker,
+    counts as that one token. In a SentencePiece `.model` with byte fallback it is ordinary text.
+    Other kinds of tokenizer are refused.
     """
-    source = read_definition(tokenizer_file)
-    definition = json.loads(source)
-    model = definition["model"]
-    is_plain_bpe = "merges" in model and not any(map(model.get, UNSUPPORTED_OPTIONS))
-    if not (is_plain_bpe and is_plain_byte_level(definition)):
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    counter = per_worker(spark, TokenCounter, source)
+    kind = SentencePieceCounter if tokenizer_file.endswith(".model") else TokenCounter
+    counter = per_worker(spark, kind, kind.checked_source(tokenizer_file))
 
     @F.arrow_udf("bigint")
     def byte_pair_count(texts: pa.Array) -> pa.Array:
@@ -63,25 +73,37 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
 
 class Merges:
-    """Pairs of byte strings in the order in which they merge.
+    """Pairs of strings that merge in the order of their `ranks`, by default as they are listed.
 
-    A byte is its own symbol, and longer strings are numbered as they first appear. For each left
-    symbol, a small table gives the rank of every right symbol that it merges with.
+    The symbols of the `alphabet` are numbered in its order, and longer strings as they first
+    appear. For each left symbol, a small table gives the rank of every right one it merges with.
     """
 
-    def __init__(self, pairs: Iterable[tuple[bytes, bytes]]) -> None:
-        numbers = {bytes([byte]): byte for byte in range(256)}
+    def __init__(
+        self,
+        pairs: Iterable[tuple[AnyStr, AnyStr]],
+        ranks: Sequence[int] = (),
+        alphabet: Sequence[AnyStr] = SINGLE_BYTES,
+    ) -> None:
+        numbers = {symbol: number for number, symbol in enumerate(alphabet)}
         merges = [
             [numbers.setdefault(part, len(numbers)) for part in (left, right, left + right)]
             for left, right in pairs
         ]
         # The last table stays empty, so the symbol -1 merges with nothing.
         self._ranks: list[dict[int, int]] = [{} for _ in range(len(numbers) + 1)]
-        for rank, (left, right, _) in enumerate(merges):
+        # A rank tells the product, unless several pairs share it.
+        self._products: list[int | None] = [None] * (max(ranks, default=len(merges)) + 1)
+        self._tied_products: dict[tuple[int, int], int] = {}
+        uses = Counter(ranks)
+        for rank, (left, right, product) in zip(ranks or range(len(merges)), merges, strict=True):
             self._ranks[left][right] = rank
-        self._products = [product for *_, product in merges]
+            if uses[rank] > 1:
+                self._tied_products[left, right] = product
+            else:
+                self._products[rank] = product
 
-    def length_of(self, word: bytes) -> int:
+    def length_of(self, word: Sequence[int]) -> int:
         """How many symbols remain after all merges. Among equal ranks the leftmost goes first."""
         ranks, products = self._ranks, self._products
         count = size = len(word)
@@ -97,8 +119,8 @@ class Merges:
             absorbed = after[at]
             if ranks[symbols[at]].get(symbols[absorbed]) != rank:
                 continue
-            merged = symbols[at] = products[rank]
-            symbols[absorbed] = -1
+            merged = products[rank] or self._tied_products[symbols[at], symbols[absorbed]]
+            symbols[at], symbols[absorbed] = merged, -1
             count -= 1
             left = before[at]
             right = after[at] = after[absorbed]
@@ -111,7 +133,7 @@ class Merges:
 
 
 class TokenCounter:
-    """Counts the tokens of Arrow texts inside one worker."""
+    """Counts the byte-level tokens of Arrow texts inside one worker."""
 
     def __init__(self, source: str) -> None:
         definition = json.loads(source)
@@ -124,12 +146,21 @@ class TokenCounter:
         self._cuts = cut_table(definition)
         self._memo = PieceMemo(lambda pieces: list(map(self._count_piece, pieces)), pa.int32())
 
+    @staticmethod
+    def checked_source(tokenizer_file: str) -> str:
+        source = read_definition(tokenizer_file)
+        definition = json.loads(source)
+        model = definition["model"]
+        is_plain_bpe = "merges" in model and not any(map(model.get, UNSUPPORTED_OPTIONS))
+        if not (is_plain_bpe and is_plain_byte_level(definition)):
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
+        return source
+
     def count(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
         for run in text_slices(texts):
             pieces, bounds = cut(texts[run], self._cuts)
-            totals = np.cumsum(self._memo(pieces).to_numpy(), dtype=np.int64)
-            counts[run] = np.diff(np.pad(totals, (1, 0))[bounds])
+            counts[run] = _sums(self._memo(pieces), bounds)
         return counts
 
     def _count_piece(self, piece: str) -> int:
@@ -140,5 +171,62 @@ class TokenCounter:
         return len(stretches) - 1 + sum(map(self._length_of, map(_spelled_bytes, words)))
 
 
+class SentencePieceCounter:
+    """Counts SentencePiece tokens inside one worker. The library only normalises the texts.
+
+    Two symbols merge if together they are in the vocabulary, the highest score first. A character
+    that is not in it merges with nothing and counts as its bytes.
+    """
+
+    def __init__(self, source: bytes) -> None:
+        model = self._model = SentencePieceProcessor(model_proto=source)
+        scores = self._scores = {
+            model.id_to_piece(at): model.get_score(at)
+            for at in range(len(model))
+            if not (model.is_control(at) or model.is_unknown(at) or model.is_byte(at))
+        }
+        rank_of = {score: at for at, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        splits = ((piece[:at], piece[at:]) for piece in scores for at in range(1, len(piece)))
+        pairs = [(left, right) for left, right in splits if left in scores and right in scores]
+        ranks = [rank_of[scores[left + right]] for left, right in pairs]
+        alphabet = [piece for piece in scores if len(piece) == 1]
+        self._symbols = {character: number for number, character in enumerate(alphabet)}
+        self._length_of = Merges(pairs, ranks, alphabet).length_of
+        self._memo = PieceMemo(lambda words: list(map(self._count_word, words)), pa.int32())
+
+    @classmethod
+    def checked_source(cls, tokenizer_file: str) -> bytes:
+        """No piece may span words, and the library must split every piece as merging does."""
+        source = tokenizer_path(tokenizer_file).read_bytes()
+        counter = cls(source)
+        model, pieces = counter._model, list(counter._scores)
+        expected = [len(ids) for ids in model.encode(pieces, num_threads=1)]
+        if not (
+            model.is_byte(model.piece_to_id("<0x00>"))
+            and all(map(MARKED_WORD.fullmatch, pieces))
+            and counter.count(pa.array(pieces)).tolist() == expected
+        ):
+            raise ValueError(f"{tokenizer_file} is not a plain BPE model with byte fallback")
+        return source
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        counts = np.zeros(len(texts), np.int64)
+        for run in text_slices(texts):
+            marked = map(self._model.normalize, texts[run].fill_null("").to_pylist())
+            words = pa.array(map(MARKED_WORD.findall, marked), pa.large_list(pa.large_string()))
+            counts[run] = _sums(self._memo(words.flatten()), words.offsets.to_numpy())
+        return counts
+
+    def _count_word(self, word: str) -> int:
+        unknown = "".join(each for each in word if each not in self._symbols)
+        symbols = [self._symbols.get(each, -1) for each in word]
+        return self._length_of(symbols) - len(unknown) + len(unknown.encode())
+
+
+def _sums(values: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    totals = np.cumsum(values.to_numpy(), dtype=np.int64)
+    return np.diff(np.pad(totals, (1, 0))[bounds])
+
+
 def _spelled_bytes(spelling: str) -> bytes:
     return spelling.translate(RESPELLED_BYTES).encode("latin-1")
