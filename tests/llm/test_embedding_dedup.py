@@ -1,4 +1,5 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -8,9 +9,9 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import corpus
 from waferline.llm import duckdb_sql, queries
 from waferline.llm.cover_tree import CoverTree, DualTraversal, link_distance, unit_vectors
-from waferline.llm.embedding_cells import split_into_cells
+from waferline.llm.embedding_cells import in_tiles, split_into_cells
 from waferline.llm.embedding_dedup import embedding_classes
-from waferline.schemas import BIGINT, DOUBLE, struct
+from waferline.schemas import BIGINT, DOUBLE, TEXT, struct
 from waferline.sources.tables import small_table
 
 EMBEDDINGS = struct(vec_id=BIGINT, embedding=ArrayType(DOUBLE))
@@ -68,6 +69,21 @@ def test_cells_are_bounded_and_distant_ones_never_meet(spark):
     assert pairs.count() < 0.3 * len(sizes) ** 2 / 2
 
 
+def test_tiles_are_bounded_and_hold_every_pair_once(spark):
+    names = [f"8/{number}" for number in range(120)]
+    pairs = list(combinations_with_replacement(names, 2))
+    cells = small_table(spark, [(name, 10) for name in names], struct(cell=TEXT, n_bytes=BIGINT))
+    tiles = in_tiles(cells, small_table(spark, pairs, struct(left=TEXT, right=TEXT)), 100)
+    members, met = defaultdict(set), []
+    for tile, cell, partners in rows_of(tiles.select("tile", "cell", "partners")):
+        members[tile].add(cell)
+        met += [(tile, cell, partner) for partner in partners]
+    assert sorted(each[1:] for each in met) == sorted(pairs)
+    assert all(partner in members[tile] for tile, _, partner in met)
+    assert max(map(len, members.values())) <= 20
+    assert sum(map(len, members.values())) < len(pairs) / 2
+
+
 def test_classes_over_many_cells_match_brute_force(spark):
     vectors = clustered(3, 1200, 24)
     vectors = np.vstack([vectors, vectors[:50], np.repeat(vectors[60:61], 300, axis=0)])

@@ -7,18 +7,23 @@ replaced by those pairs of their children that the covering radii cannot rule ou
 """
 
 from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.numbers import quotient
 from waferline.llm.cover_tree import SLACK, unit_vectors
 from waferline.operators.joins import stack
+from waferline.operators.running import running
 from waferline.schemas import DOUBLE, struct
 from waferline.scratch import materialize
 
 MAX_FANOUT = 64
+BAND_BYTES = 32 << 20
+TILES_PER_CORE = 2
 # Cosines that differ by less than this count as equal.
 TIE = 1e-12
 POINT = ["cell", "node", "copies", "vector"]
@@ -56,6 +61,35 @@ def split_into_cells(
     return stack(*settled, points), pairs
 
 
+def in_tiles(cells: DataFrame, pairs: DataFrame, band_bytes: int = BAND_BYTES) -> DataFrame:
+    """Deal out `cells`, of `n_bytes` each, so that every one of the `pairs` meets in one `tile`.
+
+    Neighbouring cells form bands of at most `band_bytes` and one more cell, and the pairs between
+    two bands are a tile. A cell thus travels once per band, however many cells it meets there.
+    Its `partners` are the right cells of the tile's pairs in which it is the left one.
+    """
+    tiles_wanted = TILES_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
+    total = cells.agg(F.sum("n_bytes")).first()[0] or 0
+    width = min(band_bytes, total // isqrt(2 * tiles_wanted) + 1)
+    sizes = cells.select(F.substring_index("cell", "/", 1).alias("top"), "cell", "n_bytes")
+    summed = running(sizes, ["top"], ["cell"], totals={"through": F.col("n_bytes")})
+    bands = summed.select("cell", F.struct("top", quotient("through", width).alias("number")))
+
+    left, right = [bands.toDF(side, f"{side}_band") for side in ("left", "right")]
+    tile = F.sort_array(F.array("left_band", "right_band")).cast("string").alias("tile")
+    partner = F.when(F.col("cell") == F.col("left"), F.col("right"))
+    wanted = materialize(
+        pairs.join(left, "left")
+        .join(right, "right")
+        .withColumn("cell", F.explode(F.array("left", "right")))
+        .groupBy(tile, "cell")
+        .agg(F.collect_set(partner).alias("partners"))
+    )
+    # Few bytes stand for much work here, so the number of tasks follows that of the tiles.
+    tasks = max(1, 2 * wanted.select("tile").distinct().count())
+    return wanted.join(cells, "cell").repartition(tasks, "tile")
+
+
 def _split(
     points: DataFrame, crowded: DataFrame, max_cell: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,8 +9,6 @@ How much is pruned depends on the data. Clustered vectors, or ones of low intrin
 few pairs; vectors spread evenly over many dimensions leave nearly all, and the work is quadratic.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,13 +17,13 @@ from pyspark.sql import functions as F
 from waferline.functions.numbers import is_finite, or_false
 from waferline.llm.classes import merge_classes, with_component_ids, with_roots
 from waferline.llm.cover_tree import CoverTree, DualTraversal, link_distance
-from waferline.llm.embedding_cells import matrix_of, split_into_cells
+from waferline.llm.embedding_cells import in_tiles, matrix_of, split_into_cells
 from waferline.llm.rows import as_id
-from waferline.llm.tasks import Batches, ranges
+from waferline.llm.tasks import ranges
 from waferline.scratch import materialize
 
 MAX_CELL = 8192
-INDEX = "cell string, nodes array<bigint>, copies array<bigint>, tree binary"
+INDEX = "cell string, nodes array<bigint>, copies array<bigint>, tree binary, n_bytes bigint"
 FINDINGS = "node bigint, neighbours bigint, root bigint"
 
 
@@ -42,7 +40,7 @@ def embedding_classes(
     nothing. Neither do vectors of different lengths link. Repeated rows are all reported and link
     with each other. A row without vec_id links as usual, and is kept only if its component has no
     id. Other columns are ignored, and an empty table gives an empty result. A task holds two
-    cells of `max_cell` vectors at a time; lower that for very long vectors.
+    bounded bands of cells with up to `max_cell` vectors each; lower that for very long vectors.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -80,22 +78,22 @@ def _traverse(vectors: DataFrame, threshold: float, max_cell: int) -> DataFrame:
     points, pairs = split_into_cells(vectors, link_distance(threshold), max_cell)
     indexes = materialize(points.groupBy("cell").applyInArrow(_index_cell, INDEX))
 
-    def side(name: str) -> DataFrame:
-        index = F.struct("nodes", "copies", "tree").alias(f"{name}_index")
-        return indexes.select(F.col("cell").alias(name), index)
+    def traverse(tile: pa.Table) -> pa.Table:
+        return _traverse_tile(tile, threshold)
 
-    met = pairs.join(side("left"), "left").join(side("right"), "right")
-    return met.mapInArrow(partial(_traverse_pairs, threshold), FINDINGS)
+    return in_tiles(indexes, pairs).groupBy("tile").applyInArrow(traverse, FINDINGS)
 
 
 def _index_cell(points: pa.Table) -> pa.Table:
     tree = CoverTree.build(matrix_of(points["vector"]))
+    stored = tree.to_bytes()
     return pa.table(
         {
             "cell": points["cell"][:1],
             "nodes": [points["node"].to_numpy()[tree.order]],
             "copies": [points["copies"].to_numpy()[tree.order]],
-            "tree": [tree.to_bytes()],
+            "tree": [stored],
+            "n_bytes": [len(stored)],
         }
     )
 
@@ -118,11 +116,20 @@ class _Tally:
         return points, begin[owners], self.met[linked][owners]
 
 
-def _traverse_pairs(threshold: float, batches: Batches) -> Batches:
-    for batch in batches:
-        for pair in batch.to_struct_array():
-            left, right = _Tally(pair["left_index"]), _Tally(pair["right_index"])
-            yield _findings(left, right, pair["left"] == pair["right"], threshold)
+def _traverse_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """A tile reports each linked point once, whatever the number of cells that it links with."""
+    indexes = dict(zip(tile["cell"].to_pylist(), tile.to_struct_array(), strict=True))
+    found = [
+        _findings(_Tally(index), _Tally(indexes[partner]), cell == partner, threshold)
+        for cell, index in indexes.items()
+        for partner in index["partners"].as_py()
+    ]
+    points, met, centres = [each.to_numpy() for each in pa.Table.from_batches(found).columns]
+    nodes, positions = np.unique_inverse(points)
+    roots, neighbours = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    np.add.at(neighbours, positions, met)
+    merge_classes(roots, positions, np.searchsorted(nodes, centres))
+    return pa.table({"node": nodes, "neighbours": neighbours, "root": nodes[roots]})
 
 
 def _findings(left: _Tally, right: _Tally, is_same: bool, threshold: float) -> pa.RecordBatch:
