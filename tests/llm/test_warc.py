@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+from io import BytesIO
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,7 +12,7 @@ from pyspark.errors import PythonException
 from tests.comparison import assert_rows, rows_of
 from tests.llm import corpus
 from waferline.llm import duckdb_sql, queries
-from waferline.llm.warc_format import format_record
+from waferline.llm.warc_format import DamagedArchive, format_record, parse_records
 from waferline.llm.warc_reader import read_warc
 from waferline.llm.warc_writer import ArchiveOptions, write_warc
 from waferline.schemas import BIGINT, TEXT, struct
@@ -115,6 +117,23 @@ def test_damage_can_be_reported_beside_the_sound_records(spark, tmp_path, split_
     assert_rows(places, [*expected, (0, "e", False)])
 
 
+def test_an_archive_compressed_as_a_whole_is_read_in_bounded_memory():
+    member = gzip.compress(resource("a", b"x" * 100_000) * 400, 1)
+    tracemalloc.start()
+    try:
+        sizes = [len(block) for _, block in parse_records(BytesIO(member), len(member), True)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [100_000] * 400 and peak < 2_000_000
+
+
+def test_an_absurd_length_is_damage():
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: " + b"9" * 18 + b"\r\n\r\nx\r\n\r\n")
+    with pytest.raises(DamagedArchive):
+        list(parse_records(BytesIO(member), len(member), True))
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(small_table(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()

@@ -3,7 +3,8 @@
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from io import BytesIO
+from gzip import GzipFile
+from io import BufferedReader, RawIOBase
 from typing import BinaryIO
 
 MAGIC = b"WARC/"
@@ -21,6 +22,21 @@ class DamagedArchive(ValueError):
     pass
 
 
+class _Stretch(RawIOBase):
+    """The next `size` bytes of a stream, as a stream of their own."""
+
+    def __init__(self, stream: BinaryIO, size: int) -> None:
+        self._stream, self._left = stream, size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray | memoryview) -> int:
+        count = self._stream.readinto(memoryview(buffer)[: self._left])
+        self._left -= count
+        return count
+
+
 def format_record(fields: Mapping[str, object], block: bytes, level: int | None) -> bytes:
     """A record with the non-null `fields`, compressed at `level` unless that is None."""
     present = {**fields, "Content-Length": len(block)}.items()
@@ -29,16 +45,21 @@ def format_record(fields: Mapping[str, object], block: bytes, level: int | None)
     return record if level is None else zlib.compress(record, level, GZIP_WRAPPER)
 
 
-def parse_records(data: bytes, compressed: bool) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, with lower-case names, and the block of each record between two boundaries."""
-    data = zlib.decompress(data, GZIP_WRAPPER) if compressed else data
-    stream = BytesIO(data)
-    while stream.tell() < len(data):
-        fields = _read_header(stream)
-        block = stream.read(int(fields["content-length"])) if fields else b""
-        if not fields or stream.read(len(RECORD_END)) != RECORD_END:
-            raise DamagedArchive("a record does not end where its header says")
-        yield fields, block
+def parse_records(
+    archive: BinaryIO, size: int, compressed: bool
+) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, with lower-case names, and the block of each record in the next `size` bytes.
+
+    One record is held at a time, even if a single gzip member holds the whole archive.
+    """
+    stretch = _Stretch(archive, size)
+    with GzipFile(fileobj=stretch) if compressed else BufferedReader(stretch) as stream:
+        while stream.peek(1):
+            fields = _read_header(stream)
+            block = _Stretch(stream, int(fields["content-length"])).readall() if fields else b""
+            if not fields or stream.read(len(RECORD_END)) != RECORD_END:
+                raise DamagedArchive("a record does not end where its header says")
+            yield fields, block
 
 
 def candidates(stream: BinaryIO, start: int, end: int, compressed: bool) -> dict[int, int]:

@@ -153,13 +153,14 @@ def _read_split(
     stream: BinaryIO, split: dict, compressed: bool, report_damage: bool
 ) -> Iterator[dict]:
     successors = {each["offset"]: each["successor"] for each in split["candidates"]}
-    offset = stream.seek(split["offset"])
+    offset = split["offset"]
     while offset < split["end"]:
         place, successor = {"file": split["file"], "offset": offset}, successors.get(offset, inf)
         try:
             if successor > split["length"]:
                 raise DamagedArchive("no complete record starts there")
-            for fields, block in parse_records(stream.read(successor - offset), compressed):
+            stream.seek(offset)
+            for fields, block in parse_records(stream, successor - offset, compressed):
                 yield place | {
                     "record_type": fields.get("warc-type"),
                     "record_id": fields.get("warc-record-id"),
