@@ -95,6 +95,21 @@ def test_flattening_undoes_nesting(spark, odd_dir):
     assert_rows(flattened, rows_of(pilot.step_timeline(records).select(*flattened.columns)))
 
 
+@pytest.mark.parametrize("operator", [pilot.step_timeline, pilot.running_yield])
+def test_cutting_long_routes_into_blocks_changes_nothing(spark, odd_dir, monkeypatch, operator):
+    # The earliest start lies in the route's last block, and a second wafer has no start at all.
+    long_routes = [
+        (10**6 * slot + n, 10**6, slot, start, n // 9, f"S{n}", "T1", n, 99.0, 0.5, n % 13 == 5)
+        for n in range(40)
+        for slot, start in [(1, at(-n) if n % 3 == 0 else None), (2, None)]
+    ]
+    records = spark.read.parquet(f"{odd_dir}/pilot_steps.parquet")
+    records = records.union(frame(spark, "pilot_steps", *long_routes))
+    whole = rows_of(operator(records))
+    monkeypatch.setattr(pilot, "_BLOCK_BITS", 2)
+    assert_rows(operator(records), whole)
+
+
 def test_columns_align_by_name_in_any_case_and_order(spark):
     drifted = spark.sql("SELECT 91 AS FINAL_YIELD_PERCENTAGE, 7 AS `tester.id`, 'W1' AS Wafer_Id")
     aligned = align_columns(drifted, YIELD_FEED)

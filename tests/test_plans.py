@@ -71,6 +71,12 @@ def test_traces_are_matched_with_their_passes_once(plan_of):
     assert len(re.findall("Join .*slot", plan_of("align_sensor_traces"))) == 1
 
 
+@pytest.mark.parametrize("name", ["running_yield", "step_timeline"])
+def test_ordinary_routes_are_shuffled_once_and_joined_with_nothing(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = scratch.LoopState()
     first = state.store(spark.range(3))

@@ -1,6 +1,6 @@
 """Turning the pilot line's flat records into the shapes that the production feeds have."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.fab import ANOMALY_SUFFIX, MAIN_SENSORS, NO_FAILURE
@@ -11,6 +11,7 @@ from waferline.functions.text import parse_date, parse_timestamp
 from waferline.operators.joins import attach
 from waferline.operators.running import Named, running
 from waferline.schemas import PROCESS_STEP, SENSOR_READINGS
+from waferline.scratch import materialize
 
 WAFER = ["batch_no", "slot_no"]
 RECORD_ORDER = ["step_id", "record_id"]
@@ -19,18 +20,34 @@ RECORD_ORDER = ["step_id", "record_id"]
 _BLOCK_BITS = 16
 
 
-def _along_route(records: DataFrame, totals: Named, latest: Named = None) -> DataFrame:
+def _in_blocks(records: DataFrame, *figures: Column) -> DataFrame:
+    """Add a `block` and the wafer's aggregated `figures` where a wafer has too many records.
+
+    For all other wafers they are null, and one window covers the whole route.
+    """
+    wafers = records.groupBy(*WAFER).agg(F.count("*").alias("_size"), *figures)
+    crowded = wafers.where(F.col("_size") > 1 << _BLOCK_BITS)
+    # The optimizer removes a table that it knows to be empty, and every join that depends on it.
+    crowded = crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
     block = F.struct("step_id", F.shiftright("record_id", _BLOCK_BITS).alias("records"))
-    return running(records, WAFER, RECORD_ORDER, block, totals=totals, latest=latest)
+    marked = attach(records, crowded, WAFER)
+    return marked.withColumn("block", F.when(F.col("_size").isNotNull(), block)).drop("_size")
+
+
+def _along_route(blocks: DataFrame, totals: Named, latest: Named = None) -> DataFrame:
+    tracked = running(blocks, WAFER, RECORD_ORDER, F.col("block"), totals=totals, latest=latest)
+    return tracked.drop("block")
 
 
 def step_timeline(records: DataFrame) -> DataFrame:
     """Add identifiers, and times for which the records run back to back from the wafer's start."""
-    starts = records.groupBy(*WAFER).agg(F.min("wafer_start").alias("wafer_start"))
-    timed = _along_route(records.drop("wafer_start"), {"elapsed": F.col("duration_sec")})
+    earliest = F.min("wafer_start")
+    blocks = _in_blocks(records, earliest.alias("_start"))
+    start = F.coalesce("_start", earliest.over(Window.partitionBy(*WAFER, "block")))
+    started = blocks.withColumn("wafer_start", start).drop("_start")
     end = F.col("wafer_start") + seconds(F.col("elapsed"))
     return (
-        attach(timed, starts, WAFER)
+        _along_route(started, {"elapsed": F.col("duration_sec")})
         .withColumns(
             {
                 "batch_id": naming.batch_id(),
@@ -46,7 +63,7 @@ def step_timeline(records: DataFrame) -> DataFrame:
 def running_yield(records: DataFrame) -> DataFrame:
     """Add the yield left after each record and the reason that the latest anomaly gives."""
     tracked = _along_route(
-        records,
+        _in_blocks(records),
         totals={"lost": finite("yield_loss")},
         latest={"culprit": F.when(F.col("is_anomaly"), F.col("step_name"))},
     )

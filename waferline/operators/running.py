@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waferline.operators.joins import complete
 from waferline.scratch import materialize
 
 Named = Mapping[str, Column] | None
@@ -27,9 +28,10 @@ def running(
     - `previous`: the value of the row before.
 
     Groups are cut into blocks. Windows run inside the blocks, in parallel, and what a block
-    inherits from earlier ones is worked out on one summary row per block. `block` must be non-null
-    and never decrease along `order`, like the hour of a time. Without it, the blocks are ranges
-    sampled from the data, which costs another shuffle but suits any order.
+    inherits from earlier ones is worked out on one summary row per block. `block` must never
+    decrease along `order`, like the hour of a time. It may be null only throughout a group, which
+    then stays whole and needs no summary. Without it, the blocks are ranges sampled from the data,
+    which costs another shuffle but suits any order.
 
     With a `block`, `rows` is read twice; materialize it first if it is costly to compute.
     """
@@ -52,7 +54,7 @@ def running(
     for name, value in previous.items():
         added[name] = F.when(opens_block, inherited[name]).otherwise(F.lag(value).over(in_block))
 
-    inheritance = _inheritance(blocks, keys, order, totals, latest, previous)
+    inheritance = _inheritance(complete(blocks, "_block"), keys, order, totals, latest, previous)
     joined = blocks.join(inheritance, [*keys, "_block"], "left")
     return joined.select(*rows.columns, *[value.alias(name) for name, value in added.items()])
 
