@@ -10,6 +10,7 @@ from tests.building import frame, log, reading, result, step
 from tests.comparison import assert_rows, duckdb_rows, rows_of
 from waferline.fab import MAIN_SENSORS, TOLERANCE
 from waferline.models import attribution, linear, prediction, queries, tool_faults
+from waferline.models.factors import wafer_factors
 from waferline.operators import duckdb_sql as sql
 from waferline.sources.tables import FEED_TABLES, tables
 
@@ -147,6 +148,15 @@ def test_every_reason_is_learnt_however_many_there_are(spark):
     assert predicted.where("predicted_reason = actual_reason").count() == len(wafers)
 
 
+def test_handovers_share_a_bounded_number_of_factors_and_none_is_lost(spark):
+    pairs = [(f"A{first}", f"B{second}") for first in range(20) for second in range(20)]
+    logs = [log(step(0, 5, 1, "Coat", a), step(6, 9, tool=b), wafer=a + b) for a, b in pairs]
+    inputs = frame(spark, "sensor_readings"), frame(spark, "wafer_logs", *logs)
+    handovers = wafer_factors(*inputs, handover_slots=16).where("kind = 'interaction'").toPandas()
+    assert set(handovers.cause) == {f"{b} after {a}" for a, b in pairs}
+    assert handovers.factor.nunique() == 16
+
+
 def outscores(scores, labels) -> float:
     """The probability that a positive scores higher than a negative, ties counting half."""
     return (np.sign(scores[labels].to_numpy()[:, None] - scores[~labels].to_numpy()).mean() + 1) / 2

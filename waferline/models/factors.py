@@ -22,6 +22,8 @@ MEAN_OFFSET_GRADES = (3, 6, 12, 20)
 
 EXCURSION_SHARE_GRADES = (0.2, 0.35, 0.5)
 
+HANDOVER_SLOTS = 1 << 19
+
 
 def symptoms(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per `keys`, `cause` and `grade` of abnormal behaviour of a main sensor.
@@ -59,8 +61,15 @@ def symptoms(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return complete(behaviour.select(*keys, F.inline(findings)), "cause")
 
 
-def wafer_factors(readings: DataFrame, logs: DataFrame) -> DataFrame:
-    """Each wafer's factors, of `kind` step, tool, sensor or interaction, and where they arose."""
+def wafer_factors(
+    readings: DataFrame, logs: DataFrame, handover_slots: int = HANDOVER_SLOTS
+) -> DataFrame:
+    """Each wafer's factors, of `kind` step, tool, sensor or interaction, and where they arose.
+
+    Interactions are handovers between two tools, so there may be as many as tools squared. They
+    are hashed into `handover_slots` factors, which bounds a model's size and leaves none out.
+    Handovers that meet in a slot share one weight, but each keeps its own `cause`.
+    """
     runs = passes(logs)
     sensors = symptoms(within_passes(readings, runs), STEP_KEY).withColumn("kind", F.lit("sensor"))
     tools = runs.withColumns(
@@ -72,7 +81,9 @@ def wafer_factors(readings: DataFrame, logs: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
         .withColumns({"kind": F.lit("step"), "cause": F.lit("reworked")})
     )
-    factor = F.concat_ws("|", F.col("step_id").cast("string"), "cause", "grade").alias("factor")
+    name = F.concat_ws("|", F.col("step_id").cast("string"), "cause", "grade")
+    slot = F.concat(F.lit("handover "), F.pmod(F.xxhash64(name), handover_slots).cast("string"))
+    factor = F.when(F.col("kind") == "interaction", slot).otherwise(name).alias("factor")
     factors = stack(sensors, tools, reworked, _tool_sequences(logs))
     return factors.select(*STEP_KEY, "kind", "cause", factor)
 
