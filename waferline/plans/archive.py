@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.clock import date_of
+from waferline.operators.partitioning import in_ranges
 from waferline.schemas import SENSOR_FEED
 
 
@@ -20,7 +21,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 def compact_readings(readings: DataFrame, path: str) -> DataFrame:
     """Rewrite the archive at `path` in evenly sized files per `reading_date`, and return it."""
-    archive = distinct_readings(readings)
-    writer = archive.hint("rebalance", "reading_date").write.partitionBy("reading_date")
+    archive = distinct_readings(in_ranges(readings, *SENSOR_FEED.names))
+    writer = archive.write.partitionBy("reading_date")
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return readings.sparkSession.read.schema(archive.schema).parquet(path).select(*archive.columns)
