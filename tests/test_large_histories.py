@@ -1,10 +1,11 @@
 """Jobs over the whole sensor history move its rows seldom, and in tasks of bounded size."""
 
-from tests.building import NAN, frame, reading
+from tests.building import NAN, frame, log, reading, step
 from tests.comparison import assert_rows
 from tests.watching import shuffles, watched_writes
 from waferline.operators import partitioning
 from waferline.plans.archive import compact_readings
+from waferline.plans.late_readings import RepairedStatistics
 
 
 def test_the_archive_takes_one_shuffle_that_widens_with_its_rows(spark, tmp_path, monkeypatch):
@@ -15,3 +16,15 @@ def test_the_archive_takes_one_shuffle_that_widens_with_its_rows(spark, tmp_path
     (shuffle,) = shuffles(writes[0].plan)
     assert shuffle.endswith(", 300")
     assert_rows(archive.select("sensor_value", "copies"), [(NAN, 100), (0.0, 200)] * 2)
+
+
+def test_late_readings_lose_their_repeats_where_they_were_joined(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    statistics = RepairedStatistics(spark, str(tmp_path))
+    readings = frame(spark, "sensor_readings", *[reading(1, 49.0), reading(700, 51.0)] * 2)
+    with watched_writes() as writes:
+        statistics.merge(readings, frame(spark, "wafer_logs", log(step(0, 900))))
+    (keys,) = [shuffles(write.plan) for write in writes if "/daily/" in write.path]
+    assert sum("slot" in key for key in keys) == 2
+    assert not any("reading_time" in key for key in keys)
+    assert_rows(statistics.result().select("reading_count", "avg_value"), [(2, 50.0)])

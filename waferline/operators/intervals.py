@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.clock import seconds, time_bin
+from waferline.operators.partitioning import join_width
 
 BIN_SEC = 600
 RING_SLOTS = 4096
@@ -24,6 +25,14 @@ def slotted_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("slot", F.zeroifnull(slot))
 
 
+def dealt_by_slot(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`slotted_readings` in tasks of bounded size. The readings are counted first.
+
+    This one shuffle serves `join_slotted` and any grouping that includes the keys and `slot`.
+    """
+    return slotted_readings(readings).repartition(join_width(readings), *keys, "slot")
+
+
 def slotted_intervals(intervals: DataFrame) -> DataFrame:
     """One row per interval and `slot` it touches. Reversed and open intervals touch none."""
     first = time_bin("start_time", BIN_SEC)

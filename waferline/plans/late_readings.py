@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waferline.functions import moments
 from waferline.functions.clock import date_of, midnight
 from waferline.operators.days import distinct_days
-from waferline.operators.intervals import join_intervals
+from waferline.operators.intervals import dealt_by_slot, join_slotted, slotted_intervals
 from waferline.operators.joins import attach, complete, stack
 from waferline.operators.measurements import STEP_KEY, WAFER_ON_TOOL
 from waferline.operators.readings import usable
@@ -88,9 +88,10 @@ class RepairedStatistics:
             .groupBy(*PASS, "reading_date")
             .agg(F.min("logged").alias("logged"))
         )
-        covered = join_intervals(readings, attach(passes, visits, VISIT, "left_semi"), VISIT)
+        touched = slotted_intervals(attach(passes, visits, VISIT, "left_semi"))
+        covered = join_slotted(dealt_by_slot(readings, VISIT), touched, VISIT)
         return (
-            covered.groupBy(*KEY, "reading_date", "reading_time", "sensor_value")
+            covered.groupBy(*KEY, "reading_date", "slot", "reading_time", "sensor_value")
             .agg((F.min("arrived") > F.min("logged")).alias("is_late"))
             .groupBy(*KEY, "reading_date")
             .agg(*moments.summarise("sensor_value"), F.count_if("is_late").alias("late_count"))
