@@ -6,6 +6,7 @@ from tests.watching import shuffles, watched_writes
 from waferline.operators import partitioning
 from waferline.plans.archive import compact_readings
 from waferline.plans.late_readings import RepairedStatistics
+from waferline.quality.validation import split_readings
 
 
 def test_the_archive_takes_one_shuffle_that_widens_with_its_rows(spark, tmp_path, monkeypatch):
@@ -28,3 +29,13 @@ def test_late_readings_lose_their_repeats_where_they_were_joined(spark, settings
     assert sum("slot" in key for key in keys) == 2
     assert not any("reading_time" in key for key in keys)
     assert_rows(statistics.result().select("reading_count", "avg_value"), [(2, 50.0)])
+
+
+def test_readings_are_split_without_a_sort(spark, tmp_path):
+    readings = frame(spark, "sensor_readings", reading(1, 1.0), reading(2, NAN), reading(3, 3.0))
+    tools = frame(spark, "dim_equipment", ("T1", "Etcher", None, None))
+    with watched_writes() as writes:
+        split_readings(readings.coalesce(1), tools, str(tmp_path))
+    assert [write.sorts_by_partition for write in writes] == [False]
+    stored = spark.read.parquet(str(tmp_path)).select("verdict", "sensor_value")
+    assert_rows(stored, [("accepted", 1.0), ("quarantined", NAN), ("accepted", 3.0)])
