@@ -3,10 +3,11 @@
 from tests.building import NAN, frame, log, reading, step
 from tests.comparison import assert_rows
 from tests.watching import shuffles, watched_writes
-from waferline.operators import partitioning
+from waferline.operators import joins, partitioning
 from waferline.plans.archive import compact_readings
 from waferline.plans.late_readings import RepairedStatistics
 from waferline.quality.validation import split_readings
+from waferline.streaming.steps import StepMeasurements
 
 
 def test_the_archive_takes_one_shuffle_that_widens_with_its_rows(spark, tmp_path, monkeypatch):
@@ -39,3 +40,19 @@ def test_readings_are_split_without_a_sort(spark, tmp_path):
     assert [write.sorts_by_partition for write in writes] == [False]
     stored = spark.read.parquet(str(tmp_path)).select("verdict", "sensor_value")
     assert_rows(stored, [("accepted", 1.0), ("quarantined", NAN), ("accepted", 3.0)])
+
+
+def test_new_and_stored_step_statistics_meet_in_one_shuffle(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    job = StepMeasurements(spark, str(tmp_path))
+    logs = frame(spark, "wafer_logs", *[log(step(0, 9), wafer=wafer) for wafer in "ABC"])
+    with watched_writes() as writes:
+        for number, wafers in enumerate(["ABC", "A", "AB"]):
+            rows = [reading(number, 10.0 * number, wafer=wafer) for wafer in wafers]
+            job.store(job.prepare(frame(spark, "sensor_readings", *rows), logs), number)
+    upserts = [write for write in writes if "/statistics/" in write.path]
+    assert [len(shuffles(write.plan)) for write in upserts] == [1, 1, 1]
+    assert [spark.read.parquet(write.path).count() for write in upserts] == [3, 1, 2]
+    stored = job.result().select("wafer_id", "reading_count", "avg_value")
+    assert_rows(stored, [("A", 3, 10.0), ("B", 2, 10.0), ("C", 1, 0.0)])

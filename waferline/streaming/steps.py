@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waferline.functions import moments
 from waferline.functions.clock import date_of
 from waferline.operators.days import distinct_days
-from waferline.operators.joins import complete, stack
+from waferline.operators.joins import complete, narrowed, stack
 from waferline.operators.readings import usable, within_passes
 from waferline.operators.steps import PASS, PASS_SCHEMA, timed_steps
 from waferline.schemas import DATE, TEXT, struct
@@ -60,7 +60,10 @@ class StepMeasurements(StreamJob):
             return self.passes.append(logged.join(stored, PASS, "left_anti"), batch_no)
 
     def _new_pairs(self, readings: DataFrame, passes: DataFrame, batch_no: int) -> DataFrame:
-        """Only the stored days that the new rows span are read."""
+        """Only the stored days that the new rows span are read.
+
+        Earlier readings of wafers without a new pass are left out before the shuffle.
+        """
         read_on, logged_on = concurrently(
             self.spark,
             readings.agg(F.min("reading_date"), F.max("reading_date")).first,
@@ -69,7 +72,8 @@ class StepMeasurements(StreamJob):
         overlaps = (F.col("end_date") >= read_on[0]) & (F.col("start_date") <= read_on[1])
         all_passes = self.passes.read().where(overlaps)
         old_readings = self.readings.read(batch_no).where(F.col("reading_date").between(*logged_on))
-        return stack(within_passes(readings, all_passes), within_passes(old_readings, passes))
+        awaited = narrowed(old_readings, passes.select("wafer_id").distinct())
+        return stack(within_passes(readings, all_passes), within_passes(awaited, passes))
 
     def result(self) -> DataFrame:
         stddev = moments.sample_stddev("squares", "reading_count").alias("stddev_value")

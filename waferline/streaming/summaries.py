@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from waferline.functions import moments
 from waferline.operators.days import distinct_days
-from waferline.operators.joins import stack
 from waferline.schemas import struct
 from waferline.scratch import materialized
 from waferline.sources.batched import UpsertTable
@@ -25,6 +24,6 @@ class SummaryTable(UpsertTable):
         summaries = readings.groupBy(*self.keys).agg(*moments.summarise("sensor_value"))
         with materialized(self.spark, summaries) as added:
             on_its_days = F.col(self.day).isin(distinct_days(added, day=self.day))
-            stored = self.read(batch_no, added.select(*self.keys), on_its_days)
-            pooled = stack(stored, added).groupBy(*self.keys).agg(*moments.pool_summaries())
+            both = self.with_current(added, batch_no, on_its_days)
+            pooled = both.groupBy(*self.keys).agg(*moments.pool_summaries())
             self.upsert(pooled, batch_no)
