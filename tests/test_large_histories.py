@@ -1,12 +1,13 @@
 """Jobs over the whole sensor history move its rows seldom, and in tasks of bounded size."""
 
-from tests.building import NAN, frame, log, reading, step
+from tests.building import NAN, day, frame, log, reading, step
 from tests.comparison import assert_rows
 from tests.watching import shuffles, watched_writes
 from waferline.operators import joins, partitioning
 from waferline.plans.archive import compact_readings
 from waferline.plans.late_readings import RepairedStatistics
 from waferline.quality.validation import split_readings
+from waferline.streaming.ingest import SensorIngest
 from waferline.streaming.steps import StepMeasurements
 
 
@@ -56,3 +57,14 @@ def test_new_and_stored_step_statistics_meet_in_one_shuffle(spark, settings, tmp
     assert [spark.read.parquet(write.path).count() for write in upserts] == [3, 1, 2]
     stored = job.result().select("wafer_id", "reading_count", "avg_value")
     assert_rows(stored, [("A", 3, 10.0), ("B", 2, 10.0), ("C", 1, 0.0)])
+
+
+def test_ingest_shuffles_a_batch_once(spark, tmp_path):
+    job = SensorIngest(spark, str(tmp_path))
+    with watched_writes() as writes:
+        for number in range(2):
+            rows = [reading(0, NAN), reading(90_000, float(number))] * 2
+            job.store(job.prepare(frame(spark, "sensor_readings", *rows)), number)
+    assert [len(shuffles(write.plan)) for write in writes if "/readings/" in write.path] == [1, 1]
+    stored = job.result().select("reading_date", "sensor_value")
+    assert_rows(stored, [(day(0), NAN), (day(1), 0.0), (day(1), 1.0)])

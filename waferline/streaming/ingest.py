@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waferline.functions.clock import date_of
 from waferline.operators.days import distinct_days
 from waferline.operators.joins import complete, stack
+from waferline.operators.partitioning import in_ranges
 from waferline.schemas import DATE, SENSOR_FEED, SENSOR_READINGS, struct
 from waferline.session import concurrently
 from waferline.sources.batched import AppendTable
@@ -37,12 +38,12 @@ class SensorIngest(StreamJob):
     def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
         days = distinct_days(batch, day="reading_date")
         stored = self.table.read(before=batch_no).where(F.col("reading_date").isin(days))
+        both = stack(stored.withColumn("stored", F.lit(1)), complete(batch, "reading_time"))
         return (
-            stack(stored.withColumn("stored", F.lit(1)), complete(batch, "reading_time"))
+            in_ranges(both.select(*DATED_READINGS.names, "stored"), *SENSOR_FEED.names)
             .groupBy(*DATED_READINGS.names)
             .agg(F.count("stored").alias("stored"))
             .where(F.col("stored") == 0)
-            .hint("rebalance", "reading_date")
         )
 
     def result(self) -> DataFrame:
