@@ -2,11 +2,12 @@
 
 from tests.building import NAN, day, frame, log, reading, step
 from tests.comparison import assert_rows
-from tests.watching import shuffles, watched_writes
+from tests.watching import plan_text, shuffles, watched_writes
 from waferline.operators import joins, partitioning
 from waferline.plans.archive import compact_readings
 from waferline.plans.late_readings import RepairedStatistics
 from waferline.quality.validation import split_readings
+from waferline.sensors import traces
 from waferline.streaming.ingest import SensorIngest
 from waferline.streaming.steps import StepMeasurements
 
@@ -68,3 +69,11 @@ def test_ingest_shuffles_a_batch_once(spark, tmp_path):
     assert [len(shuffles(write.plan)) for write in writes if "/readings/" in write.path] == [1, 1]
     stored = job.result().select("reading_date", "sensor_value")
     assert_rows(stored, [(day(0), NAN), (day(1), 0.0), (day(1), 1.0)])
+
+
+def test_more_trace_points_are_filled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 5)
+    readings = frame(spark, "sensor_readings", reading(1, 50.0))
+    grid = traces.align(readings, frame(spark, "wafer_logs", log(step(0, 15 * 98))))
+    assert shuffles(plan_text(grid))[0].endswith(", 20")
+    assert_rows(grid.select("pressure"), [(None,)] + [(50.0,)] * 98)

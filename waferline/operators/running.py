@@ -20,6 +20,7 @@ def running(
     totals: Named = None,
     latest: Named = None,
     previous: Named = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add columns that look back over each group of non-null `keys` in ascending `order`.
 
@@ -33,7 +34,8 @@ def running(
     then stays whole and needs no summary. Without it, the blocks are ranges sampled from the data,
     which costs another shuffle but suits any order.
 
-    With a `block`, `rows` is read twice; materialize it first if it is costly to compute.
+    With a `block`, `rows` is read twice; materialize it first if it is costly to compute. The
+    blocks are shared out among `tasks`, by default as many as Spark chooses.
     """
     totals, latest, previous = totals or {}, latest or {}, previous or {}
     if block is None:
@@ -55,6 +57,8 @@ def running(
         added[name] = F.when(opens_block, inherited[name]).otherwise(F.lag(value).over(in_block))
 
     inheritance = _inheritance(complete(blocks, "_block"), keys, order, totals, latest, previous)
+    if tasks:
+        blocks = blocks.repartition(tasks, *keys, "_block")
     joined = blocks.join(inheritance, [*keys, "_block"], "left")
     return joined.select(*rows.columns, *[value.alias(name) for name, value in added.items()])
 

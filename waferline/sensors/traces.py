@@ -10,6 +10,7 @@ from waferline.functions.numbers import quotient
 from waferline.operators import intervals
 from waferline.operators.joins import stack
 from waferline.operators.measurements import WAFER_ON_TOOL
+from waferline.operators.partitioning import join_width
 from waferline.operators.quantiles import aggregate_with_quantiles
 from waferline.operators.readings import side_by_side, usable, within_passes
 from waferline.operators.repeats import expand
@@ -117,18 +118,22 @@ def align(readings: DataFrame, logs: DataFrame, step_sec: int = 15) -> DataFrame
     """Each pass on a grid of `step_sec`, holding the latest value of each main sensor."""
     runs = materialize(passes(logs))
     sensors = list(SENSOR_COLUMNS.values())
-    samples = usable(readings).groupBy(*WAFER_ON_TOOL, "reading_time").agg(*side_by_side(F.max))
-    covered = within_passes(samples, runs).select(
+    dealt = intervals.dealt_by_slot(usable(readings), WAFER_ON_TOOL)
+    samples = dealt.groupBy(*WAFER_ON_TOOL, "slot", "reading_time").agg(*side_by_side(F.max))
+    placed = intervals.join_slotted(samples, intervals.slotted_intervals(runs), WAFER_ON_TOOL)
+    covered = placed.select(
         *PASS, micros_between("start_time", "reading_time").alias("elapsed"), *sensors
     )
     # Half a microsecond puts a grid point behind a sample of the same instant, but before the next.
     grid = _grid(runs, step_sec).withColumn("elapsed", F.col("offset_sec") * MICROS + 0.5)
+    points = materialize(stack(covered, grid))
     filled = running(
-        materialize(stack(covered, grid)),
+        points,
         PASS,
         ["elapsed"],
         F.floor(F.col("elapsed") / (HOUR * MICROS)),
         latest={f"held_{name}": F.col(name) for name in sensors},
+        tasks=join_width(points),
     )
     return filled.where(F.col("offset_sec").isNotNull()).select(
         *PASS, "offset_sec", *[F.col(f"held_{name}").alias(name) for name in sensors]
