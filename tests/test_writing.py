@@ -2,9 +2,14 @@
 
 from contextlib import ExitStack
 
+from tests.building import reading, write_tables
+from tests.comparison import assert_rows
+from tests.watching import most_folders_per_task
+from waferline.operators import partitioning
 from waferline.schemas import DATE, INT, struct
+from waferline.sources.queries import export_sensor_csv
 from waferline.sources.warehouse import Warehouse
-from waferline.sources.writing import unsorted_writes
+from waferline.sources.writing import OPEN_FILES_SETTING, unsorted_writes
 
 
 def test_no_sort_is_planned_until_the_last_of_overlapping_blocks_ends(spark, tmp_path):
@@ -21,3 +26,14 @@ def test_no_sort_is_planned_until_the_last_of_overlapping_blocks_ends(spark, tmp
             second.enter_context(unsorted_writes(spark))
         assert not sorts()
     assert sorts()
+
+
+def test_a_long_history_is_exported_a_few_days_per_task(spark, settings, tmp_path, monkeypatch):
+    settings({OPEN_FILES_SETTING: "4"})
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 6)
+    values = (49.0, 49.0, None)
+    rows = [reading(1, value, on=on) for on in range(40) for value in values]
+    data_dir = write_tables(tmp_path / "tables", sensor_readings=rows)
+    exported = export_sensor_csv(spark, data_dir, str(tmp_path))
+    assert most_folders_per_task(tmp_path / "export") < 4
+    assert_rows(exported.select("sensor_value"), [(value,) for value in values] * 40)

@@ -1,8 +1,10 @@
 """Looking at what a job writes, as Spark plans it at that moment."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
 
@@ -24,6 +26,12 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Exchange \w+partitioning\((.*)\), [A-Z_]+", plan)
 
 
+def most_folders_per_task(root: Path) -> int:
+    """The largest number of folders below `root` into which one task wrote CSV files."""
+    written = {(part.name.split("-")[1], part.parent) for part in root.rglob("part-*.csv")}
+    return max(Counter(task for task, _ in written).values())
+
+
 @contextmanager
 def watched_writes() -> Iterator[list[Write]]:
     writes = []

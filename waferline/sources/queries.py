@@ -72,7 +72,8 @@ def format_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sensor_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the readings as daily CSV feeds, and return the newly written feeds' content."""
     zone = RawZone(output_folder(spark, output, "export"), Layout.FLAT)
-    days = feeds.write_feed(spread(table(spark, data_dir, "sensor_readings"), "dt"), zone, SENSOR)
+    readings = feeds.dealt_for_writing(table(spark, data_dir, "sensor_readings"))
+    days = feeds.write_feed(readings, zone, SENSOR)
     as_written = struct(*struct(reading_time=TEXT), *SENSOR.schema[1:])
     feed_name = F.concat(F.lit(f"{SENSOR.name}_"), text.compact_date("dt")).alias("feed_name")
     exported = feeds.read_feed(spark, zone, SENSOR, days, as_written)
